@@ -43,14 +43,16 @@ def with_row_attributes(
     cells: DataFrame,
     group_header: str = GROUP_HEADER,
     metric_header: str = METRIC_HEADER,
+    file_key: str = "source_file",
 ) -> DataFrame:
     """Decoded cells (error rows dropped) with their row's group and trimmed metric.
 
     Adds ``group_name`` (as written), ``metric``, ``is_id_cell`` (the group or
     metric cell itself), ``service`` (leading letters of the file name),
-    ``month`` and ``value``.
+    ``month`` and ``value``. ``file_key`` names the column identifying a file
+    (the full path when names may repeat across folders).
     """
-    row = Window.partitionBy(*SHEET_ROW)
+    row = Window.partitionBy(file_key, "row_idx")
     label = F.col("label_text")
     return (
         cells.where(F.col("error").isNull())
