@@ -28,6 +28,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself (stable across applications).
+
+    ``checkpoint_dir`` returns the per-application subfolder Spark creates for
+    ``DataFrame.checkpoint``; streaming state must outlive the application,
+    so it lives under the configured base folder instead.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The catalog's warehouse folder, where managed outputs are written."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
