@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.constants import TARGET_METRIC
 from panelmart.functions import month_of_label, normalize_month_label, parse_number, stored_value
 from panelmart.operators import analytics, exports, landings, ranking
+from panelmart.plans.sql_fragments import label_month_sql, normalized_label_sql, number_sql, stored_sql, strip_sql
 from panelmart.sources.tables import read_table
 
 
@@ -109,3 +111,132 @@ def value_parse_map_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     value = parse_number("raw")
     return raws.select("raw", value.alias("value"), stored_value(value).alias("stored"))
+
+
+# Reference SQL (DuckDB) of the export jobs, over tables registered as views.
+
+_CLASSIFIED_SQL = f"""
+SELECT row_id, source_file, loaded_at, service, group_name, metric AS raw_metric,
+       {strip_sql('metric')} AS metric, {label_month_sql('month_label')} AS month,
+       {number_sql('raw_value')} AS value
+FROM indicator_rows
+"""
+
+_REASONED_SQL = f"""
+SELECT *, CASE WHEN group_name IS NULL THEN 'null_group' WHEN month IS NULL THEN 'not_a_month'
+               WHEN value IS NULL THEN 'bad_value' END AS reason
+FROM ({_CLASSIFIED_SQL}) c
+"""
+
+_TARGET_SQL = f"SELECT * FROM ({_REASONED_SQL}) r WHERE metric = '{TARGET_METRIC}'"
+
+EXPORTS_TO_MEASUREMENTS_SQL = f"""
+SELECT month, service, group_name, value, source_file, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY month, service, group_name ORDER BY loaded_at DESC, row_id DESC) AS rn
+  FROM ({_TARGET_SQL}) t WHERE reason IS NULL
+) w WHERE rn = 1
+"""
+
+EXPORT_REJECTS_SQL = f"SELECT row_id, source_file, reason FROM ({_TARGET_SQL}) t WHERE reason IS NOT NULL"
+
+ALL_METRIC_MEASUREMENTS_SQL = f"""
+SELECT metric, month, service, group_name, value, source_file, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY metric, month, service, group_name ORDER BY loaded_at DESC, row_id DESC) AS rn
+  FROM ({_REASONED_SQL}) t WHERE reason IS NULL
+) w WHERE rn = 1
+"""
+
+METRIC_CATALOG_SQL = f"""
+SELECT {strip_sql('metric')} AS metric, count(*) AS n_rows, count(DISTINCT metric) AS spellings,
+       count(DISTINCT group_name) AS groups
+FROM indicator_rows GROUP BY 1
+"""
+
+MONTH_LABEL_MAP_SQL = f"""
+SELECT label, {normalized_label_sql('label')} AS normalized, {label_month_sql('label')} AS month
+FROM (SELECT month_label AS label FROM indicator_rows UNION SELECT label_text FROM sheet_cells) l
+WHERE label IS NOT NULL
+"""
+
+VALUE_PARSE_MAP_SQL = f"""
+SELECT raw, {number_sql('raw')} AS value, {stored_sql(number_sql('raw'))} AS stored
+FROM (SELECT raw_value AS raw FROM indicator_rows UNION SELECT text FROM sheet_cells WHERE kind = 'string') v
+WHERE raw IS NOT NULL
+"""
+
+RELANDED_FILES_SQL = """
+SELECT source_file, count(*) AS landings, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       arg_min(n, loaded_at) AS rows_first, arg_max(n, loaded_at) AS rows_last
+FROM (SELECT source_file, loaded_at, count(*) AS n FROM indicator_rows GROUP BY 1, 2) l
+GROUP BY source_file HAVING count(*) >= 2
+"""
+
+REVISION_AUDIT_SQL = f"""
+SELECT row_id AS new_row_id, month, service, group_name, old_value, value AS new_value,
+       old_source_file, source_file AS new_source_file, loaded_at AS new_loaded_at
+FROM (
+  SELECT *, lag(value) OVER w AS old_value, lag(source_file) OVER w AS old_source_file
+  FROM ({_TARGET_SQL}) t WHERE reason IS NULL
+  WINDOW w AS (PARTITION BY month, service, group_name ORDER BY loaded_at, row_id)
+) x WHERE old_value IS NOT NULL AND old_value <> value
+"""
+
+LANDING_QUALITY_REPORT_SQL = f"""
+SELECT source_file, loaded_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE metric = '{TARGET_METRIC}') AS target_rows,
+       count(*) FILTER (WHERE metric = '{TARGET_METRIC}' AND reason = 'null_group') AS null_group,
+       count(*) FILTER (WHERE metric = '{TARGET_METRIC}' AND reason = 'not_a_month') AS not_a_month,
+       count(*) FILTER (WHERE metric = '{TARGET_METRIC}' AND reason = 'bad_value') AS bad_value,
+       count(*) FILTER (WHERE metric = '{TARGET_METRIC}' AND reason IS NULL) AS valid_rows,
+       count(DISTINCT CASE WHEN metric = '{TARGET_METRIC}' AND reason IS NULL THEN month END) AS months
+FROM ({_REASONED_SQL}) r GROUP BY source_file, loaded_at
+"""
+
+LATE_LANDINGS_SQL = f"""
+SELECT v.source_file, v.loaded_at, first_month, last_month, valid_rows,
+       CAST(date_diff('day', CAST(last_month + INTERVAL 1 MONTH AS DATE), CAST(v.loaded_at AS DATE)) AS INTEGER) AS lag_days,
+       valid_rows - coalesce(wins, 0) AS superseded
+FROM (
+  SELECT source_file, loaded_at, min(month) AS first_month, max(month) AS last_month, count(*) AS valid_rows
+  FROM ({_TARGET_SQL}) t WHERE reason IS NULL GROUP BY 1, 2
+) v LEFT JOIN (
+  SELECT source_file, loaded_at, count(*) AS wins FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m GROUP BY 1, 2
+) w ON v.source_file = w.source_file AND v.loaded_at = w.loaded_at
+"""
+
+_STORED_MEASUREMENTS_SQL = f"""
+SELECT month, service, group_name, {stored_sql('value')} AS value FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m
+"""
+
+CURRENT_RANKING_SQL = f"""
+SELECT strftime(a.month, '%Y-%m') AS month, a.service, a.group_name, a.value,
+       1 + (SELECT count(*) FROM ({_STORED_MEASUREMENTS_SQL}) b
+            WHERE b.month = a.month AND b.service = a.service AND b.value > a.value) AS rank
+FROM ({_STORED_MEASUREMENTS_SQL}) a
+"""
+
+DIM_SERVICE_BUILD_SQL = f"""
+SELECT row_number() OVER (ORDER BY service COLLATE "binary") AS service_id, service
+FROM (SELECT DISTINCT service FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m) s
+"""
+
+DIM_GROUP_BUILD_SQL = f"""
+SELECT row_number() OVER (ORDER BY group_name COLLATE "binary") AS group_id, group_name
+FROM (SELECT DISTINCT group_name FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m) g
+"""
+
+DIM_MONTH_BUILD_SQL = f"""
+SELECT row_number() OVER (ORDER BY month) AS month_id, month,
+       CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER) AS month_num
+FROM (SELECT DISTINCT month FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m) d
+"""
+
+FACT_KEYS_SQL = f"""
+SELECT row_number() OVER (ORDER BY m.month, m.service COLLATE "binary", m.group_name COLLATE "binary") AS fact_id,
+       d.month_id, s.service_id, g.group_id, {stored_sql('m.value')} AS value
+FROM ({EXPORTS_TO_MEASUREMENTS_SQL}) m
+JOIN ({DIM_MONTH_BUILD_SQL}) d ON m.month = d.month
+JOIN ({DIM_SERVICE_BUILD_SQL}) s ON m.service = s.service
+JOIN ({DIM_GROUP_BUILD_SQL}) g ON m.group_name = g.group_name
+"""
