@@ -10,6 +10,7 @@ from panelmart.functions import month_of_label, normalize_month_label, parse_num
 from panelmart.operators import analytics, exports, landings, ranking
 from panelmart.plans.sql_fragments import label_month_sql, normalized_label_sql, number_sql, stored_sql, strip_sql
 from panelmart.sources.tables import read_table
+from panelmart.plans.reports import _listed as _listed_sql
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,3 +241,25 @@ JOIN ({DIM_MONTH_BUILD_SQL}) d ON m.month = d.month
 JOIN ({DIM_SERVICE_BUILD_SQL}) s ON m.service = s.service
 JOIN ({DIM_GROUP_BUILD_SQL}) g ON m.group_name = g.group_name
 """
+
+CURRENT_RELATIVE_PERFORMANCE_SQL = f"""
+WITH m AS ({_STORED_MEASUREMENTS_SQL}),
+c AS (
+  SELECT month, group_name, CAST(value AS DOUBLE) AS value,
+         lag(CAST(value AS DOUBLE)) OVER (PARTITION BY group_name ORDER BY month, service COLLATE "binary") AS prev
+  FROM m
+),
+mk AS (
+  SELECT month, mean, lag(mean) OVER (ORDER BY month) AS prev_mean FROM (
+    SELECT month, CAST(sum(value) AS DOUBLE) / count(value) AS mean FROM m GROUP BY month) a
+),
+k AS (
+  SELECT c.month, c.group_name, (c.value - c.prev) / c.prev AS own,
+         (mk.mean - mk.prev_mean) / mk.prev_mean AS market
+  FROM c JOIN mk ON c.month = mk.month
+  WHERE c.prev <> 0 AND mk.prev_mean <> 0 AND c.value IS NOT NULL AND mk.mean IS NOT NULL
+)
+SELECT strftime(month, '%Y-%m') AS month, max(100 * market) AS market_change_pct,
+       {_listed_sql('100 * (own - market)')}
+FROM k GROUP BY month
+"""

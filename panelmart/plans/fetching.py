@@ -55,3 +55,46 @@ def resume_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_failure_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per service and year: fetched, missing and failing files."""
     return fetch_log.fetch_failure_summary(_log(spark, folder))
+
+
+# Reference SQL (DuckDB) of the download-log jobs, over tables registered as views.
+
+_ATTEMPTS_SQL = "SELECT DISTINCT * FROM fetch_attempts"
+
+_FILE_STATUS_SQL = f"""
+SELECT file_name, count(*) AS attempts, min(requested_at) AS first_requested_at,
+       max(requested_at) AS last_requested_at,
+       arg_max({{'v': http_status}}, (requested_at, attempt_id)).v AS last_status,
+       arg_max({{'v': error}}, (requested_at, attempt_id)).v AS last_error,
+       arg_max({{'v': url}}, (requested_at, attempt_id)).v AS url,
+       arg_max({{'v': service}}, (requested_at, attempt_id)).v AS service,
+       arg_max({{'v': year}}, (requested_at, attempt_id)).v AS year,
+       coalesce(bool_or(http_status = 200 AND n_bytes > 0), false) AS fetched,
+       count(*) FILTER (WHERE http_status IS NULL) AS no_response
+FROM ({_ATTEMPTS_SQL}) a GROUP BY file_name
+"""
+
+FETCH_STATUS_SQL = f"""
+SELECT file_name, attempts, first_requested_at, last_requested_at, last_status, last_error, fetched
+FROM ({_FILE_STATUS_SQL}) s
+"""
+
+RESUME_FETCH_SQL = f"""
+SELECT file_name, url, attempts, last_status, last_requested_at FROM ({_FILE_STATUS_SQL}) s
+WHERE NOT fetched AND coalesce(last_status <> 404, true)
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""
+SELECT service, year, count(*) AS files, count(*) FILTER (WHERE fetched) AS fetched,
+       count(*) FILTER (WHERE NOT fetched AND last_status = 404) AS missing,
+       count(*) FILTER (WHERE NOT fetched AND coalesce(last_status <> 404, true)) AS failing,
+       CAST(sum(attempts) AS BIGINT) AS attempts, CAST(sum(no_response) AS BIGINT) AS no_response
+FROM ({_FILE_STATUS_SQL}) s GROUP BY service, year
+"""
+
+SOURCE_MANIFEST_SQL = """
+SELECT service, CAST(y AS INTEGER) AS year, service || lpad(CAST(y AS VARCHAR), 4, '0') || '.ods' AS file_name,
+       base_url || service || lpad(CAST(y AS VARCHAR), 4, '0') || '.ods' AS url
+FROM (SELECT service, base_url, unnest(range(first_year, last_year + 1)) AS y
+      FROM indicator_sources WHERE active AND last_year >= first_year) s
+"""

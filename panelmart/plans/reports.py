@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.constants import LISTED_GROUPS
 from panelmart.operators import analytics, checks, ranking
 from panelmart.operators.mart import fact_rows, mart_measurements
+from panelmart.plans.sql_fragments import strip_sql
 from panelmart.sources.tables import read_mart, read_table
 
 
@@ -354,3 +355,11 @@ UNION ALL SELECT 'required', (SELECT CAST(sum(null_rows) AS BIGINT) FROM ({CHECK
 UNION ALL SELECT 'foreign_keys', (SELECT count(*) FROM ({CHECK_FOREIGN_KEYS_SQL}) d)
 UNION ALL SELECT 'bounds', (SELECT count(*) FROM ({CHECK_BOUNDS_SQL}) e)
 """
+
+GROUP_NAME_COLLISIONS_SQL = f"""
+SELECT group_name, normalized, count(*) OVER (PARTITION BY normalized) AS variants FROM (
+  SELECT DISTINCT group_name, lower({strip_sql('group_name')}) AS normalized FROM (
+    SELECT group_name FROM mart_groups UNION ALL SELECT group_name FROM indicator_rows
+  ) n WHERE group_name IS NOT NULL
+) d QUALIFY count(*) OVER (PARTITION BY normalized) >= 2
+"""

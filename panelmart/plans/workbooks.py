@@ -124,3 +124,11 @@ def workbook_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_inventory(_files(spark, folder))
 
 
+
+
+# Reference SQL (DuckDB) of the file-listing jobs, over tables registered as views.
+
+DUPLICATE_WORKBOOKS_SQL = """
+SELECT path, min(path) OVER (PARTITION BY content) AS copy_group, count(*) OVER (PARTITION BY content) AS copies
+FROM workbook_files QUALIFY count(*) OVER (PARTITION BY content) >= 2
+"""

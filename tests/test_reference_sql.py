@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelmart.plans import exports, reports, star_build
+from panelmart.plans import exports, fetching, reports, sheets, star_build, workbooks
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_folder
 
 CASES = {
@@ -48,6 +48,21 @@ CASES = {
     "dim_group_build": (star_build.dim_group_build_job, exports.DIM_GROUP_BUILD_SQL),
     "dim_month_build": (star_build.dim_month_build_job, exports.DIM_MONTH_BUILD_SQL),
     "fact_keys": (star_build.fact_keys_job, exports.FACT_KEYS_SQL),
+    "current_relative_performance": (
+        exports.current_relative_performance_job,
+        exports.CURRENT_RELATIVE_PERFORMANCE_SQL,
+    ),
+    "group_name_collisions": (reports.group_name_collisions_job, reports.GROUP_NAME_COLLISIONS_SQL),
+    "cells_to_measurements": (sheets.cells_to_measurements_job, sheets.CELLS_TO_MEASUREMENTS_SQL),
+    "cell_rejects": (sheets.cell_rejects_job, sheets.CELL_REJECTS_SQL),
+    "cells_to_long": (sheets.cells_to_long_job, sheets.CELLS_TO_LONG_SQL),
+    "bad_labels": (sheets.bad_labels_job, sheets.BAD_LABELS_SQL),
+    "sheet_quality_report": (sheets.sheet_quality_report_job, sheets.SHEET_QUALITY_REPORT_SQL),
+    "fetch_status": (fetching.fetch_status_job, fetching.FETCH_STATUS_SQL),
+    "resume_fetch": (fetching.resume_fetch_job, fetching.RESUME_FETCH_SQL),
+    "fetch_failure_summary": (fetching.fetch_failure_summary_job, fetching.FETCH_FAILURE_SUMMARY_SQL),
+    "source_manifest": (fetching.source_manifest_job, fetching.SOURCE_MANIFEST_SQL),
+    "duplicate_workbooks": (workbooks.duplicate_workbooks_job, workbooks.DUPLICATE_WORKBOOKS_SQL),
 }
 
 
