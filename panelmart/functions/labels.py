@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.constants import CENTURY_PREFIX, MONTH_ABBREVIATIONS
@@ -58,3 +58,23 @@ def month_of_label(
 ) -> Column:
     """Month (first day) of a raw header text, or null."""
     return label_month(normalize_month_label(label, abbreviations, century))
+
+
+def with_label_months(
+    df: DataFrame,
+    label: str,
+    out: str = "month",
+    max_labels: int = 100_000,
+) -> DataFrame:
+    """Add ``out``, the month of header text ``label``, through a lookup table.
+
+    A table holds few distinct header spellings, so each is normalised once
+    and the result is joined back: broadcast when the distinct labels are
+    counted below ``max_labels``, else by a shuffle join. Rows then pay a hash
+    lookup instead of the normalisation expressions.
+    """
+    from panelmart.session import broadcast_if_small
+
+    labels = df.select(label).where(F.col(label).isNotNull()).distinct()
+    mapping = labels.select(label, month_of_label(label).alias(out))
+    return df.join(broadcast_if_small(mapping, max_labels), label, "left")

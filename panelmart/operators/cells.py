@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.constants import GROUP_HEADER, METRIC_HEADER, TARGET_METRIC
+from panelmart.functions.labels import with_label_months
 from panelmart.functions import (
     leading_letters,
     month_of_label,
@@ -54,9 +55,9 @@ def with_row_attributes(
     """
     row = Window.partitionBy(file_key, "row_idx")
     label = F.col("label_text")
+    data = with_label_months(cells.where(F.col("error").isNull()), "label_text", "_text_month")
     return (
-        cells.where(F.col("error").isNull())
-        .withColumn(
+        data.withColumn(
             "group_name", F.max(F.when(label == group_header, F.col("text"))).over(row)
         )
         .withColumn(
@@ -65,8 +66,9 @@ def with_row_attributes(
         )
         .withColumn("is_id_cell", F.coalesce(label.isin(group_header, metric_header), F.lit(False)))
         .withColumn("service", leading_letters("source_file"))
-        .withColumn("month", header_month(label, F.col("label_date")))
+        .withColumn("month", F.coalesce(F.trunc("label_date", "month"), F.col("_text_month")))
         .withColumn("value", cell_value(F.col("kind"), F.col("text"), F.col("number")))
+        .drop("_text_month")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelmart.constants import TARGET_METRIC
 from panelmart.functions import month_of_label, parse_number, stored_value, strip_unicode
+from panelmart.functions.labels import with_label_months
 
 GRAIN = ("month", "service", "group_name")
 REJECT_REASONS = ("null_group", "not_a_month", "bad_value")
@@ -31,28 +32,34 @@ def _reason(group_name: Column, month: Column, value: Column) -> Column:
     )
 
 
-def classify_rows(rows: DataFrame) -> DataFrame:
+def classify_rows(rows: DataFrame, label_lookup: bool = True) -> DataFrame:
     """Add the trimmed ``metric``, parsed ``month`` and ``value``, and ``reason``.
 
     ``reason`` is null for a valid row, else the first failing test.
-    ``raw_metric`` keeps the metric as written.
+    ``raw_metric`` keeps the metric as written. With ``label_lookup`` month
+    headers are normalised once per distinct spelling and joined back (see
+    ``with_label_months``); streams, which cannot take a distinct of their
+    own input, evaluate the expression per row instead.
     """
+    if label_lookup:
+        rows = with_label_months(rows, "month_label")
+    else:
+        rows = rows.withColumn("month", month_of_label("month_label"))
     return (
         rows.withColumn("raw_metric", F.col("metric"))
         .withColumn("metric", strip_unicode("raw_metric"))
-        .withColumn("month", month_of_label("month_label"))
         .withColumn("value", parse_number("raw_value"))
         .withColumn("reason", _reason(F.col("group_name"), F.col("month"), F.col("value")))
     )
 
 
-def target_rows(rows: DataFrame, target: str = TARGET_METRIC) -> DataFrame:
+def target_rows(rows: DataFrame, target: str = TARGET_METRIC, label_lookup: bool = True) -> DataFrame:
     """Classified rows of the target metric (trimmed, case and accents kept).
 
     The ``contains`` test is implied by the trimmed equality and is evaluated
     first, next to the scan, so most rows never reach the regular expressions.
     """
-    return classify_rows(rows.where(F.col("metric").contains(target))).where(
+    return classify_rows(rows.where(F.col("metric").contains(target)), label_lookup).where(
         F.col("metric") == F.lit(target)
     )
 

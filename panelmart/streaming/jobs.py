@@ -58,7 +58,7 @@ def stream_exports_to_measurements(
     log with their reason and never reach the state.
     """
     checkpoint, sink = stream_locations(spark, "exports_to_measurements", source)
-    classified = exports.target_rows(_stream(spark, source, max_files), target)
+    classified = exports.target_rows(_stream(spark, source, max_files), target, label_lookup=False)
     winners = (
         classified.where(F.col("reason").isNull())
         .groupBy(*GRAIN)
