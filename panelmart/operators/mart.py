@@ -1,24 +1,24 @@
 """Reading the star schema back as named rows (the star join).
 
 The calendar and service dimensions are bounded by the calendar and by the
-handful of report families; the group dimension grows with the data. Each
-dimension is broadcast only after a row count shows it is small, else it is
-joined with a shuffle that adaptive execution sizes at run time.
+handful of report families; the group dimension grows with the data. The
+dimensions are stored tables, so the planner knows their size from the files
+and broadcasts a dimension only below ``spark.sql.autoBroadcastJoinThreshold``;
+a larger one (a grown group table) is joined by shuffle instead. No hint
+forces a broadcast here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelmart.session import broadcast_if_small
 from panelmart.sources.tables import Mart
 
 
 def _dims(mart: Mart) -> tuple[DataFrame, DataFrame, DataFrame]:
-    months = broadcast_if_small(mart.months.select("month_id", "month"))
-    services = broadcast_if_small(mart.services.select("service_id", "service"))
-    groups = broadcast_if_small(mart.groups.select("group_id", "group_name"))
+    months = mart.months.select("month_id", "month")
+    services = mart.services.select("service_id", "service")
+    groups = mart.groups.select("group_id", "group_name")
     return months, services, groups
 
 

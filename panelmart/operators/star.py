@@ -46,10 +46,20 @@ def dense_keys(
     )
 
 
+def bounded_keys(df: DataFrame, order: list[str], key: str) -> DataFrame:
+    """Add ``key`` = position in ``order`` with one ordered window.
+
+    For dimensions bounded by the domain (calendar months, report families):
+    the window runs in a single task over at most a few thousand rows, which
+    is cheaper than the range-partitioned numbering.
+    """
+    return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def dim_service(measurements: DataFrame) -> DataFrame:
     """service_id, service: distinct services numbered in code-point order."""
     services = measurements.select("service").distinct()
-    return dense_keys(services, ["service"], "service_id").select("service_id", "service")
+    return bounded_keys(services, ["service"], "service_id").select("service_id", "service")
 
 
 def dim_group(measurements: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def dim_group(measurements: DataFrame) -> DataFrame:
 def dim_month(measurements: DataFrame) -> DataFrame:
     """month_id, month, year, month_num for each month with a measurement."""
     months = measurements.select("month").distinct()
-    return dense_keys(months, ["month"], "month_id").select(
+    return bounded_keys(months, ["month"], "month_id").select(
         "month_id", "month", F.year("month").alias("year"), F.month("month").alias("month_num")
     )
 

@@ -53,22 +53,33 @@ class CheckResult:
 
 
 def check_measurements(measurements: DataFrame, sample: int = 5) -> CheckResult:
-    """Grain uniqueness, name lengths and storable values, as counts plus a few examples."""
-    per_grain = measurements.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_grain.where(F.col("n") > 1)
+    """Grain uniqueness, name lengths and storable values, as counts plus a few examples.
+
+    All counts come from one aggregation over the per-grain counts; examples
+    are fetched only when something fails.
+    """
     long_group = F.char_length("group_name") > GROUP_NAME_MAX_CHARS
     long_service = F.char_length("service") > SERVICE_MAX_CHARS
     unstored = F.col("value").isNull() | stored_value("value").isNull()
-    counts = measurements.agg(
-        F.count_if(long_group).alias("g"), F.count_if(long_service).alias("s"), F.count_if(unstored).alias("v")
+    per_grain = measurements.groupBy(*GRAIN).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(unstored).alias("unstored"),
+    )
+    counts = per_grain.agg(
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.count_if(long_group).alias("g"),
+        F.count_if(long_service).alias("s"),
+        F.coalesce(F.sum("unstored"), F.lit(0)).alias("v"),
     ).first()
-    n_repeated = repeated.count()
-    samples = [
-        f"grain {r['month']} {r['service']} {r['group_name']!r} x{r['n']}" for r in repeated.limit(sample).collect()
-    ]
+    result = CheckResult(counts["repeated"], counts["g"], counts["s"], counts["v"], [])
+    if result.ok:
+        return result
+    repeated = per_grain.where(F.col("n") > 1).limit(sample).collect()
+    samples = [f"grain {r['month']} {r['service']} {r['group_name']!r} x{r['n']}" for r in repeated]
     bad = measurements.where(long_group | long_service | unstored).limit(sample).collect()
     samples += [f"row {r['month']} {r['service']} {r['group_name']!r} value {r['value']}" for r in bad]
-    return CheckResult(n_repeated, counts["g"], counts["s"], counts["v"], samples)
+    return CheckResult(result.repeated_grains, result.long_groups, result.long_services, result.unstored_values,
+                       samples)
 
 
 def load_star(

@@ -55,14 +55,19 @@ def run_id() -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return the reloaded frame.
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     Used where a plan is read several times and must give the same rows each
-    time (for example after a non-deterministic shuffle order), and to survive
-    executor loss without recomputing a long lineage.
+    time (for example numbering after a sampled range partitioning), and so
+    that a lost executor does not recompute a long lineage. Writing a table
+    computes the plan once, where ``DataFrame.checkpoint`` computes it once to
+    count and again to save; the reloaded frame is columnar and prunable.
+    The folder is left for the checkpoint folder's retention to remove.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{durable_dir(spark)}/panelmart_tables/{run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

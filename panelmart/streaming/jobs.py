@@ -50,38 +50,43 @@ def stream_exports_to_measurements(
     source: str,
     target: str = TARGET_METRIC,
     max_files: int | None = None,
+    state_root: str | None = None,
 ) -> DataFrame:
     """Maintain current measurements from an export-row stream; return them.
 
-    Winners are kept in streaming state (one row per grain); each micro-batch
-    emits only the grains whose winner changed. Invalid rows go to a rejects
-    log with their reason and never reach the state.
+    Each micro-batch is processed as a batch DataFrame: its rows are
+    classified (month headers through the per-batch label lookup), invalid
+    rows are written to the rejects log with their reason, and the batch's
+    own winner per grain is appended to the current log with its ordering key
+    (loaded_at, row_id). The current value of a grain is the greatest key
+    over all batches, so late landings and corrections win exactly when they
+    would in one batch over the whole table, and invalid rows never reach it.
     """
-    checkpoint, sink = stream_locations(spark, "exports_to_measurements", source)
-    classified = exports.target_rows(_stream(spark, source, max_files), target, label_lookup=False)
-    winners = (
-        classified.where(F.col("reason").isNull())
-        .groupBy(*GRAIN)
-        .agg(F.max(F.struct("loaded_at", "row_id", "value", "source_file")).alias("w"))
-        .select(*GRAIN, "w.loaded_at", "w.row_id", "w.value", "w.source_file")
-    )
-    rejects = classified.where(F.col("reason").isNotNull()).select("row_id", "source_file", "reason")
-    q1 = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(f"{sink}/current"))
-        .option("checkpointLocation", f"{checkpoint}/current")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        rejects.writeStream.format("parquet")
-        .option("path", f"{sink}/rejects")
-        .option("checkpointLocation", f"{checkpoint}/rejects")
+    checkpoint, sink = stream_locations(spark, "exports_to_measurements", source, state_root)
+    rows = _stream(spark, source, max_files)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        classified = exports.target_rows(batch, target).cache()
+        try:
+            rejects = classified.where(F.col("reason").isNotNull()).select("row_id", "source_file", "reason")
+            rejects.write.mode("overwrite").parquet(f"{sink}/rejects/batch={batch_id}")
+            winners = (
+                classified.where(F.col("reason").isNull())
+                .groupBy(*GRAIN)
+                .agg(F.max(F.struct("loaded_at", "row_id", "value", "source_file")).alias("w"))
+                .select(*GRAIN, "w.*")
+            )
+            winners.write.mode("overwrite").parquet(f"{sink}/current/batch={batch_id}")
+        finally:
+            classified.unpersist()
+
+    query = (
+        rows.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    _run(q1)
-    _run(q2)
+    _run(query)
     log = read_log(
         spark,
         f"{sink}/current",
@@ -93,6 +98,13 @@ def stream_exports_to_measurements(
     )
 
 
+def export_rejects_log(spark: SparkSession, source: str, state_root: str | None = None) -> DataFrame:
+    """Rejected export rows the stream has quarantined so far: row_id, source_file, reason."""
+    _, sink = stream_locations(spark, "exports_to_measurements", source, state_root)
+    log = read_log(spark, f"{sink}/rejects", "row_id bigint, source_file string, reason string")
+    return log.select("row_id", "source_file", "reason").dropDuplicates(["row_id"])
+
+
 def stream_exports_to_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current export measurements maintained by a restartable stream."""
     return stream_exports_to_measurements(spark, f"{folder.rstrip('/')}/indicator_rows.parquet")
@@ -103,6 +115,7 @@ def stream_workbook_ingest(
     source: str,
     target: str = TARGET_METRIC,
     max_files: int | None = None,
+    state_root: str | None = None,
 ) -> DataFrame:
     """Ingest landed workbooks as they arrive; return current measurements.
 
@@ -113,7 +126,7 @@ def stream_workbook_ingest(
     batches, so the outcome is independent of arrival order. Undecodable
     files are logged to a rejects folder and change nothing.
     """
-    checkpoint, sink = stream_locations(spark, "workbook_ingest", source)
+    checkpoint, sink = stream_locations(spark, "workbook_ingest", source, state_root)
     files = workbooks.select_workbooks(_stream(spark, source, max_files)).dropDuplicates(
         ["path", "modification_time"]
     )
@@ -156,14 +169,16 @@ def stream_workbook_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return stream_workbook_ingest(spark, f"{folder.rstrip('/')}/workbook_files.parquet")
 
 
-def stream_fetch_status(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def stream_fetch_status(
+    spark: SparkSession, source: str, max_files: int | None = None, state_root: str | None = None
+) -> DataFrame:
     """Maintain per-file download status from a log stream; return it.
 
     Repeated log lines are dropped by attempt_id in streaming state, across
     batches; the per-file status is a streaming aggregation whose changed
     rows are appended per batch, the latest batch holding each file's status.
     """
-    checkpoint, sink = stream_locations(spark, "fetch_status", source)
+    checkpoint, sink = stream_locations(spark, "fetch_status", source, state_root)
     attempts = _stream(spark, source, max_files).dropDuplicates(["attempt_id"])
     status = attempts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("attempts"),

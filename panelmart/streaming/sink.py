@@ -16,20 +16,23 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.session import durable_dir, warehouse_dir
+from panelmart.session import durable_dir
 
 
-def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+def stream_locations(
+    spark: SparkSession, name: str, source: str, state_root: str | None = None
+) -> tuple[str, str]:
     """(checkpoint, sink) folders for stream ``name`` reading ``source``.
 
-    Both depend on the source path, so distinct inputs never share state and
-    a rerun on the same input resumes where it stopped.
+    Both live side by side under the configured checkpoint folder, so the
+    progress record never outlives or runs ahead of the output it describes.
+    They depend on the source path: distinct inputs never share state, and a
+    rerun on the same input resumes where it stopped. ``state_root``
+    replaces the configured checkpoint folder as the base.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return (
-        f"{durable_dir(spark)}/panelmart_streams/{name}-{tag}",
-        f"{warehouse_dir(spark)}/panelmart_streams/{name}-{tag}",
-    )
+    root = f"{(state_root or durable_dir(spark)).rstrip('/')}/panelmart_streams/{name}-{tag}"
+    return f"{root}/checkpoint", f"{root}/sink"
 
 
 def batch_writer(path: str):

@@ -41,6 +41,8 @@ def test_stream_exports_survives_restart(spark):
     # a rerun with nothing new changes nothing
     again = jobs.stream_exports_to_measurements(spark, folder)
     assert_same_rows(spark_rows(again), spark_rows(want))
+    rejects = exports.export_rejects(spark.read.parquet(f"{table_folder('sf0.001')}/indicator_rows.parquet"))
+    assert_same_rows(spark_rows(jobs.export_rejects_log(spark, folder)), spark_rows(rejects))
 
 
 def test_stream_fetch_status_counts_repeats_once(spark):
