@@ -109,6 +109,13 @@ def load_star(
     return mart_store.replace_tables(spark, star.star_schema(m), root, database)
 
 
+def cell_ops_target(cells: DataFrame, target: str) -> DataFrame:
+    """Cells of target rows with ``reason``, sheet rows identified by path."""
+    from panelmart.operators.cells import target_cells
+
+    return target_cells(cells, target, file_key="path")
+
+
 def _target_root(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/panelmart_marts/{name}"
 
@@ -148,16 +155,37 @@ def refresh_mart(
 ) -> DataFrame:
     """Landed workbooks to a checked mart, then the two reports published as views.
 
-    Undecodable files and rejected cells are logged and do not stop the
-    load. A grain found in several files keeps the newest file's value.
+    Undecodable files and rejected cells do not stop the load: they are
+    written to ``<root>/_rejects/<id>/workbooks`` and ``.../cells`` and
+    counted in the log. A grain found in several files keeps the newest
+    file's value (modification_time, then path, then row_idx). The decoded
+    cells are written once, since the measurements and both reject tables
+    read them.
     """
     spark = files.sparkSession
-    measurements = workbook_jobs.workbook_measurements(files, target)
-    rejects = cut_lineage(
-        workbook_jobs.workbook_cells(files).where(F.col("error").isNotNull()).select("source_file", "error")
+    cells = cut_lineage(workbook_jobs.workbook_cells(files))
+    measured = cell_ops_target(cells, target)
+    winner = F.max(F.struct("modification_time", "path", "row_idx", "value", "source_file"))
+    measurements = (
+        measured.where(F.col("reason").isNull())
+        .groupBy(*GRAIN)
+        .agg(winner.alias("w"))
+        .select(*GRAIN, F.col("w.value").alias("value"))
+    )
+    quarantine = f"{root}/_rejects/{mart_store.new_load_id()}"
+    cells.where(F.col("error").isNotNull()).select("path", "source_file", "error").write.parquet(
+        f"{quarantine}/workbooks"
     )
-    for r in rejects.limit(20).collect():
+    measured.where(F.col("reason").isNotNull()).select(
+        "path", "source_file", "row_idx", "col_idx", "reason"
+    ).write.parquet(f"{quarantine}/cells")
+    bad_files = spark.read.parquet(f"{quarantine}/workbooks")
+    for r in bad_files.limit(20).collect():
         log.warning("undecodable workbook %s: %s", r["source_file"], r["error"])
+    log.warning(
+        "%d undecodable workbooks and %d rejected cells kept in %s",
+        bad_files.count(), spark.read.parquet(f"{quarantine}/cells").count(), quarantine,
+    )
     report = load_star(measurements, root, database, on_violation)
     current = mart_store.read_current(spark, root)
     if current is not None and not report.isEmpty():

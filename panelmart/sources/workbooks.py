@@ -2,8 +2,10 @@
 
 Landed files arrive as a binary listing (path, modification_time, length,
 content), as ``spark.read.format("binaryFile")`` produces. Decoding runs on
-the executors with ``mapInPandas``, one file at a time; the listing is first
-hash-partitioned by path so that files spread over all tasks. A file that
+the executors with ``mapInPandas``, one file at a time. A listing held in few
+partitions is first hash-partitioned by file name so that files spread over
+all tasks; a listing already split at least that finely is decoded in place,
+without moving file contents through a shuffle. A file that
 fails to decode becomes a single row carrying its error, and the other files
 still load.
 """
@@ -94,7 +96,11 @@ def decode_workbooks(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra_fields = [files.schema[c] for c in passthrough]
     schema = T.StructType(CELL_FIELDS + [T.StructField(f.name, f.dataType) for f in extra_fields])
-    inputs = files.select("source_file", "content", *passthrough).repartition(n, "source_file")
+    inputs = files.select("source_file", "content", *passthrough)
+    if inputs.rdd.getNumPartitions() < n:
+        # few input splits (a compact listing table): spread files over n tasks;
+        # a binaryFile listing of many files is decoded where it is read
+        inputs = inputs.repartition(n, "source_file")
     cols = list(passthrough)
     return inputs.mapInPandas(
         lambda it: _decode_batches(it, header_row, cols, include_header), schema
