@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Report order of a ranking: month, service, rank, then group for ties.
+REPORT_ORDER = ("month", "service", "rank", "group_name")
+
 
 def rank_desc(
     df: DataFrame,

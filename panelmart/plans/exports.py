@@ -65,7 +65,7 @@ def current_measurement_rows(spark: SparkSession, folder: str) -> DataFrame:
 def current_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly ranking per service on the current export measurements."""
     rows = current_measurement_rows(spark, folder)
-    return ranking.ranking(rows, nulls_first=False)
+    return ranking.ranking(rows, nulls_first=False).orderBy(*ranking.REPORT_ORDER)
 
 
 def current_relative_performance_job(spark: SparkSession, folder: str) -> DataFrame:

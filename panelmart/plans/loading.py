@@ -19,7 +19,7 @@ from panelmart.operators import analytics, cells, exports, ranking, star
 from panelmart.operators.mart import fact_rows
 from panelmart.plans import workbooks as workbook_jobs
 from panelmart.session import cut_lineage, warehouse_dir
-from panelmart.sources import mart_store
+from panelmart.sources import fetch, mart_store
 from panelmart.sources.tables import Mart, read_mart, read_table
 
 log = logging.getLogger(__name__)
@@ -140,8 +140,10 @@ def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], prefix: s
         groups=tables["dim_group"],
         facts=tables["fact"].withColumnRenamed("fact_id", "fact_id"),
     )
-    ranking.ranking(fact_rows(mart, True)).createOrReplaceTempView(f"{prefix}ranking")
-    analytics.relative_performance(fact_rows(mart, False)).createOrReplaceTempView(
+    ranking.ranking(fact_rows(mart, True)).orderBy(*ranking.REPORT_ORDER).createOrReplaceTempView(
+        f"{prefix}ranking"
+    )
+    analytics.relative_performance(fact_rows(mart, False)).orderBy("month").createOrReplaceTempView(
         f"{prefix}relative_performance"
     )
 
@@ -193,6 +195,27 @@ def refresh_mart(
     return report
 
 
+def refresh_from_sources(
+    sources: DataFrame,
+    root: str,
+    landing: str,
+    database: str | None = None,
+    fetcher: fetch.Fetcher = fetch.urllib_fetch,
+    on_violation: str = "raise",
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch every source file, then refresh the mart from what arrived.
+
+    Returns (load report, fetch status). The fetch result is landed once in
+    ``landing`` before decoding, so a retried task never downloads into the
+    load a second, different copy of a file.
+    """
+    manifest = fetch.source_manifest(sources)
+    landed = fetch.land_fetch(fetch.fetch_files(manifest, fetcher), landing)
+    files = fetch.landed_workbooks(landed, folder_uri=landing)
+    report = refresh_mart(files, root, database, on_violation=on_violation)
+    return report, landed.drop("content")
+
+
 def refresh_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end refresh from landed workbooks."""
     files = read_table(spark, folder, "workbook_files")

@@ -23,12 +23,12 @@ def mart_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups ranked by value within each month and service, highest first."""
-    return ranking.ranking(_rows(spark, folder, True))
+    return ranking.ranking(_rows(spark, folder, True)).orderBy(*ranking.REPORT_ORDER)
 
 
 def ranking_top3_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking rows with rank 3 or better, ties included."""
-    return ranking.ranking_top(_rows(spark, folder, True), 3)
+    return ranking.ranking_top(_rows(spark, folder, True), 3).orderBy(*ranking.REPORT_ORDER)
 
 
 def rank_changes_job(spark: SparkSession, folder: str) -> DataFrame:

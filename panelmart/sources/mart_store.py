@@ -119,6 +119,11 @@ def replace_tables(
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append rows to an existing catalog table, matching columns by position."""
+    df.write.insertInto(table, overwrite=False)
+
+
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "table_name string, n_rows bigint")
 
@@ -129,13 +134,15 @@ def jdbc_replace(
     properties: dict[str, str] | None = None,
     table_names: dict[str, str] | None = None,
     partitions: int = 8,
+    mode: str = "overwrite",
 ) -> None:
-    """Replace the four tables in a relational database over JDBC.
+    """Replace (or, with ``mode='append'``, extend) the four tables over JDBC.
 
-    Tables are truncated (with cascade, where the database supports it) and
-    refilled, dimensions before the fact, keeping their definitions, keys
-    and constraints. Each table is written from ``partitions`` parallel
-    connections.
+    In overwrite mode the tables are truncated (with cascade, where the
+    database supports it) and refilled, dimensions before the fact, keeping
+    their definitions, keys and constraints; the keys written are the
+    computed dense keys, so numbering restarts at 1 on every full refresh.
+    Each table is written from ``partitions`` parallel connections.
     """
     props = dict(properties or {})
     names = table_names or {t: t for t in TABLES}
@@ -144,7 +151,7 @@ def jdbc_replace(
             tables[t]
             .select(*[c for c, _, _ in COLUMNS[t]])
             .coalesce(partitions)
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("truncate", "true")
             .option("cascadeTruncate", "true")
             .jdbc(url, names[t], properties=props)

@@ -54,3 +54,24 @@ def test_fetch_survives_http_errors(spark):
     rows = {r["file_name"]: r for r in fetch.fetch_files(manifest, fetcher=stub).collect()}
     assert (rows["MOV2015.ods"]["http_status"], rows["MOV2016.ods"]["http_status"]) == (404, 500)
     assert rows["FIXA2016.ods"]["http_status"] is None and "timed out" in rows["FIXA2016.ods"]["error"]
+
+
+def test_refresh_from_sources_over_local_files(spark):
+    from panelmart.constants import TARGET_METRIC
+    from panelmart.plans import loading
+    from panelmart.sources import mart_store
+    from tests.ods_writer import preamble, workbook
+
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    header = ["CONGLOMERADO", "INDICADOR", "jan/15", "fev/15"]
+    (folder / "MOV2015.ods").write_bytes(workbook([preamble() + [header, ["A", TARGET_METRIC, 80, 90]]]))
+    (folder / "MOV2016.ods").write_bytes(b"truncated")
+    report, status = loading.refresh_from_sources(
+        sources(spark, folder.as_uri() + "/"), str(folder / "mart"), str(folder / "landing")
+    )
+    counts = {r["table_name"]: r["n_rows"] for r in report.collect()}
+    assert counts == {"dim_service": 1, "dim_group": 1, "dim_month": 2, "fact": 2}
+    assert status.where("http_status = 200").count() == 2
+    tables = mart_store.read_current(spark, str(folder / "mart"))
+    assert sorted(float(r["value"]) for r in tables["fact"].collect()) == [80.0, 90.0]
+    assert [r["rank"] for r in spark.table("ranking").collect()] == [1, 1]
