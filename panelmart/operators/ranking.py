@@ -73,3 +73,37 @@ def rank_changes(rows: DataFrame) -> DataFrame:
         .withColumn("rank_change", F.col("prev_rank") - F.col("best_rank"))
         .select("month", "service", "group_name", "best_rank", "prev_month", "prev_rank", "rank_change")
     )
+
+
+def leader_streaks(rows: DataFrame) -> DataFrame:
+    """Runs of consecutive months in which a group ranked first in its service.
+
+    One row per run: service, group_name, first_month, last_month, months.
+    A run is an island of consecutive calendar months: the month's index
+    minus the row number within (service, group) is constant along it. The
+    window partitions per (service, group), bounded by the calendar.
+    """
+    firsts = (
+        rank_desc(rows, ("month", "service"))
+        .where(F.col("rank") == 1)
+        .select("service", "group_name", "month")
+        .distinct()
+    )
+    index = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("service", "group_name").orderBy("month")
+    islands = firsts.withColumn("_island", index - F.row_number().over(w))
+    return (
+        islands.groupBy("service", "group_name", "_island")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count(F.lit(1)).alias("months"),
+        )
+        .drop("_island")
+    )
+
+
+def yearly_ranking(yearly: DataFrame) -> DataFrame:
+    """Groups ranked per (year, service) by their yearly mean, highest first, ties shared."""
+    ranked = rank_desc(yearly, ("year", "service"), value="mean_value")
+    return ranked.select("year", "service", "group_name", "months", "mean_value", "rank")

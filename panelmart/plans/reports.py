@@ -103,6 +103,16 @@ def approx_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.value_quantiles(_rows(spark, folder, True))
 
 
+def leader_streaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive months in which a group led its service."""
+    return ranking.leader_streaks(_rows(spark, folder, True))
+
+
+def yearly_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups ranked per year and service by their yearly average."""
+    return ranking.yearly_ranking(analytics.yearly_group_average(_rows(spark, folder, True)))
+
+
 def check_fact_grain_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fact grains held by more than one row."""
     return checks.check_fact_grain(read_mart(spark, folder).facts)
@@ -162,12 +172,16 @@ JOIN mart_services s ON f.service_id = s.service_id
 
 MART_MEASUREMENTS_SQL = _ROWS_ALL_DIMS
 
-RANKING_SQL = f"""
-SELECT strftime(month, '%Y-%m') AS month, service, group_name, value,
+_RANKED_ROWS_SQL = f"""
+SELECT month, service, group_name, value,
        CAST(rank() OVER (PARTITION BY month, service ORDER BY value DESC NULLS FIRST) AS BIGINT) AS rank
 FROM ({_ROWS_ALL_DIMS}) r
 """
 
+RANKING_SQL = f"""
+SELECT strftime(month, '%Y-%m') AS month, service, group_name, value, rank FROM ({_RANKED_ROWS_SQL}) k
+"""
+
 RANKING_TOP3_SQL = f"SELECT * FROM ({RANKING_SQL}) t WHERE rank <= 3"
 
 GROUP_CHANGE_SQL = f"""
@@ -363,3 +377,20 @@ SELECT group_name, normalized, count(*) OVER (PARTITION BY normalized) AS varian
   ) n WHERE group_name IS NOT NULL
 ) d QUALIFY count(*) OVER (PARTITION BY normalized) >= 2
 """
+
+LEADER_STREAKS_SQL = f"""
+SELECT service, group_name, min(month) AS first_month, max(month) AS last_month, count(*) AS months
+FROM (
+  SELECT service, group_name, month,
+         year(month) * 12 + month(month) - row_number() OVER (PARTITION BY service, group_name ORDER BY month) AS island
+  FROM (
+    SELECT DISTINCT service, group_name, month FROM ({_RANKED_ROWS_SQL}) r WHERE rank = 1
+  ) f
+) i GROUP BY service, group_name, island
+"""
+
+YEARLY_RANKING_SQL = f"""
+SELECT year, service, group_name, months, mean_value,
+       CAST(rank() OVER (PARTITION BY year, service ORDER BY mean_value DESC NULLS FIRST) AS BIGINT) AS rank
+FROM ({YEARLY_GROUP_AVERAGE_SQL}) y
+"""

@@ -10,6 +10,8 @@ from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_
 CASES = {
     "mart_measurements": (reports.mart_measurements_job, reports.MART_MEASUREMENTS_SQL),
     "ranking": (reports.ranking_job, reports.RANKING_SQL),
+    "leader_streaks": (reports.leader_streaks_job, reports.LEADER_STREAKS_SQL),
+    "yearly_ranking": (reports.yearly_ranking_job, reports.YEARLY_RANKING_SQL),
     "ranking_top3": (reports.ranking_top3_job, reports.RANKING_TOP3_SQL),
     "rank_changes": (reports.rank_changes_job, reports.RANK_CHANGES_SQL),
     "group_change": (reports.group_change_job, reports.GROUP_CHANGE_SQL),
