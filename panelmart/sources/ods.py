@@ -171,16 +171,49 @@ def decode_sheet(content: bytes | None, header_row: int = 8) -> tuple[list[tuple
     date_value) and header maps col_idx to (kind, text, date_value).
     Raises ``WorkbookError`` for an undecodable workbook.
     """
+    rows: list[tuple] = []
+    header: dict[int, tuple] = {}
+    for chunk, head in iter_decoded_chunks(content, header_row, chunk_rows=None):
+        rows.extend(chunk)
+        header = head
+    return rows, header
+
+
+def iter_decoded_chunks(content: bytes | None, header_row: int = 8, chunk_rows: int | None = 100_000):
+    """Yield (rows, header) chunks of the first sheet, never a partial file.
+
+    A workbook whose cells fit in ``chunk_rows`` is decoded once and yielded
+    whole. A larger one is first read through to the end without keeping its
+    cells, so that a corrupt tail raises ``WorkbookError`` before anything is
+    yielded, and then decoded again in chunks of ``chunk_rows`` cells: memory
+    stays bounded by the chunk, not by the workbook.
+    """
     if not content:
         raise WorkbookError("empty file")
-    rows: list[tuple] = []
     header: dict[int, tuple] = {}
-    for cell in iter_sheet_cells(content):
+    rows: list[tuple] = []
+    cells = iter_sheet_cells(content)
+    for cell in cells:
         if cell.row_idx == header_row:
             header[cell.col_idx] = (cell.kind, cell.text, cell.date_value)
         elif cell.row_idx > header_row:
             rows.append((cell.row_idx, cell.col_idx, cell.kind, cell.text, cell.number, cell.date_value))
-    return rows, header
+            if chunk_rows is not None and len(rows) > chunk_rows:
+                break
+    else:
+        yield rows, header
+        return
+    for _ in cells:  # validate the rest before emitting anything
+        pass
+    rows = []
+    for cell in iter_sheet_cells(content):
+        if cell.row_idx > header_row:
+            rows.append((cell.row_idx, cell.col_idx, cell.kind, cell.text, cell.number, cell.date_value))
+            if len(rows) >= chunk_rows:
+                yield rows, header
+                rows = []
+    if rows:
+        yield rows, header
 
 
 def header_label(entry: tuple | None) -> tuple[str | None, date | None]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelmart.functions.text import last_path_segment
-from panelmart.sources.ods import decode_sheet, header_label
+from panelmart.sources.ods import header_label, iter_decoded_chunks
 
 CELL_FIELDS = [
     T.StructField("source_file", T.StringType()),
@@ -52,8 +52,13 @@ def select_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _decode_batches(
-    batches: Iterator[pd.DataFrame], header_row: int, passthrough: list[str], include_header: bool
+    batches: Iterator[pd.DataFrame],
+    header_row: int,
+    passthrough: list[str],
+    include_header: bool,
+    chunk_rows: int = 100_000,
 ) -> Iterator[pd.DataFrame]:
+    """Decode each file of each input batch; yield output frames of bounded size."""
     columns = _CELL_COLUMNS + passthrough
     for batch in batches:
         out: list[tuple] = []
@@ -61,19 +66,23 @@ def _decode_batches(
             source_file, content = record.source_file, record.content
             extra = tuple(getattr(record, c) for c in passthrough)
             try:
-                rows, header = decode_sheet(content, header_row)
+                first = True
+                for rows, header in iter_decoded_chunks(content, header_row, chunk_rows):
+                    labels = {c: header_label(h) for c, h in header.items()}
+                    if include_header and first:
+                        for c, (kind, text, day) in header.items():
+                            lt, ld = labels[c]
+                            out.append((source_file, header_row, c, lt, ld, kind, text, None, day, None) + extra)
+                    first = False
+                    for row_idx, col_idx, kind, text, number, day in rows:
+                        lt, ld = labels.get(col_idx, (None, None))
+                        out.append((source_file, row_idx, col_idx, lt, ld, kind, text, number, day, None) + extra)
+                    if len(out) >= chunk_rows:
+                        yield pd.DataFrame.from_records(out, columns=columns)
+                        out = []
             except Exception as exc:  # any undecodable file becomes one error row
                 message = str(exc) or type(exc).__name__
                 out.append((source_file, None, None, None, None, None, None, None, None, message) + extra)
-                continue
-            labels = {c: header_label(h) for c, h in header.items()}
-            if include_header:
-                for c, (kind, text, day) in header.items():
-                    lt, ld = labels[c]
-                    out.append((source_file, header_row, c, lt, ld, kind, text, None, day, None) + extra)
-            for row_idx, col_idx, kind, text, number, day in rows:
-                lt, ld = labels.get(col_idx, (None, None))
-                out.append((source_file, row_idx, col_idx, lt, ld, kind, text, number, day, None) + extra)
         if out:
             yield pd.DataFrame.from_records(out, columns=columns)
 

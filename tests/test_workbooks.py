@@ -136,3 +136,22 @@ def test_landed_workbooks_decode(spark, data):
 
     cells = jobs.read_workbooks_job(spark, table_folder(data))
     assert cells.where("error is null").count() > 0
+
+
+def test_large_workbook_is_emitted_in_chunks_and_bad_tail_fails_whole():
+    from panelmart.sources.ods import WorkbookError, iter_decoded_chunks
+
+    rows = [["G", TARGET, float(i), float(i + 1)] for i in range(50)]
+    content = workbook([preamble() + [HEADER[:4]] + rows])
+    chunks = list(iter_decoded_chunks(content, 8, chunk_rows=30))
+    assert len(chunks) == 7 and sum(len(c) for c, _ in chunks) == 200
+    assert all(h[0][1] == "CONGLOMERADO" for _, h in chunks)
+    import io
+    import zipfile
+
+    xml = zipfile.ZipFile(io.BytesIO(content)).read("content.xml")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:  # made-up damage: the sheet's XML is cut off near its end
+        z.writestr("content.xml", xml[: int(len(xml) * 0.9)])
+    with pytest.raises(WorkbookError):
+        list(iter_decoded_chunks(buf.getvalue(), 8, chunk_rows=30))
