@@ -122,15 +122,20 @@ def bad_labels(
     group_header: str = GROUP_HEADER,
     metric_header: str = METRIC_HEADER,
 ) -> DataFrame:
-    """Filled columns whose header is neither an identifier nor a month."""
+    """Filled columns whose header is neither an identifier nor a month.
+
+    Each cell is tested against its own header (headers are looked up once
+    per distinct spelling); the failing cells are counted per column.
+    """
     label = F.col("label_text")
-    is_bad = (
-        ~F.coalesce(label.isin(group_header, metric_header), F.lit(False))
-        & F.col("label_date").isNull()
-        & month_of_label(label).isNull()
+    candidates = (
+        cells.where(F.col("error").isNull())
+        .where(~F.coalesce(label.isin(group_header, metric_header), F.lit(False)))
+        .where(F.col("label_date").isNull())
     )
     return (
-        cells.where(F.col("error").isNull() & is_bad)
+        with_label_months(candidates, "label_text", "_month")
+        .where(F.col("_month").isNull())
         .groupBy("source_file", "col_idx")
         .agg(F.max("label_text").alias("label_text"), F.count(F.lit(1)).alias("n_cells"))
     )
