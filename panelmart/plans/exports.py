@@ -114,7 +114,7 @@ def value_parse_map_job(spark: SparkSession, folder: str) -> DataFrame:
     return raws.select("raw", value.alias("value"), stored_value(value).alias("stored"))
 
 
-# Reference SQL (DuckDB) of the export jobs, over tables registered as views.
+# Expected-result SQL (DuckDB) of the export jobs, over the input tables registered as views.
 
 _CLASSIFIED_SQL = f"""
 SELECT row_id, source_file, loaded_at, service, group_name, metric AS raw_metric,

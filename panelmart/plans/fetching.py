@@ -57,7 +57,7 @@ def fetch_failure_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.fetch_failure_summary(_log(spark, folder))
 
 
-# Reference SQL (DuckDB) of the download-log jobs, over tables registered as views.
+# Expected-result SQL (DuckDB) of the download-log jobs, over the input tables registered as views.
 
 _ATTEMPTS_SQL = "SELECT DISTINCT * FROM fetch_attempts"
 

@@ -152,7 +152,7 @@ def group_name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the report jobs, over tables registered as views.
+# Expected-result SQL (DuckDB) of the report jobs, over the input tables registered as views.
 
 _ROWS_ANY_SERVICE = """
 SELECT f.fact_id, m.month, s.service, g.group_name, f.value

@@ -39,7 +39,7 @@ def sheet_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return cells.sheet_quality_report(_cells(spark, folder))
 
 
-# Reference SQL (DuckDB) of the sheet jobs, over tables registered as views.
+# Expected-result SQL (DuckDB) of the sheet jobs, over the input tables registered as views.
 
 _ROW_ATTRIBUTES_SQL = f"""
 SELECT c.*, r.group_name, r.metric,

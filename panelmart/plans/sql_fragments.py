@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the expected-result SQL of the jobs.
 
-The reference SQL states, in plain SQL over the same tables, what each job
-returns; tests run it in DuckDB and compare. These helpers spell out the
+The expected-result SQL states, in plain SQL over the same tables, what each
+job returns; tests run it in DuckDB and compare. These helpers spell out the
 shared rules (white-space trimming, month headers, number parsing) once.
 """
 

@@ -126,7 +126,7 @@ def workbook_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the file-listing jobs, over tables registered as views.
+# Expected-result SQL (DuckDB) of the file-listing jobs, over the input tables registered as views.
 
 DUPLICATE_WORKBOOKS_SQL = """
 SELECT path, min(path) OVER (PARTITION BY content) AS copy_group, count(*) OVER (PARTITION BY content) AS copies

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run in DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, data):
+def test_job_matches_expected_sql(spark, name, data):
     job, sql = CASES[name]
     folder = table_folder(data)
     actual = job(spark, folder)
