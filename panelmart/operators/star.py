@@ -19,19 +19,38 @@ from panelmart.constants import VALUE_TYPE
 from panelmart.functions import stored_value
 from panelmart.session import broadcast_if_small, cut_lineage
 
+# Largest frame numbered by one ordered window in a single task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def bounded_keys(df: DataFrame, order: list[str], key: str) -> DataFrame:
+    """Add ``key`` = position in ``order`` with one ordered window.
+
+    For dimensions bounded by the domain (calendar months, report families):
+    the window runs in a single task over at most a few thousand rows, which
+    is cheaper than the range-partitioned numbering.
+    """
+    return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
 
 def dense_keys(
     df: DataFrame,
     order: list[str],
     key: str,
     partitions: int | None = None,
+    single_task_limit: int = 0,
 ) -> DataFrame:
     """Add ``key`` = 1-based position of each (distinct) row in ``order``.
 
     ``df`` must hold each ``order`` tuple once. Strings sort by code point,
-    as Spark compares UTF-8 bytes.
+    as Spark compares UTF-8 bytes. With ``single_task_limit`` the rows are
+    first counted, and a frame counted at or below it is numbered by one
+    ordered window in a single task (fewer jobs for small dimensions); larger
+    frames always take the range-partitioned path.
     """
     spark = df.sparkSession
+    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
+        return bounded_keys(df, order, key)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy(*order)
@@ -46,16 +65,6 @@ def dense_keys(
     )
 
 
-def bounded_keys(df: DataFrame, order: list[str], key: str) -> DataFrame:
-    """Add ``key`` = position in ``order`` with one ordered window.
-
-    For dimensions bounded by the domain (calendar months, report families):
-    the window runs in a single task over at most a few thousand rows, which
-    is cheaper than the range-partitioned numbering.
-    """
-    return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
 def dim_service(measurements: DataFrame) -> DataFrame:
     """service_id, service: distinct services numbered in code-point order."""
     services = measurements.select("service").distinct()
@@ -65,7 +74,9 @@ def dim_service(measurements: DataFrame) -> DataFrame:
 def dim_group(measurements: DataFrame) -> DataFrame:
     """group_id, group_name: distinct names (exactly as written) in code-point order."""
     groups = measurements.select("group_name").distinct()
-    return dense_keys(groups, ["group_name"], "group_id").select("group_id", "group_name")
+    return dense_keys(groups, ["group_name"], "group_id", single_task_limit=SINGLE_TASK_ROWS).select(
+        "group_id", "group_name"
+    )
 
 
 def dim_month(measurements: DataFrame) -> DataFrame:
@@ -94,7 +105,9 @@ def fact_table(
         .join(broadcast_if_small(services.select("service_id", "service")), "service")
         .join(groups.select("group_id", "group_name"), "group_name")
     )
-    numbered = dense_keys(keyed, ["month", "service", "group_name"], "fact_id")
+    numbered = dense_keys(
+        keyed, ["month", "service", "group_name"], "fact_id", single_task_limit=SINGLE_TASK_ROWS
+    )
     return numbered.select(
         "fact_id", "month_id", "service_id", "group_id", F.col("value").cast(VALUE_TYPE).alias("value")
     )

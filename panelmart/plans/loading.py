@@ -134,12 +134,7 @@ def load_star_from_cells_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], prefix: str = "") -> None:
     """Publish ranking and relative_performance as named views over the loaded tables."""
-    mart = Mart(
-        months=tables["dim_month"],
-        services=tables["dim_service"],
-        groups=tables["dim_group"],
-        facts=tables["fact"].withColumnRenamed("fact_id", "fact_id"),
-    )
+    mart = mart_store.as_mart(tables)
     ranking.ranking(fact_rows(mart, True)).orderBy(*ranking.REPORT_ORDER).createOrReplaceTempView(
         f"{prefix}ranking"
     )

@@ -119,6 +119,38 @@ def replace_tables(
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+def jdbc_read(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str] | None = None,
+    table_names: dict[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """The four tables read back from a relational database over JDBC.
+
+    Only the declared columns are selected, so the database returns just
+    those; reports then join them as they join the Parquet mart.
+    """
+    names = table_names or {t: t for t in TABLES}
+    return {
+        t: spark.read.jdbc(url, names[t], properties=dict(properties or {})).select(
+            *[c for c, _, _ in COLUMNS[t]]
+        )
+        for t in TABLES
+    }
+
+
+def as_mart(tables: dict[str, DataFrame]):
+    """The loaded tables as a ``Mart`` for the report operators."""
+    from panelmart.sources.tables import Mart
+
+    return Mart(
+        months=tables["dim_month"],
+        services=tables["dim_service"],
+        groups=tables["dim_group"],
+        facts=tables["fact"],
+    )
+
+
 def append_rows(df: DataFrame, table: str) -> None:
     """Append rows to an existing catalog table, matching columns by position."""
     df.write.insertInto(table, overwrite=False)

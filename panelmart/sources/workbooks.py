@@ -121,6 +121,16 @@ def read_workbooks(files: DataFrame, header_row: int = 8) -> DataFrame:
     return decode_workbooks(select_workbooks(files), header_row).select(*_CELL_COLUMNS)
 
 
+def read_reports(spark: SparkSession, folder: str, header_row: int = 8) -> DataFrame:
+    """Sheet cells of every workbook in a landing folder (not recursive).
+
+    Spark's file listing skips names starting with '_' or '.' and empty
+    files; the listing is split across tasks where it is read, so file
+    contents are decoded in place.
+    """
+    return read_workbooks(list_landed(spark, folder), header_row)
+
+
 def workbook_rejects(files: DataFrame, header_row: int = 8) -> DataFrame:
     """Selected workbooks that cannot be decoded: source_file, length, error."""
     selected = select_workbooks(files)

@@ -155,3 +155,19 @@ def test_large_workbook_is_emitted_in_chunks_and_bad_tail_fails_whole():
         z.writestr("content.xml", xml[: int(len(xml) * 0.9)])
     with pytest.raises(WorkbookError):
         list(iter_decoded_chunks(buf.getvalue(), 8, chunk_rows=30))
+
+
+def test_read_reports_from_a_landing_folder(spark):
+    import tempfile
+    from pathlib import Path
+
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (folder / "STFC2015.ods").write_bytes(MESSY)
+    (folder / "MOV2015.ods").write_bytes(b"not a workbook")
+    (folder / "_tmp_MOV2015.ods").write_bytes(MESSY)
+    (folder / "notes.txt").write_bytes(b"text")
+    cells = workbooks.read_reports(spark, str(folder)).collect()
+    assert {c["source_file"] for c in cells} == {"STFC2015.ods", "MOV2015.ods"}
+    assert [c["error"] is not None for c in cells if c["source_file"] == "MOV2015.ods"] == [True]
+    measured = jobs.workbook_measurements(workbooks.list_landed(spark, str(folder))).count()
+    assert measured == 5
