@@ -40,7 +40,8 @@ _CELL_COLUMNS = [f.name for f in CELL_FIELDS]
 
 def list_landed(spark: SparkSession, folder: str, pattern: str = "*.ods") -> DataFrame:
     """Binary listing of a landing folder: path, modification_time, length, content."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return listing.withColumnRenamed("modificationTime", "modification_time")
 
 
 def select_workbooks(files: DataFrame) -> DataFrame:
