@@ -71,7 +71,8 @@ def with_label_months(
     A table holds few distinct header spellings, so each is normalised once
     and the result is joined back: broadcast when the distinct labels are
     counted below ``max_labels``, else by a shuffle join. Rows then pay a hash
-    lookup instead of the normalisation expressions.
+    lookup instead of the normalisation expressions. The count of distinct
+    labels runs when this is called (a small job over one column).
     """
     from panelmart.session import broadcast_if_small
 

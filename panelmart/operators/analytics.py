@@ -61,7 +61,12 @@ def market_series(rows: DataFrame, by_service: bool = False) -> DataFrame:
 
 
 def spreads(rows: DataFrame, by_service: bool = False) -> DataFrame:
-    """Rows with both changes: month, [service], group_name, market_change_pct, spread_pct."""
+    """Rows with both changes: month, [service], group_name, market_change_pct, spread_pct.
+
+    The market series has one row per calendar month (and service) with
+    data, a size bounded by the calendar rather than by the rows, so it is
+    broadcast to the rows without a shuffle of the rows by month.
+    """
     keys = ("month", "service") if by_service else ("month",)
     changes = group_change(rows, by_service).where(F.col("own_change").isNotNull())
     market = market_series(rows, by_service).where(F.col("market_change").isNotNull())

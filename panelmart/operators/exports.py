@@ -57,7 +57,7 @@ def target_rows(rows: DataFrame, target: str = TARGET_METRIC, label_lookup: bool
     """Classified rows of the target metric (trimmed, case and accents kept).
 
     The ``contains`` test is implied by the trimmed equality and is evaluated
-    first, next to the scan, so most rows never reach the regular expressions.
+    first, pushed to the scan, so rows of other metrics never reach the parsing.
     """
     return classify_rows(rows.where(F.col("metric").contains(target)), label_lookup).where(
         F.col("metric") == F.lit(target)

@@ -8,32 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Reads ``spark.checkpoint.dir`` (or the directory set on the context). Jobs
-    cut lineage and keep streaming state there, so it must be a shared,
-    durable file system on a cluster.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder so that "
-        "jobs can checkpoint and keep streaming state"
-    )
-
-
 def durable_dir(spark: SparkSession) -> str:
-    """The configured checkpoint folder itself (stable across applications).
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    ``checkpoint_dir`` returns the per-application subfolder Spark creates for
-    ``DataFrame.checkpoint``; streaming state must outlive the application,
-    so it lives under the configured base folder instead.
+    Jobs write lineage-cutting tables and streaming state under it, so on a
+    cluster it must be a shared, durable file system. The configured base
+    folder is used rather than the per-application subfolder Spark creates
+    for RDD checkpoints, since stream state must outlive the application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
