@@ -61,3 +61,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed
+    ones in joins and turns joins whose built side proves small at run time
+    into broadcasts. ``shuffle_partitions`` should give roughly 128-256 MB
+    per partition at the largest shuffle. The Arrow byte bound keeps the
+    workbook decoder's input batches small when workbooks are large.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
