@@ -11,6 +11,7 @@ forces a broadcast here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmart.sources.tables import Mart
 
@@ -22,17 +23,22 @@ def _dims(mart: Mart) -> tuple[DataFrame, DataFrame, DataFrame]:
     return months, services, groups
 
 
-def fact_rows(mart: Mart, require_service: bool = True) -> DataFrame:
+def fact_rows(mart: Mart, require_service: bool | None = True) -> DataFrame:
     """Facts joined to their dimensions: fact_id, month, service, group_name, value.
 
     Facts need a matching month and group. With ``require_service`` they also
-    need a matching service; otherwise ``service`` is null when unmatched.
+    need a matching service; with False ``service`` is null when unmatched;
+    with None the service dimension is not read at all and ``service`` is
+    null (for reports that ignore it, so the scan skips ``service_id``).
     Repeated grains and names held by two ids each stay separate rows.
     """
     months, services, groups = _dims(mart)
     facts = mart.facts.select("fact_id", "month_id", "service_id", "group_id", "value")
     joined = facts.join(months, "month_id", "inner").join(groups, "group_id", "inner")
-    joined = joined.join(services, "service_id", "inner" if require_service else "left")
+    if require_service is None:
+        joined = joined.withColumn("service", F.lit(None).cast("string"))
+    else:
+        joined = joined.join(services, "service_id", "inner" if require_service else "left")
     return joined.select("fact_id", "month", "service", "group_name", "value")
 
 

@@ -12,7 +12,7 @@ from panelmart.plans.sql_fragments import strip_sql
 from panelmart.sources.tables import read_mart, read_table
 
 
-def _rows(spark: SparkSession, folder: str, require_service: bool) -> DataFrame:
+def _rows(spark: SparkSession, folder: str, require_service: bool | None) -> DataFrame:
     return fact_rows(read_mart(spark, folder), require_service=require_service)
 
 
@@ -50,7 +50,7 @@ def group_change_by_service_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """The market's monthly mean and its change from the previous month with data."""
-    return analytics.market_series(_rows(spark, folder, False))
+    return analytics.market_series(_rows(spark, folder, None))
 
 
 def market_series_by_service_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def top_movers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_value_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Month by listed-group table of values."""
-    return analytics.group_value_matrix(_rows(spark, folder, False))
+    return analytics.group_value_matrix(_rows(spark, folder, None))
 
 
 def service_month_summary_job(spark: SparkSession, folder: str) -> DataFrame:
