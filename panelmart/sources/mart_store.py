@@ -1,11 +1,13 @@
 """Writing and reading a loaded mart: four Parquet tables replaced together.
 
 A load writes every table to a new folder ``<root>/<table>/load=<id>`` and
-only then points the mart at it, by rewriting the one-row pointer table
-``<root>/_current`` and moving the catalog tables' locations. Until that last
-step the previous mart stays whole; a rerun on the same input writes the same
-rows. Earlier loads' folders are left in place for the operator's retention
-policy to remove.
+only then points the mart at it, by appending a one-row pointer to
+``<root>/_current`` and moving the catalog tables' locations. Load ids sort
+by time, and the mart is the load named by the greatest committed pointer;
+appending (never overwriting) the pointer means a crash at any step leaves
+the previous mart whole. A rerun on the same input writes the same rows.
+Earlier loads' folders are left in place for the operator's retention policy
+to remove.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 TABLES = ("dim_service", "dim_group", "dim_month", "fact")
@@ -52,7 +55,8 @@ COLUMNS = {
 
 
 def new_load_id() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """A load id that sorts by creation time."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -76,7 +80,7 @@ def ensure_tables(spark: SparkSession, root: str, database: str) -> None:
 def current_load(spark: SparkSession, root: str) -> str | None:
     """Id of the committed load under ``root``, or None before the first load."""
     try:
-        row = spark.read.json(f"{root}/_current").select("load_id").first()
+        row = spark.read.json(f"{root}/_current").agg(F.max("load_id").alias("load_id")).first()
     except Exception:  # no pointer yet
         return None
     return row["load_id"] if row else None
@@ -108,7 +112,7 @@ def replace_tables(
         cols = [c for c, _, _ in COLUMNS[t]]
         tables[t].select(*cols).write.mode("errorifexists").parquet(path)
         counts.append((t, spark.read.parquet(path).count()))
-    spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("append").json(
         f"{root}/_current"
     )
     if database:
