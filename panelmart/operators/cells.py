@@ -99,8 +99,28 @@ def target_cells(cells: DataFrame, target: str = TARGET_METRIC, **headers: str)
     ).withColumn("reason", reason)
 
 
-def cells_to_measurements(cells: DataFrame, target: str = TARGET_METRIC, **headers: str) -> DataFrame:
-    """One measurement per month cell of a target row: month, service, group_name, value."""
+class BadLabelError(ValueError):
+    """Filled columns whose header is not a month."""
+
+
+def cells_to_measurements(
+    cells: DataFrame,
+    target: str = TARGET_METRIC,
+    on_bad_label: str = "reject",
+    **headers: str,
+) -> DataFrame:
+    """One measurement per month cell of a target row: month, service, group_name, value.
+
+    Cells under a header that is no month go to ``cell_rejects``. With
+    ``on_bad_label='raise'`` the bad columns are checked first, over every
+    metric's rows, and any found raise ``BadLabelError`` naming up to ten
+    (file, column, header) before anything is computed.
+    """
+    if on_bad_label == "raise":
+        bad = bad_labels(cells, **{k: v for k, v in headers.items() if k != "file_key"}).limit(10).collect()
+        if bad:
+            named = "; ".join(f"{r['source_file']} column {r['col_idx']} {r['label_text']!r}" for r in bad)
+            raise BadLabelError(f"columns without a month header: {named}")
     return (
         target_cells(cells, target, **headers)
         .where(F.col("reason").isNull())

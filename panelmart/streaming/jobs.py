@@ -21,13 +21,14 @@ from panelmart.streaming.sink import batch_writer, latest_by, read_log, stream_l
 GRAIN = ["month", "service", "group_name"]
 
 
-def _stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+def _stream(spark: SparkSession, path: str, max_files: int | None, schema=None) -> DataFrame:
     """File stream over ``path``: a folder of Parquet files, or one file.
 
     A file stream watches a folder; a single file is watched through its
-    folder with a name filter.
+    folder with a name filter. Without ``schema`` it is read from the files
+    already there.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -171,3 +171,14 @@ def test_read_reports_from_a_landing_folder(spark):
     assert [c["error"] is not None for c in cells if c["source_file"] == "MOV2015.ods"] == [True]
     measured = jobs.workbook_measurements(workbooks.list_landed(spark, str(folder))).count()
     assert measured == 5
+
+
+def test_bad_labels_can_stop_the_transform(spark):
+    from panelmart.operators import cells as cell_ops
+
+    with_notes = workbook([preamble() + [HEADER + ["Obs."], ["ALGAR", TARGET, 80, 88, 90, None, "nota"]]])
+    cells = workbooks.read_workbooks(listing(spark, {"STFC2015.ods": with_notes}))
+    assert cell_ops.cells_to_measurements(cells).count() == 3
+    assert [r["reason"] for r in cell_ops.cell_rejects(cells).collect()] == ["not_a_month"]
+    with pytest.raises(cell_ops.BadLabelError, match="Obs."):
+        cell_ops.cells_to_measurements(cells, on_bad_label="raise")
