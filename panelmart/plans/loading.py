@@ -123,13 +123,13 @@ def _target_root(spark: SparkSession, name: str) -> str:
 def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star schema from the current export measurements (a checked full refresh)."""
     m = exports.exports_to_measurements(read_table(spark, folder, "indicator_rows"))
-    return load_star(m, _target_root(spark, "exports"), on_violation="skip")
+    return load_star(m, _target_root(spark, "exports"), database="mart_exports", on_violation="skip")
 
 
 def load_star_from_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star schema from decoded sheet measurements, without deduplication."""
     m = cells.cells_to_measurements(read_table(spark, folder, "sheet_cells"))
-    return load_star(m, _target_root(spark, "cells"), on_violation="skip")
+    return load_star(m, _target_root(spark, "cells"), database="mart_cells", on_violation="skip")
 
 
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], prefix: str = "") -> None:
@@ -214,7 +214,7 @@ def refresh_from_sources(
 def refresh_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end refresh from landed workbooks."""
     files = read_table(spark, folder, "workbook_files")
-    return refresh_mart(files, _target_root(spark, "workbooks"), on_violation="skip")
+    return refresh_mart(files, _target_root(spark, "workbooks"), database="mart", on_violation="skip")
 
 
 def _dims_of(mart: Mart) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -165,6 +165,13 @@ def stream_workbook_ingest(
     ).select(*GRAIN, "value", "source_file")
 
 
+def workbook_rejects_log(spark: SparkSession, source: str, state_root: str | None = None) -> DataFrame:
+    """Undecodable workbooks the stream has reported so far: source_file, path, error."""
+    _, sink = stream_locations(spark, "workbook_ingest", source, state_root)
+    log = read_log(spark, f"{sink}/rejects", "source_file string, path string, error string")
+    return log.select("source_file", "path", "error").dropDuplicates(["path"])
+
+
 def stream_workbook_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current workbook measurements maintained by a restartable stream."""
     return stream_workbook_ingest(spark, f"{folder.rstrip('/')}/workbook_files.parquet")

@@ -61,7 +61,10 @@ def test_stream_workbook_ingest_equals_batch(spark):
     jobs.stream_workbook_ingest(spark, folder, max_files=1).collect()
     move_files(spark, staging, folder, slice(1, None))
     got = jobs.stream_workbook_ingest(spark, folder, max_files=1)
-    want = workbook_jobs.workbook_measurements(
-        spark.read.parquet(f"{table_folder('sf0.001')}/workbook_files.parquet")
-    )
+    files = spark.read.parquet(f"{table_folder('sf0.001')}/workbook_files.parquet")
+    want = workbook_jobs.workbook_measurements(files)
     assert_same_rows(spark_rows(got), spark_rows(want))
+    from panelmart.sources import workbooks
+
+    bad = {r["source_file"] for r in jobs.workbook_rejects_log(spark, folder).collect()}
+    assert bad == {r["source_file"] for r in workbooks.workbook_rejects(files).collect()} and bad
