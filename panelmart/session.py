@@ -70,7 +70,9 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     ones in joins and turns joins whose built side proves small at run time
     into broadcasts. ``shuffle_partitions`` should give roughly 128-256 MB
     per partition at the largest shuffle. The Arrow byte bound keeps the
-    workbook decoder's input batches small when workbooks are large.
+    workbook decoder's input batches small when workbooks are large. Stream
+    state (seen attempt ids, seen files) grows with the log, so it is kept
+    in RocksDB on local disk rather than on the JVM heap.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -80,4 +82,7 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }

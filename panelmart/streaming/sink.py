@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from panelmart.session import durable_dir
 
 
+# Version of the checkpoint and sink layout; a new layout starts new state
+# rather than resuming a checkpoint written by another query shape.
+LAYOUT = "layout2"
+
+
 def stream_locations(
     spark: SparkSession, name: str, source: str, state_root: str | None = None
 ) -> tuple[str, str]:
@@ -31,7 +36,8 @@ def stream_locations(
     replaces the configured checkpoint folder as the base.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = f"{(state_root or durable_dir(spark)).rstrip('/')}/panelmart_streams/{name}-{tag}"
+    base = (state_root or durable_dir(spark)).rstrip("/")
+    root = f"{base}/panelmart_streams/{LAYOUT}/{name}-{tag}"
     return f"{root}/checkpoint", f"{root}/sink"
 
 

@@ -13,21 +13,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from panelmart.session import recommended_conf
+
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("panelmart-tests")
-        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
-        .getOrCreate()
     )
+    for key, value in recommended_conf(8).items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
