@@ -253,7 +253,7 @@ def _extend_keys(existing: DataFrame, wanted: DataFrame, key: str, natural: list
     """Existing keys kept; new natural keys numbered above the current maximum in natural order."""
     new = wanted.join(existing.select(*natural), natural, "left_anti").distinct()
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
-    numbered = star.dense_keys(new, natural, "_pos")
+    numbered = star.dense_keys(new, natural, "_pos", single_task_limit=star.SINGLE_TASK_ROWS)
     added = numbered.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("_pos")).cast("bigint").alias(key), *natural
     )
@@ -275,7 +275,12 @@ def incremental_merge(mart: Mart, measurements: DataFrame) -> tuple[DataFrame, d
     )
     keyed = changes.join(old_ids, list(GRAIN), "left")
     top = mart.facts.agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-    fresh = star.dense_keys(keyed.where(F.col("fact_id").isNull()).drop("fact_id"), list(GRAIN), "_pos")
+    fresh = star.dense_keys(
+        keyed.where(F.col("fact_id").isNull()).drop("fact_id"),
+        list(GRAIN),
+        "_pos",
+        single_task_limit=star.SINGLE_TASK_ROWS,
+    )
     fresh = fresh.crossJoin(F.broadcast(top)).withColumn(
         "fact_id", (F.col("_top") + F.col("_pos")).cast("bigint")
     ).drop("_top", "_pos")
