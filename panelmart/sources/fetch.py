@@ -101,15 +101,17 @@ def fetch_files(
     manifest: DataFrame,
     fetcher: Fetcher = urllib_fetch,
     timeout: float = TIMEOUT_SECONDS,
-    partitions: int | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Download every manifest URL on the executors: one status row per file.
 
-    ``fetcher`` is called as ``fetcher(url, timeout)`` and returns (status,
-    content, error); pass another to use a different client.
+    The manifest is spread over ``connections`` tasks, each fetching its
+    files one after another, so the source server sees at most that many
+    concurrent requests however large the cluster. ``fetcher`` is called as
+    ``fetcher(url, timeout)`` and returns (status, content, error); pass
+    another to use a different client.
     """
-    n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = manifest.select("service", "year", "file_name", "url").repartition(n, "url")
+    spread = manifest.select("service", "year", "file_name", "url").repartition(connections, "url")
     return spread.mapInPandas(lambda it: _fetch_batches(it, fetcher, timeout), FETCH_SCHEMA)
 
 
