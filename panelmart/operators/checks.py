@@ -152,22 +152,65 @@ def check_bounds(mart: Mart) -> DataFrame:
     ])
 
 
+def _fact_pass(mart: Mart) -> DataFrame:
+    """One scan of the fact: foreign-key misses, null fact ids and bad values, as counts.
+
+    Each dimension's key set is deduplicated and joined with a flag column;
+    the planner broadcasts a key set below its size threshold and shuffles a
+    larger one.
+    """
+    facts = mart.facts.select("fact_id", "month_id", "service_id", "group_id", "value")
+    for column, dim in (("month_id", mart.months), ("service_id", mart.services), ("group_id", mart.groups)):
+        keys = dim.select(column).where(F.col(column).isNotNull()).distinct().withColumn(f"_{column}", F.lit(True))
+        facts = facts.join(keys, column, "left")
+    value = F.col("value")
+    orphan = [F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c in ("month_id", "service_id", "group_id")]
+    return facts.agg(
+        sum(F.count_if(o) for o in orphan).alias("foreign_keys"),
+        F.count_if(F.col("fact_id").isNull()).alias("null_fact_ids"),
+        F.count_if((F.abs(value) >= VALUE_LIMIT) | (value != F.round(value, 4))).alias("bad_values"),
+    )
+
+
 def integrity_report(mart: Mart) -> DataFrame:
-    """check_name, violations: the size of each check's result."""
+    """check_name, violations: the size of each check's result.
+
+    The fact is read three times: once for foreign keys, required fact ids
+    and value bounds together, once grouped by grain and once within the
+    natural-key check; the dimensions are small and checked on their own.
+    """
     def count_of(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         )
 
-    required = check_required_columns(mart).agg(
-        F.coalesce(F.sum("null_rows"), F.lit(0)).cast("bigint").alias("violations")
-    ).select(F.lit("required").alias("check_name"), "violations")
+    fact_pass = _fact_pass(mart)
+    dims = Mart(mart.months, mart.services, mart.groups, mart.facts.limit(0))
+    dim_nulls = check_required_columns(dims).where(F.col("table_name") != "mart_facts").agg(
+        F.coalesce(F.sum("null_rows"), F.lit(0)).alias("n")
+    )
+    required = (
+        fact_pass.select(F.col("null_fact_ids").alias("n"))
+        .unionByName(dim_nulls)
+        .agg(F.sum("n").cast("bigint").alias("violations"))
+        .select(F.lit("required").alias("check_name"), "violations")
+    )
+    dim_bounds = check_bounds(dims).agg(F.count(F.lit(1)).alias("n"))
+    bounds = (
+        fact_pass.select(F.col("bad_values").alias("n"))
+        .unionByName(dim_bounds)
+        .agg(F.sum("n").cast("bigint").alias("violations"))
+        .select(F.lit("bounds").alias("check_name"), "violations")
+    )
+    foreign = fact_pass.select(
+        F.lit("foreign_keys").alias("check_name"), F.col("foreign_keys").cast("bigint").alias("violations")
+    )
     return _union([
         count_of("fact_grain", check_fact_grain(mart.facts)),
         count_of("natural_keys", check_natural_keys(mart)),
         required,
-        count_of("foreign_keys", check_foreign_keys(mart)),
-        count_of("bounds", check_bounds(mart)),
+        foreign,
+        bounds,
     ])
 
 

@@ -252,11 +252,9 @@ def merge_changes(mart: Mart, measurements: DataFrame) -> DataFrame:
 def _extend_keys(existing: DataFrame, wanted: DataFrame, key: str, natural: list[str]) -> DataFrame:
     """Existing keys kept; new natural keys numbered above the current maximum in natural order."""
     new = wanted.join(existing.select(*natural), natural, "left_anti").distinct()
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     numbered = star.dense_keys(new, natural, "_pos", single_task_limit=star.SINGLE_TASK_ROWS)
-    added = numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("_pos")).cast("bigint").alias(key), *natural
-    )
+    added = numbered.select((F.lit(top) + F.col("_pos")).cast("bigint").alias(key), *natural)
     return existing.select(key, *natural).unionByName(added)
 
 
@@ -274,16 +272,14 @@ def incremental_merge(mart: Mart, measurements: DataFrame) -> tuple[DataFrame, d
         fact_rows(mart, True).groupBy(*GRAIN).agg(F.max("fact_id").alias("fact_id"))
     )
     keyed = changes.join(old_ids, list(GRAIN), "left")
-    top = mart.facts.agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
+    top = mart.facts.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
     fresh = star.dense_keys(
         keyed.where(F.col("fact_id").isNull()).drop("fact_id"),
         list(GRAIN),
         "_pos",
         single_task_limit=star.SINGLE_TASK_ROWS,
     )
-    fresh = fresh.crossJoin(F.broadcast(top)).withColumn(
-        "fact_id", (F.col("_top") + F.col("_pos")).cast("bigint")
-    ).drop("_top", "_pos")
+    fresh = fresh.withColumn("fact_id", (F.lit(top) + F.col("_pos")).cast("bigint")).drop("_pos")
     def one_key(dim: DataFrame, key: str, natural: str) -> DataFrame:
         # a natural key held by several ids maps to the smallest of them
         return dim.groupBy(natural).agg(F.min(key).alias(key))
