@@ -114,3 +114,41 @@ def test_measurements_do_not_depend_on_order_or_partitioning(spark):
     assert_same_rows(spark_rows(exports.exports_to_measurements(shuffled)), base)
     one = rows.coalesce(1)
     assert_same_rows(spark_rows(exports.exports_to_measurements(one)), base)
+
+
+rank_values = st.lists(
+    st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=60
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rank_values)
+def test_rank_matches_brute_force(spark, pairs):
+    from panelmart.operators.ranking import rank_desc
+
+    rows = [(p, f"g{i}", v) for i, (p, v) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "part int, name string, value int").repartition(3)
+    got = {r["name"]: r["rank"] for r in rank_desc(df, ("part",)).collect()}
+    strict = {r["name"]: r["rank"] for r in rank_desc(df, ("part",), nulls_first=False).collect()}
+    for p, name, v in rows:
+        same = [w for q, _, w in rows if q == p]
+        before = sum(1 for w in same if (w is None and v is not None) or (w is not None and v is not None and w > v))
+        assert got[name] == 1 + before
+        greater = sum(1 for w in same if w is not None and v is not None and w > v)
+        assert strict[name] == 1 + greater
+
+
+names = st.lists(
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), min_size=0, max_size=6), min_size=1, max_size=80,
+    unique=True,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names)
+def test_dense_keys_follow_code_point_order(spark, values):
+    from panelmart.operators.star import dense_keys
+
+    df = spark.createDataFrame([(v,) for v in values], "name string").repartition(4)
+    got = {r["name"]: r["id"] for r in dense_keys(df, ["name"], "id", partitions=5).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
