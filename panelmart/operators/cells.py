@@ -162,30 +162,48 @@ def bad_labels(
 
 
 def sheet_quality_report(cells: DataFrame, target: str = TARGET_METRIC, **headers: str) -> DataFrame:
-    """Per file: failed decode, sheet rows, target rows, rows without group, outputs, rejects."""
-    failed = cells.groupBy("source_file").agg(
-        F.max(F.col("error").isNotNull()).alias("failed")
+    """Per file: failed decode, sheet rows, target rows, rows without group, outputs, rejects.
+
+    Two grouped aggregations and no window: cells are first reduced to one
+    row per sheet row (its group, metric, and counts of cells that do or do
+    not yield a value), pre-aggregated on the map side, and those are summed
+    per file. Error rows fold into the same pass.
+    """
+    group_header = headers.get("group_header", GROUP_HEADER)
+    metric_header = headers.get("metric_header", METRIC_HEADER)
+    label = F.col("label_text")
+    valid = F.col("error").isNull()
+    is_id = F.coalesce(label.isin(group_header, metric_header), F.lit(False))
+    month = F.coalesce(F.trunc("label_date", "month"), F.col("_text_month"))
+    good = month.isNotNull() & cell_value(F.col("kind"), F.col("text"), F.col("number")).isNotNull()
+    per_row = (
+        with_label_months(cells, "label_text", "_text_month")
+        .groupBy("source_file", "row_idx")
+        .agg(
+            F.max(~valid).alias("has_error"),
+            F.max(F.when(valid & (label == group_header), F.col("text"))).alias("group_name"),
+            F.max(F.when(valid & (label == metric_header), strip_unicode("text"))).alias("metric"),
+            F.count_if(valid & ~is_id & good).alias("n_good"),
+            F.count_if(valid & ~is_id & ~good).alias("n_bad"),
+        )
     )
-    rows = with_row_attributes(cells, **headers)
-    is_target = F.col("metric") == F.lit(target)
+    is_sheet_row = F.col("row_idx").isNotNull()
+    is_target = is_sheet_row & (F.col("metric") == F.lit(target))
     has_group = F.col("group_name").isNotNull()
-    data_cell = is_target & has_group & ~F.col("is_id_cell")
-    reason = F.when(F.col("month").isNull(), F.lit("not_a_month")).when(
-        F.col("value").isNull(), F.lit("bad_value")
-    )
-    counts = rows.groupBy("source_file").agg(
-        F.count_distinct("row_idx").alias("sheet_rows"),
-        F.count_distinct(F.when(is_target, F.col("row_idx"))).alias("target_rows"),
-        F.count_distinct(F.when(is_target & ~has_group, F.col("row_idx"))).alias("no_group"),
-        F.count_if(data_cell & reason.isNull()).alias("measurements"),
-        F.count_if(data_cell & reason.isNotNull()).alias("rejected_cells"),
+    counts = per_row.groupBy("source_file").agg(
+        F.max("has_error").alias("failed"),
+        F.count_if(is_sheet_row).alias("sheet_rows"),
+        F.count_if(is_target).alias("target_rows"),
+        F.count_if(is_target & ~has_group).alias("no_group"),
+        F.sum(F.when(is_target & has_group, F.col("n_good")).otherwise(0)).alias("measurements"),
+        F.sum(F.when(is_target & has_group, F.col("n_bad")).otherwise(0)).alias("rejected_cells"),
     )
     zero = F.lit(0).cast("bigint")
-    return failed.join(counts, "source_file", "left").select(
+    return counts.select(
         "source_file",
         "failed",
         *[
-            F.when(F.col("failed"), zero).otherwise(F.coalesce(F.col(c), zero)).alias(c)
+            F.when(F.col("failed"), zero).otherwise(F.col(c).cast("bigint")).alias(c)
             for c in ("sheet_rows", "target_rows", "no_group", "measurements", "rejected_cells")
         ],
     )
