@@ -88,22 +88,29 @@ def workbook_inventory(
     header_row: int = 8,
     metric_header: str = METRIC_HEADER,
 ) -> DataFrame:
-    """Per landed path: selected, decodable, data rows, target rows, month columns."""
+    """Per landed path: selected, decodable, data rows, target rows, month columns.
+
+    Decoded cells are reduced to one row per sheet row first (is it a data
+    row, does it hold the target metric, how many month headers), then
+    summed per path: two grouped aggregations, no distinct counts.
+    """
     decoded = workbook_cells(files, header_row, include_header=True)
     is_header = F.col("row_idx") == header_row
-    is_month_header = is_header & (
-        (F.col("kind") == "date") | month_of_label(F.col("text")).isNotNull()
-    )
+    is_month_header = is_header & ((F.col("kind") == "date") | month_of_label(F.col("text")).isNotNull())
     is_target_cell = (
-        ~is_header
-        & (F.col("label_text") == metric_header)
-        & (strip_unicode("text") == F.lit(target))
+        ~is_header & (F.col("label_text") == metric_header) & (strip_unicode("text") == F.lit(target))
     )
-    stats = decoded.groupBy("path").agg(
+    per_row = decoded.groupBy("path", "row_idx").agg(
         F.max(F.col("error").isNotNull()).alias("failed"),
-        F.count_distinct(F.when(~is_header, F.col("row_idx"))).alias("data_rows"),
-        F.count_distinct(F.when(is_target_cell, F.col("row_idx"))).alias("target_rows"),
-        F.count_distinct(F.when(is_month_header, F.col("col_idx"))).alias("month_columns"),
+        F.count_if(is_month_header).alias("month_headers"),
+        F.max(F.coalesce(is_target_cell, F.lit(False))).alias("target"),
+    )
+    is_data = F.col("row_idx").isNotNull() & (F.col("row_idx") != header_row)
+    stats = per_row.groupBy("path").agg(
+        F.max("failed").alias("failed"),
+        F.count_if(is_data).alias("data_rows"),
+        F.count_if(is_data & F.col("target")).alias("target_rows"),
+        F.sum("month_headers").alias("month_columns"),
     )
     name = workbooks.select_workbooks(files).select("path", F.lit(True).alias("selected"))
     listing = files.select("path").join(name, "path", "left").join(stats, "path", "left")
@@ -113,7 +120,7 @@ def workbook_inventory(
         F.coalesce(F.col("selected"), F.lit(False)).alias("selected"),
         decodable.alias("decodable"),
         *[
-            F.when(decodable, F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c)
+            F.when(decodable, F.coalesce(F.col(c), F.lit(0)).cast("bigint")).alias(c)
             for c in ("data_rows", "target_rows", "month_columns")
         ],
     )
