@@ -130,3 +130,32 @@ def test_export_folder_replaces_only_present_partitions(spark):
     assert [(r["service"], r["year"], r["n_rows"]) for r in report] == [("MOV", 2015, 1)]
     back = sorted((r["group_name"], r["service"], r["year"]) for r in spark.read.parquet(target).collect())
     assert back == [("B", "FIXA", 2016), ("C", "MOV", 2015)]
+
+
+def test_check_failure_names_the_violations(spark):
+    rows = sample_rows(20)
+    bad = rows + [rows[0], (dt.date(2019, 1, 1), "MOV", "X" * 101, 1.0)]
+    result = loading.check_measurements(measurements(spark, bad))
+    assert (result.repeated_grains, result.long_groups, result.long_services, result.unstored_values) == (1, 1, 0, 0)
+    message = result.message()
+    assert "1 repeated grains" in message and "X" * 101 in message
+
+
+def test_cells_load_refuses_repeated_grains(spark):
+    from panelmart.operators import cells as cell_ops
+    from tests.ods_writer import preamble, workbook
+
+    header = ["CONGLOMERADO", "INDICADOR", "jan/15"]
+    # a made-up sheet that repeats one group's row
+    content = workbook([preamble() + [header, ["A", loading.TARGET_METRIC, 1.0], ["A", loading.TARGET_METRIC, 2.0]]])
+    files = spark.createDataFrame(
+        [("file:/l/MOV2015.ods", dt.datetime(2020, 1, 1), len(content), bytearray(content))],
+        "path string, modification_time timestamp, length bigint, content binary",
+    )
+    from panelmart.sources import workbooks
+
+    m = cell_ops.cells_to_measurements(workbooks.read_workbooks(files))
+    assert m.count() == 2
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart"
+    assert loading.load_star(m, root, on_violation="skip").isEmpty()
+    assert mart_store.read_current(spark, root) is None
