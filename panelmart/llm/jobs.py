@@ -2,23 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.llm.katz import score_texts
+from panelmart.llm.language import identify_languages, learn_dictionaries
 from panelmart.llm.line_dedup import remove_repeated_lines
+from panelmart.llm.mixing import mix_sources
+from panelmart.llm.personal_data import learn_personal_data, scan_personal_data
+from panelmart.llm.quality import quality_verdicts
+from panelmart.llm.secrets import learn_secrets, scan_secrets
 from panelmart.llm.simhash import near_duplicates
 
+#: Share of tokens wanted of each kind of text and, within it, of each language; others weigh 1.
+MIX_WEIGHTS = {
+    ("prose",): 9.0,
+    ("table",): 1.0,
+    ("prose", "en"): 3.0,
+    ("table", "en"): 3.0,
+}
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines of three-line windows that occur earlier in the corpus."""
-    docs = _documents(spark, folder).select("doc_id", "text")
-    return remove_repeated_lines(docs, removed_col="n_removed_lines")
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def mix_levels() -> list[str | Column]:
+    """The tree of sources: kind of text (tables part their columns by bars), language and source."""
+    return [F.when(F.col("text").contains(" | "), "table").otherwise("prose"), "lang", "source"]
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality verdict and counts of every document, with cutoffs learned from the labelled ones."""
+    return quality_verdicts(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by patterns and by the model trained on their matches."""
+    docs = _documents(spark, folder)
+    return scan_secrets(docs, learn_secrets(docs))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
     return near_duplicates(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of those not held out."""
+    scores = score_texts(_documents(spark, folder), _fold(7) != 2)
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen so that tokens follow the target weights of text kind, language and source."""
+    return mix_sources(_documents(spark, folder), mix_levels(), MIX_WEIGHTS)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; dictionaries come from the documents not held out."""
+    docs = _documents(spark, folder)
+    held_out = (_fold(4) == 2).alias("held_out")
+    found = identify_languages(docs, learn_dictionaries(docs.filter(_fold(4) != 2)))
+    return found.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by patterns and by the model trained on their matches."""
+    docs = _documents(spark, folder)
+    return scan_personal_data(docs, learn_personal_data(docs))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines of three-line windows that occur earlier in the corpus."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return remove_repeated_lines(docs, removed_col="n_removed_lines")
