@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.katz import score_texts
 from panelmart.llm.language import identify_languages, learn_dictionaries
+from panelmart.llm.leaks import find_leaks
 from panelmart.llm.line_dedup import remove_repeated_lines
 from panelmart.llm.mixing import mix_sources
+from panelmart.llm.passages import remove_repeated_passages
 from panelmart.llm.personal_data import learn_personal_data, scan_personal_data
 from panelmart.llm.quality import quality_verdicts
 from panelmart.llm.secrets import learn_secrets, scan_secrets
@@ -48,6 +50,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(docs, learn_secrets(docs))
 
 
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that start earlier in the corpus."""
+    kept = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
     return near_duplicates(_documents(spark, folder))
@@ -78,6 +87,11 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_personal_data(docs, learn_personal_data(docs))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded, one row for each item."""
+    return find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines of three-line windows that occur earlier in the corpus."""
     docs = _documents(spark, folder).select("doc_id", "text")
