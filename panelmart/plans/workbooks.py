@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelmart.constants import METRIC_HEADER, TARGET_METRIC
 from panelmart.functions import month_of_label, strip_unicode
 from panelmart.operators import cells as cell_ops
+from panelmart.session import cut_lineage
 from panelmart.sources import workbooks
 from panelmart.sources.tables import read_table
 
@@ -15,7 +16,8 @@ GRAIN = ("month", "service", "group_name")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "workbook_files")
+    """The landed files; their table has few splits, so they are dealt to all tasks."""
+    return workbooks.spread_files(read_table(spark, folder, "workbook_files"))
 
 
 def read_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +33,11 @@ def workbook_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_workbooks(files: DataFrame) -> DataFrame:
     """Paths whose content bytes equal another path's: path, copy_group, copies.
 
-    Files are grouped by a 256-bit content digest (computed where the file is
-    read, so the bytes themselves never cross the shuffle); the digest groups
-    are then confirmed on length, which a collision would also have to match.
+    Files are grouped by a 256-bit content digest, computed once where the file
+    is read, and by length, which a collision would also have to match.
     """
-    keyed = files.select(
-        "path", F.sha2(F.col("content"), 256).alias("digest"), F.length("content").alias("n")
+    keyed = cut_lineage(
+        files.select("path", F.sha2(F.col("content"), 256).alias("digest"), F.length("content").alias("n"))
     )
     groups = keyed.groupBy("digest", "n").agg(
         F.min("path").alias("copy_group"), F.count(F.lit(1)).alias("copies")
@@ -46,7 +47,7 @@ def duplicate_workbooks(files: DataFrame) -> DataFrame:
 
 def duplicate_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files with byte-identical content."""
-    return duplicate_workbooks(_files(spark, folder))
+    return duplicate_workbooks(read_table(spark, folder, "workbook_files"))
 
 
 def workbook_cells(files: DataFrame, header_row: int = 8, include_header: bool = False) -> DataFrame:
@@ -66,8 +67,10 @@ def workbook_measurements(
 
     A grain found in several files keeps the value from the latest
     modification_time, then the greatest path, then the greatest row_idx.
+    The decoded cells are written once, since both the header lookup and the
+    measurements read them.
     """
-    cells = workbook_cells(files, header_row)
+    cells = cut_lineage(workbook_cells(files, header_row))
     measured = cell_ops.target_cells(cells, target, file_key="path").where(F.col("reason").isNull())
     winner = F.max(F.struct("modification_time", "path", "row_idx", "value", "source_file"))
     return (

@@ -38,7 +38,7 @@ _LINE_BREAK = f"{{{_TEXT_NS}}}line-break"
 
 NUMERIC_KINDS = ("float", "percentage", "currency")
 
-# Largest sheet an office suite writes; repeat counts beyond it are corrupt.
+# Largest sheet an office suite writes. Values beyond it make a file unreadable; empty runs may pass it.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
@@ -86,9 +86,11 @@ def _cell_text(cell) -> str:
 
 
 def _parse_date(text: str | None) -> date | None:
-    if not text:
+    """The day of an ISO date or time; null if it is missing or unreadable."""
+    try:
+        return date.fromisoformat((text or "")[:10])
+    except ValueError:
         return None
-    return date.fromisoformat(text[:10])
 
 
 def _read_cell(cell) -> tuple[str, str | None, float | None, date | None] | None:
@@ -112,7 +114,9 @@ def _read_cell(cell) -> tuple[str, str | None, float | None, date | None] | None
 def iter_sheet_cells(content: bytes, max_rows: int = MAX_ROWS, max_columns: int = MAX_COLUMNS):
     """Yield ``Cell`` for every cell with a value type in the first sheet.
 
-    Raises ``WorkbookError`` when the bytes are no readable workbook.
+    Raises ``WorkbookError`` when the bytes are no readable workbook, also if
+    the damage lies behind the first sheet, and when repeated values run past
+    the last row or column of a sheet.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -134,28 +138,36 @@ def iter_sheet_cells(content: bytes, max_rows: int = MAX_ROWS, max_columns: int
                         in_first, seen_table = True, True
                 else:
                     depth -= 1
-                    if in_first and depth == 0:
-                        return
+                    in_first = in_first and depth > 0
+                continue
+            if event != "end" or tag != _ROW:
                 continue
-            if not in_first or event != "end" or tag != _ROW:
+            if not in_first:  # later sheets are only read to see that the file is whole
+                elem.clear()
                 continue
-            repeat = min(int(elem.get(_ROWS_REPEATED, "1")), max_rows)
+            repeat = int(elem.get(_ROWS_REPEATED, "1"))
             values: list[tuple[int, tuple]] = []
             col = 0
             for cell in elem:
                 if cell.tag not in (_CELL, _COVERED):
                     continue
-                span = min(int(cell.get(_COLS_REPEATED, "1")), max_columns)
+                span = int(cell.get(_COLS_REPEATED, "1"))
                 read = _read_cell(cell)
                 if read is not None:
+                    if col + span > max_columns:
+                        raise WorkbookError(f"values in row {row_idx} run past the last column ({max_columns})")
                     values.extend((col + k, read) for k in range(span))
                 col += span
             if values:
+                if row_idx + repeat > max_rows:
+                    raise WorkbookError(f"values repeated from row {row_idx} run past the last row ({max_rows})")
                 for r in range(row_idx, row_idx + repeat):
                     for c, (kind, text, number, day) in values:
                         yield Cell(r, c, kind, text, number, day)
             row_idx += repeat
             elem.clear()
+    except WorkbookError:
+        raise
     except (ParseError, zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError) as exc:
         raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
     finally:

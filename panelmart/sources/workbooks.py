@@ -2,10 +2,9 @@
 
 Landed files arrive as a binary listing (path, modification_time, length,
 content), as ``spark.read.format("binaryFile")`` produces. Decoding runs on
-the executors with ``mapInPandas``, one file at a time. A listing held in few
-partitions is first hash-partitioned by file name so that files spread over
-all tasks; a listing already split at least that finely is decoded in place,
-without moving file contents through a shuffle. A file that
+the executors with ``mapInPandas``, one file at a time and where the listing is
+read, without moving file contents. A listing kept as a table of few splits
+should go through ``spread_files`` first. A file that
 fails to decode becomes a single row carrying its error, and the other files
 still load.
 """
@@ -15,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +43,20 @@ def list_landed(spark: SparkSession, folder: str, pattern: str = "*.ods") -> Dat
     return listing.withColumnRenamed("modificationTime", "modification_time")
 
 
+def is_workbook(path: str) -> Column:
+    """Whether a path's file name ends in '.ods' and starts with neither '_' nor '.'."""
+    name = last_path_segment(path)
+    return name.endswith(".ods") & ~name.startswith("_") & ~name.startswith(".")
+
+
 def select_workbooks(files: DataFrame) -> DataFrame:
-    """Files whose name ends in '.ods' and starts with neither '_' nor '.', with ``source_file``."""
-    name = last_path_segment("path")
-    return files.withColumn("source_file", name).where(
-        name.endswith(".ods") & ~name.startswith("_") & ~name.startswith(".")
-    )
+    """The files that are workbooks by name, with ``source_file``, the name."""
+    return files.withColumn("source_file", last_path_segment("path")).where(is_workbook("path"))
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal the files of a listing to all tasks by path; their contents go through a shuffle."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
 def _decode_batches(
@@ -93,7 +100,6 @@ def decode_workbooks(
     header_row: int = 8,
     passthrough: tuple[str, ...] = (),
     include_header: bool = False,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Decode selected workbooks into the sheet-cell table.
 
@@ -102,15 +108,9 @@ def decode_workbooks(
     carried to every output row. With ``include_header`` the header cells are
     emitted too, at ``row_idx == header_row``.
     """
-    spark = files.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra_fields = [files.schema[c] for c in passthrough]
     schema = T.StructType(CELL_FIELDS + [T.StructField(f.name, f.dataType) for f in extra_fields])
     inputs = files.select("source_file", "content", *passthrough)
-    if inputs.rdd.getNumPartitions() < n:
-        # few input splits (a compact listing table): spread files over n tasks;
-        # a binaryFile listing of many files is decoded where it is read
-        inputs = inputs.repartition(n, "source_file")
     cols = list(passthrough)
     return inputs.mapInPandas(
         lambda it: _decode_batches(it, header_row, cols, include_header), schema

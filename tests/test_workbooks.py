@@ -11,7 +11,7 @@ import pytest
 from panelmart.constants import TARGET_METRIC
 from panelmart.plans import workbooks as jobs
 from panelmart.sources import workbooks
-from panelmart.sources.ods import decode_sheet
+from panelmart.sources.ods import WorkbookError, decode_sheet
 from tests.ods_writer import preamble, workbook
 
 TARGET = TARGET_METRIC
@@ -182,3 +182,36 @@ def test_bad_labels_can_stop_the_transform(spark):
     assert [r["reason"] for r in cell_ops.cell_rejects(cells).collect()] == ["not_a_month"]
     with pytest.raises(cell_ops.BadLabelError, match="Obs."):
         cell_ops.cells_to_measurements(cells, on_bad_label="raise")
+
+
+def run_of_values(columns: int) -> bytes:
+    run = f'<table:table-cell table:number-columns-repeated="{columns}" office:value-type="float" office:value="1"/>'
+    return workbook([preamble() + [HEADER, ["A", "m", ("raw", run)]]])
+
+
+def test_long_runs_are_read_whole_or_refused():
+    rows, _ = decode_sheet(run_of_values(16_382), 8)
+    assert len(rows) == 16_384 and rows[-1][1] == 16_383
+    with pytest.raises(WorkbookError, match="past the last column"):
+        decode_sheet(run_of_values(20_000), 8)
+    with pytest.raises(WorkbookError, match="past the last row"):
+        decode_sheet(workbook([preamble() + [HEADER, ("repeat", 1_048_576, ["A", "m", 1])]]), 8)
+
+
+def test_rows_after_a_very_long_empty_run_keep_their_place():
+    empty = ("repeat", 1_500_000, [None])
+    with pytest.raises(WorkbookError, match="past the last row"):
+        decode_sheet(workbook([preamble() + [HEADER, empty, ["A", "m", 1]]]), 8)
+    rows, _ = decode_sheet(workbook([preamble() + [HEADER, ("repeat", 1_000_000, [None]), ["A", "m", 1]]]), 8)
+    assert [r[0] for r in rows] == [1_000_009] * 3
+
+
+def test_damage_behind_the_first_sheet_is_an_error():
+    broken = workbook([preamble() + [HEADER, ["A", "m", 1]], [[("raw", "<table:table-cell>")]]])
+    with pytest.raises(WorkbookError, match="ParseError"):
+        decode_sheet(broken, 8)
+
+
+def test_an_unreadable_date_is_a_cell_without_a_date():
+    rows, _ = decode_sheet(workbook([preamble() + [HEADER, ["A", ("date", "2015-13-99"), 1]]]), 8)
+    assert [r[2:] for r in rows] == [("string", "A", None, None), ("date", None, None, None), ("float", None, 1.0, None)]
