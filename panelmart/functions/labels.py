@@ -60,22 +60,17 @@ def month_of_label(
     return label_month(normalize_month_label(label, abbreviations, century))
 
 
-def with_label_months(
-    df: DataFrame,
-    label: str,
-    out: str = "month",
-    max_labels: int = 100_000,
-) -> DataFrame:
+def with_label_months(df: DataFrame, label: str, out: str = "month") -> DataFrame:
     """Add ``out``, the month of header text ``label``, through a lookup table.
 
     A table holds few distinct header spellings, so each is normalised once
-    and the result is joined back: broadcast when the distinct labels are
-    counted below ``max_labels``, else by a shuffle join. Rows then pay a hash
-    lookup instead of the normalisation expressions. The count of distinct
-    labels runs when this is called (a small job over one column).
+    and the result is joined back. The lookup is written when this is called (a
+    pass over one column); Spark then knows its size, and broadcasts it if that
+    is under the broadcast threshold. Rows pay a hash lookup instead of the
+    normalisation expressions.
     """
-    from panelmart.session import broadcast_if_small
+    from panelmart.session import cut_lineage
 
     labels = df.select(label).where(F.col(label).isNotNull()).distinct()
-    mapping = labels.select(label, month_of_label(label).alias(out))
-    return df.join(broadcast_if_small(mapping, max_labels), label, "left")
+    mapping = cut_lineage(labels.select(label, month_of_label(label).alias(out)))
+    return df.join(mapping, label, "left")

@@ -7,16 +7,13 @@ M(u), u the latest earlier month that has rows. The spread of a row is
 ``100 * (own - market)``; reports keep rows where both changes exist.
 
 Scale: a group's rows are bounded by months x services in a clean mart, so
-the per-group window stays small however many groups there are; a series
-found longer than a task should sort is lagged by range-split partitions. The market series is
+the per-group window stays small however many groups there are. The market series is
 aggregated per month first (one row per calendar month), so its lag runs over
 a frame bounded by the calendar, and it is broadcast back by month.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,74 +25,19 @@ def _change(cur: Column, prev: Column) -> Column:
     return F.when(prev != 0, (cur - prev) / prev)
 
 
-def range_split_lag(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    value: str,
-    out: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out``: ``value`` of the preceding row within ``keys`` in ``order``.
-
-    The exact lag for series too long for one task. Rows are range-partitioned
-    on (keys, order), so a hot series spreads over many partitions. Each
-    partition takes its own lag; the first row of a series in a partition
-    then takes the last row of the previous non-empty partition when that row
-    belongs to the same series. The partitions' last rows form a table of one
-    row per partition. ``order`` columns sort ascending with nulls first.
-    """
-    from panelmart.session import cut_lineage
-
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(c).asc_nulls_first() for c in keys + order]
-    ranged = cut_lineage(df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id()))
-    local = Window.partitionBy("_part", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    lagged = ranged.withColumn(out, F.lag(value).over(local)).withColumn(
-        "_first", F.row_number().over(local) == 1
-    )
-    last = ranged.groupBy("_part").agg(F.max(F.struct(*keys, *order, value)).alias("_last"))
-    prev = last.select(
-        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_prev")
-    ).where(F.col("_prev").isNotNull())
-    same = reduce(lambda a, b: a & b, [F.col(f"_prev.{k}").eqNullSafe(F.col(k)) for k in keys])
-    fixed = lagged.join(F.broadcast(prev), "_part", "left").withColumn(
-        out,
-        F.when(F.col("_first") & F.col("_prev").isNotNull() & same, F.col(f"_prev.{value}")).otherwise(
-            F.col(out)
-        ),
-    )
-    return fixed.drop("_part", "_first", "_prev")
-
-
-# A series longer than this is lagged with the range-split method.
-SERIES_TASK_ROWS = 5_000_000
-
-
-def group_change(
-    rows: DataFrame, by_service: bool = False, series_task_rows: int | None = SERIES_TASK_ROWS
-) -> DataFrame:
+def group_change(rows: DataFrame, by_service: bool = False) -> DataFrame:
     """Add ``prev_value`` and ``own_change`` to measurement rows.
 
     Rows carry fact_id, month, service, group_name and value. The group's
     rows are ordered by month, service (unmatched first) and fact_id; with
-    ``by_service`` the series is per (group, service). A clean mart bounds a
-    series by months x services, and the lag is one window per group. The
-    longest series is counted first (a small grouped count); when it exceeds
-    ``series_task_rows``, the range-split lag is used instead, so no task
-    holds a whole hot series. ``None`` skips the count.
+    ``by_service`` the series is per (group, service). The lag is one window per
+    group, which a clean mart bounds by months x services.
     """
     keys = ["group_name", "service"] if by_service else ["group_name"]
     order = ["month", "fact_id"] if by_service else ["month", "service", "fact_id"]
     rows = rows.withColumn("value", F.col("value").cast("double"))
-    longest = 0
-    if series_task_rows is not None:
-        longest = rows.groupBy(*keys).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
-    if series_task_rows is not None and longest > series_task_rows:
-        lagged = range_split_lag(rows, keys, order, "value", "prev_value")
-    else:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        lagged = rows.withColumn("prev_value", F.lag("value").over(w))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    lagged = rows.withColumn("prev_value", F.lag("value").over(w))
     return lagged.withColumn("own_change", _change(F.col("value"), F.col("prev_value")))
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.constants import GROUP_HEADER, METRIC_HEADER, TARGET_METRIC
-from panelmart.functions.labels import with_label_months
 from panelmart.functions import (
     leading_letters,
-    month_of_label,
     normalize_month_label,
     parse_number,
     strip_unicode,
 )
+from panelmart.functions.labels import with_label_months
+from panelmart.session import cut_lineage
 
 SHEET_ROW = ("source_file", "row_idx")
 CELL_KEY = ("source_file", "row_idx", "col_idx")
@@ -35,11 +35,6 @@ def cell_value(kind: Column, text: Column, number: Column) -> Column:
     )
 
 
-def header_month(label_text: Column, label_date: Column) -> Column:
-    """Month of a column header: a date header's month, else the mapped text."""
-    return F.coalesce(F.trunc(label_date, "month"), month_of_label(label_text))
-
-
 def with_row_attributes(
     cells: DataFrame,
     group_header: str = GROUP_HEADER,
@@ -113,14 +108,15 @@ def cells_to_measurements(
 
     Cells under a header that is no month go to ``cell_rejects``. With
     ``on_bad_label='raise'`` the bad columns are checked first, over every
-    metric's rows, and any found raise ``BadLabelError`` naming up to ten
-    (file, column, header) before anything is computed.
+    metric's rows. If there are any, all are written to a table and
+    ``BadLabelError`` names it, before anything is computed.
     """
     if on_bad_label == "raise":
-        bad = bad_labels(cells, **{k: v for k, v in headers.items() if k != "file_key"}).limit(10).collect()
-        if bad:
-            named = "; ".join(f"{r['source_file']} column {r['col_idx']} {r['label_text']!r}" for r in bad)
-            raise BadLabelError(f"columns without a month header: {named}")
+        bad = cut_lineage(bad_labels(cells, **{k: v for k, v in headers.items() if k != "file_key"}))
+        if n := bad.count():
+            one, table = bad.first(), bad.inputFiles()[0].rpartition("/")[0]
+            example = f"{one['source_file']} column {one['col_idx']} {one['label_text']!r}"
+            raise BadLabelError(f"{n} columns without a month header, such as {example}; all listed in {table}")
     return (
         target_cells(cells, target, **headers)
         .where(F.col("reason").isNull())

@@ -104,26 +104,25 @@ def check_required_columns(mart: Mart) -> DataFrame:
     return _union(frames)
 
 
-def check_foreign_keys(mart: Mart) -> DataFrame:
-    """Fact keys that point at no dimension row: fact_id, column_name, key_value.
+def _with_orphans(mart: Mart) -> DataFrame:
+    """Facts with ``orphans``: column_name and key_value of each key that points at no dimension row.
 
-    Each key column is anti-joined with its dimension's key set; null keys pass.
+    Null keys pass. Each dimension's keys are joined as a flag column, so the
+    fact is scanned once; Spark broadcasts a key set under its size threshold
+    and shuffles a larger one.
     """
-    dims = (
-        ("month_id", mart.months.select("month_id")),
-        ("service_id", mart.services.select("service_id")),
-        ("group_id", mart.groups.select("group_id")),
-    )
-    frames = []
-    for column, keys in dims:
-        facts = mart.facts.select("fact_id", F.col(column).alias("key_value")).where(
-            F.col("key_value").isNotNull()
-        )
-        orphans = facts.join(
-            keys.withColumnRenamed(column, "key_value").distinct(), "key_value", "left_anti"
-        )
-        frames.append(orphans.select("fact_id", F.lit(column).alias("column_name"), "key_value"))
-    return _union(frames)
+    facts, found = mart.facts, []
+    for column, dim in (("month_id", mart.months), ("service_id", mart.services), ("group_id", mart.groups)):
+        keys = dim.select(column).where(F.col(column).isNotNull()).distinct().withColumn(f"_{column}", F.lit(True))
+        facts = facts.join(keys, column, "left")
+        missing = F.col(column).isNotNull() & F.col(f"_{column}").isNull()
+        found.append(F.when(missing, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("key_value"))))
+    return facts.select("fact_id", "value", F.array_compact(F.array(*found)).alias("orphans"))
+
+
+def check_foreign_keys(mart: Mart) -> DataFrame:
+    """Fact keys that point at no dimension row: fact_id, column_name, key_value."""
+    return _with_orphans(mart).select("fact_id", F.explode("orphans").alias("o")).select("fact_id", "o.*")
 
 
 def check_bounds(mart: Mart) -> DataFrame:
@@ -152,26 +151,6 @@ def check_bounds(mart: Mart) -> DataFrame:
     ])
 
 
-def _fact_pass(mart: Mart) -> DataFrame:
-    """One scan of the fact: foreign-key misses, null fact ids and bad values, as counts.
-
-    Each dimension's key set is deduplicated and joined with a flag column;
-    the planner broadcasts a key set below its size threshold and shuffles a
-    larger one.
-    """
-    facts = mart.facts.select("fact_id", "month_id", "service_id", "group_id", "value")
-    for column, dim in (("month_id", mart.months), ("service_id", mart.services), ("group_id", mart.groups)):
-        keys = dim.select(column).where(F.col(column).isNotNull()).distinct().withColumn(f"_{column}", F.lit(True))
-        facts = facts.join(keys, column, "left")
-    value = F.col("value")
-    orphan = [F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c in ("month_id", "service_id", "group_id")]
-    return facts.agg(
-        sum(F.count_if(o) for o in orphan).alias("foreign_keys"),
-        F.count_if(F.col("fact_id").isNull()).alias("null_fact_ids"),
-        F.count_if((F.abs(value) >= VALUE_LIMIT) | (value != F.round(value, 4))).alias("bad_values"),
-    )
-
-
 def integrity_report(mart: Mart) -> DataFrame:
     """check_name, violations: the size of each check's result.
 
@@ -180,38 +159,26 @@ def integrity_report(mart: Mart) -> DataFrame:
     natural-key check; the dimensions are small and checked on their own.
     """
     def count_of(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations"
-        )
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check_name"), "n")
 
-    fact_pass = _fact_pass(mart)
-    dims = Mart(mart.months, mart.services, mart.groups, mart.facts.limit(0))
-    dim_nulls = check_required_columns(dims).where(F.col("table_name") != "mart_facts").agg(
-        F.coalesce(F.sum("null_rows"), F.lit(0)).alias("n")
-    )
-    required = (
-        fact_pass.select(F.col("null_fact_ids").alias("n"))
-        .unionByName(dim_nulls)
-        .agg(F.sum("n").cast("bigint").alias("violations"))
-        .select(F.lit("required").alias("check_name"), "violations")
-    )
-    dim_bounds = check_bounds(dims).agg(F.count(F.lit(1)).alias("n"))
-    bounds = (
-        fact_pass.select(F.col("bad_values").alias("n"))
-        .unionByName(dim_bounds)
-        .agg(F.sum("n").cast("bigint").alias("violations"))
-        .select(F.lit("bounds").alias("check_name"), "violations")
-    )
-    foreign = fact_pass.select(
-        F.lit("foreign_keys").alias("check_name"), F.col("foreign_keys").cast("bigint").alias("violations")
+    value = F.col("value")
+    of_facts = _with_orphans(mart).agg(
+        F.coalesce(F.sum(F.size("orphans")), F.lit(0)).cast("bigint").alias("foreign_keys"),
+        F.count_if(F.col("fact_id").isNull()).alias("required"),
+        F.count_if((F.abs(value) >= VALUE_LIMIT) | (value != F.round(value, 4))).alias("bounds"),
     )
-    return _union([
+    dims = Mart(mart.months, mart.services, mart.groups, mart.facts.limit(0))
+    dim_nulls = check_required_columns(dims).where(F.col("table_name") != "mart_facts")
+    counts = _union([
+        of_facts.selectExpr(
+            "stack(3, 'foreign_keys', foreign_keys, 'required', required, 'bounds', bounds) as (check_name, n)"
+        ),
+        dim_nulls.select(F.lit("required").alias("check_name"), F.col("null_rows").alias("n")),
+        count_of("bounds", check_bounds(dims)),
         count_of("fact_grain", check_fact_grain(mart.facts)),
         count_of("natural_keys", check_natural_keys(mart)),
-        required,
-        foreign,
-        bounds,
     ])
+    return counts.groupBy("check_name").agg(F.sum("n").cast("bigint").alias("violations"))
 
 
 def group_name_collisions(names: DataFrame) -> DataFrame:

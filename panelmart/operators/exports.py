@@ -21,8 +21,6 @@ from panelmart.functions import month_of_label, parse_number, stored_value, stri
 from panelmart.functions.labels import with_label_months
 
 GRAIN = ("month", "service", "group_name")
-REJECT_REASONS = ("null_group", "not_a_month", "bad_value")
-
 
 def _reason(group_name: Column, month: Column, value: Column) -> Column:
     return (

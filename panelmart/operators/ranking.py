@@ -11,7 +11,7 @@ hot value through adaptive skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Report order of a ranking: month, service, rank, then group for ties.
@@ -24,17 +24,35 @@ def rank_desc(
     value: str = "value",
     out: str = "rank",
     nulls_first: bool = True,
+    buckets: float | None = None,
 ) -> DataFrame:
     """Add ``out``: rank by ``value`` descending, ties shared with gaps.
 
     With ``nulls_first`` a null value sorts before every number (as SQL
     ``DESC`` does in PostgreSQL). Otherwise a rank counts only strictly
     greater values, so null rows rank 1 and numbers ignore them.
+
+    Values that are nearly all distinct, such as means, need ``buckets``, the
+    number of ranges for each unit of value. A running count over the ranges
+    and one within each range add up to the rank, so no task sorts them all.
     """
     counts = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value).desc_nulls_first() if nulls_first else F.col(value).desc_nulls_last()
-    before = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    preceding = F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+    def before(keys: tuple[str, ...], by: str) -> Column:
+        order = F.col(by).desc_nulls_first() if nulls_first else F.col(by).desc_nulls_last()
+        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(rows), F.lit(0))
+
+    if buckets is None:
+        preceding = before(partition, value)
+    else:
+        # a null value has a range of its own, named so that a plain join finds it
+        low = F.floor(F.col(value).cast("double") * buckets)
+        counts = counts.withColumn("_range", low).withColumn("_key", F.coalesce(low.cast("string"), F.lit("")))
+        ranges = counts.groupBy(*partition, "_range", "_key").agg(F.sum("_n").alias("_n"))
+        above = ranges.select(*partition, "_key", before(partition, "_range").alias("_above"))
+        counts = counts.join(above, [*partition, "_key"])
+        preceding = F.col("_above") + before((*partition, "_key"), value)
     if not nulls_first:
         preceding = F.when(F.col(value).isNull(), F.lit(0)).otherwise(preceding)
     ranks = counts.select(
@@ -105,5 +123,5 @@ def leader_streaks(rows: DataFrame) -> DataFrame:
 
 def yearly_ranking(yearly: DataFrame) -> DataFrame:
     """Groups ranked per (year, service) by their yearly mean, highest first, ties shared."""
-    ranked = rank_desc(yearly, ("year", "service"), value="mean_value")
+    ranked = rank_desc(yearly, ("year", "service"), value="mean_value", buckets=100)
     return ranked.select("year", "service", "group_name", "months", "mean_value", "rank")

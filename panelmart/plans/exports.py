@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.constants import TARGET_METRIC
 from panelmart.functions import month_of_label, normalize_month_label, parse_number, stored_value
-from panelmart.operators import analytics, exports, landings, ranking
+from panelmart.operators import analytics, exports, history, landings, ranking, trends
 from panelmart.plans.sql_fragments import label_month_sql, normalized_label_sql, number_sql, stored_sql, strip_sql
+from panelmart.session import durable_dir
 from panelmart.sources.tables import read_table
 from panelmart.plans.reports import _listed as _listed_sql
 
@@ -37,6 +40,22 @@ def metric_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return exports.metric_catalog(_rows(spark, folder))
 
 
+def metric_compatibility_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each other metric overlaps and agrees with the target, before their histories are joined."""
+    return trends.metric_compatibility(exports.all_metric_measurements(_rows(spark, folder)))
+
+
+def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the indicator has had, with the period in which it was current.
+
+    Landings are appended to a table under the checkpoint folder that belongs
+    to this source, so earlier ones stay when the source is cleaned up.
+    """
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    table = f"{durable_dir(spark)}/panelmart_history/{tag}"
+    return history.value_versions(history.append_landings(_rows(spark, folder), table))
+
+
 def relanded_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export files landed more than once."""
     return landings.relanded_files(_rows(spark, folder))
@@ -148,6 +167,30 @@ SELECT metric, month, service, group_name, value, source_file, loaded_at FROM (
 ) w WHERE rn = 1
 """
 
+METRIC_COMPATIBILITY_SQL = f"""
+WITH m AS ({ALL_METRIC_MEASUREMENTS_SQL}),
+t AS (SELECT month, service, group_name, value AS wanted FROM m WHERE metric = '{TARGET_METRIC}'),
+p AS (SELECT m.metric, m.value, t.wanted FROM m LEFT JOIN t USING (month, service, group_name)
+      WHERE m.metric <> '{TARGET_METRIC}')
+SELECT metric, count(wanted) AS shared, (SELECT count(*) FROM t) - count(wanted) AS target_only,
+       count(*) - count(wanted) AS metric_only, avg(wanted) AS target_mean,
+       avg(value) FILTER (WHERE wanted IS NOT NULL) AS metric_mean,
+       CASE WHEN count(DISTINCT wanted) > 1 AND count(DISTINCT value) FILTER (WHERE wanted IS NOT NULL) > 1
+            THEN corr(value, wanted) END AS correlation
+FROM p GROUP BY metric
+"""
+
+MEASUREMENT_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT month, service, group_name, loaded_at, arg_max(value, row_id) AS value, arg_max(source_file, row_id) AS source_file
+  FROM ({_TARGET_SQL}) t WHERE reason IS NULL GROUP BY ALL),
+v AS (SELECT * FROM c QUALIFY lag(value) OVER g IS DISTINCT FROM value
+      WINDOW g AS (PARTITION BY month, service, group_name ORDER BY loaded_at))
+SELECT month, service, group_name, value, source_file, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY month, service, group_name ORDER BY loaded_at) AS valid_to
+FROM v
+"""
+
 METRIC_CATALOG_SQL = f"""
 SELECT {strip_sql('metric')} AS metric, count(*) AS n_rows, count(DISTINCT metric) AS spellings,
        count(DISTINCT group_name) AS groups

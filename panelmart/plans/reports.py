@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from panelmart.constants import LISTED_GROUPS
-from panelmart.operators import analytics, checks, ranking
+from panelmart.operators import analytics, checks, ranking, trends
 from panelmart.operators.mart import fact_rows, mart_measurements
+from panelmart.plans import views
 from panelmart.plans.sql_fragments import strip_sql
 from panelmart.sources.tables import read_mart, read_table
 
@@ -22,7 +22,8 @@ def mart_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranking_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups ranked by value within each month and service, highest first."""
+    """Groups ranked by value within each month and service, highest first; also the view ``mart_ranking``."""
+    views.publish_over_files(spark, folder)
     return ranking.ranking(_rows(spark, folder, True)).orderBy(*ranking.REPORT_ORDER)
 
 
@@ -59,10 +60,16 @@ def market_series_by_service_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relative_performance_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Market change and the listed groups' spreads over it, per month."""
+    """Market change and the listed groups' spreads over it, per month; also the view ``mart_relative_performance``."""
+    views.publish_over_files(spark, folder)
     return analytics.relative_performance(_rows(spark, folder, False)).orderBy("month")
 
 
+def long_run_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's trend over its whole history beside that of its service's market."""
+    return trends.long_run_trends(_rows(spark, folder, True))
+
+
 def relative_performance_by_service_job(spark: SparkSession, folder: str) -> DataFrame:
     """Like-for-like relative performance per month and service."""
     return analytics.relative_performance(_rows(spark, folder, True), by_service=True)
@@ -394,3 +401,17 @@ SELECT year, service, group_name, months, mean_value,
        CAST(rank() OVER (PARTITION BY year, service ORDER BY mean_value DESC NULLS FIRST) AS BIGINT) AS rank
 FROM ({YEARLY_GROUP_AVERAGE_SQL}) y
 """
+
+LONG_RUN_TRENDS_SQL = f"""
+WITH r AS (SELECT *, year(month) + month(month) / 12.0 AS years FROM ({_ROWS_ALL_DIMS}) a),
+g AS (
+  SELECT service, group_name, min(month) AS first_month, max(month) AS last_month, count(*) AS n_values,
+         CASE WHEN count(DISTINCT month) > 1 THEN regr_slope(CAST(value AS DOUBLE), years) END AS trend
+  FROM r WHERE value IS NOT NULL GROUP BY service, group_name),
+m AS (SELECT service, month, any_value(years) AS years, CAST(sum(value) AS DOUBLE) / count(value) AS mean
+      FROM r GROUP BY service, month HAVING count(value) > 0)
+SELECT g.service, group_name, first_month, last_month, n_values, round(any_value(trend), 6) AS trend,
+       round(CASE WHEN count(*) > 1 THEN regr_slope(mean, years) END, 6) AS market_trend
+FROM g JOIN m ON m.service = g.service AND m.month BETWEEN first_month AND last_month
+GROUP BY g.service, group_name, first_month, last_month, n_values
+"""

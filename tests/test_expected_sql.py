@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_
 CASES = {
     "mart_measurements": (reports.mart_measurements_job, reports.MART_MEASUREMENTS_SQL),
     "ranking": (reports.ranking_job, reports.RANKING_SQL),
+    "long_run_trends": (reports.long_run_trends_job, reports.LONG_RUN_TRENDS_SQL),
     "leader_streaks": (reports.leader_streaks_job, reports.LEADER_STREAKS_SQL),
     "yearly_ranking": (reports.yearly_ranking_job, reports.YEARLY_RANKING_SQL),
     "ranking_top3": (reports.ranking_top3_job, reports.RANKING_TOP3_SQL),
@@ -46,6 +47,8 @@ CASES = {
     "landing_quality_report": (exports.landing_quality_report_job, exports.LANDING_QUALITY_REPORT_SQL),
     "late_landings": (exports.late_landings_job, exports.LATE_LANDINGS_SQL),
     "current_ranking": (exports.current_ranking_job, exports.CURRENT_RANKING_SQL),
+    "metric_compatibility": (exports.metric_compatibility_job, exports.METRIC_COMPATIBILITY_SQL),
+    "measurement_history": (exports.measurement_history_job, exports.MEASUREMENT_HISTORY_SQL),
     "dim_service_build": (star_build.dim_service_build_job, exports.DIM_SERVICE_BUILD_SQL),
     "dim_group_build": (star_build.dim_group_build_job, exports.DIM_GROUP_BUILD_SQL),
     "dim_month_build": (star_build.dim_month_build_job, exports.DIM_MONTH_BUILD_SQL),

@@ -152,21 +152,3 @@ def test_dense_keys_follow_code_point_order(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "name string").repartition(4)
     got = {r["name"]: r["id"] for r in dense_keys(df, ["name"], "id", partitions=5).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
-
-
-def test_range_split_lag_equals_the_window(spark):
-    from panelmart.operators import analytics
-    from panelmart.operators.mart import fact_rows
-    from panelmart.sources.tables import read_mart
-
-    rows = fact_rows(read_mart(spark, table_folder("odd")), require_service=False)
-    # a made-up hot group: every fact of the table under one name
-    hot = rows.withColumn("group_name", F.lit("HOT"))
-    for frame in (rows, hot):
-        cols = ["fact_id", "prev_value", "own_change"]
-        window = analytics.group_change(frame).select(*cols)
-        split = analytics.group_change(frame, series_task_rows=0).select(*cols)
-        assert_same_rows(spark_rows(split), spark_rows(window))
-    by_service = analytics.group_change(hot, by_service=True).select("fact_id", "prev_value")
-    split = analytics.group_change(hot, by_service=True, series_task_rows=0).select("fact_id", "prev_value")
-    assert_same_rows(spark_rows(split), spark_rows(by_service))
