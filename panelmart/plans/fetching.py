@@ -24,13 +24,13 @@ def fetch_sources(
 ) -> DataFrame:
     """Download every manifest file into a landing table; return one status row per file.
 
-    The landing table (with contents) is written once under ``landing``,
-    by default a fresh folder under the warehouse.
+    The landing table (with contents) is written under ``landing``, by default a
+    fresh folder under the warehouse. Name the folder of a stopped run to
+    request only the files that it did not finish.
     """
     manifest = fetch.source_manifest(read_table(spark, folder, "indicator_sources"))
     target = landing or f"{warehouse_dir(spark)}/panelmart_landing/fetch-{run_id()}"
-    landed = fetch.land_fetch(fetch.fetch_files(manifest, fetcher, timeout), target)
-    return landed.drop("content")
+    return fetch.land_files(manifest, target, fetcher, timeout).drop("content")
 
 
 def fetch_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ fetch runs on the executors: the manifest is hash-partitioned by URL and each
 task downloads its files with ``mapInPandas``, one request at a time, so a
 slow or failing source holds up only its own task. A missing file (404) and
 every other HTTP or connection error become status rows instead of failures.
-Spark may run a task twice, so the result is written once to a landing table
-before anything reads it.
+Spark may run a task twice, so downloads are written to a landing table before
+anything reads them, and a later run requests only what that table lacks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelmart.session import cut_lineage, read_if_present
+
 FETCH_SCHEMA = T.StructType([
     T.StructField("service", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -82,19 +84,19 @@ def urllib_fetch(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None
 def _fetch_batches(
     batches: Iterator[pd.DataFrame], fetcher: Fetcher, timeout: float
 ) -> Iterator[pd.DataFrame]:
+    """Download one file at a time and pass it on, so a task holds no more than that."""
     for batch in batches:
-        out = []
         for rec in batch.itertuples(index=False):
             requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
             status, content, error = fetcher(rec.url, timeout)
             ok = status == 200 and error is None
-            out.append((
+            row = (
                 rec.service, rec.year, rec.file_name, rec.url, requested_at, status,
                 len(content) if ok and content is not None else None,
                 content if ok else None,
                 error,
-            ))
-        yield pd.DataFrame.from_records(out, columns=FETCH_SCHEMA.fieldNames())
+            )
+            yield pd.DataFrame.from_records([row], columns=FETCH_SCHEMA.fieldNames())
 
 
 def fetch_files(
@@ -115,14 +117,39 @@ def fetch_files(
     return spread.mapInPandas(lambda it: _fetch_batches(it, fetcher, timeout), FETCH_SCHEMA)
 
 
-def land_fetch(fetched: DataFrame, landing: str) -> DataFrame:
-    """Write a fetch result once to ``landing`` and return it read back.
+def land_files(
+    manifest: DataFrame,
+    landing: str,
+    fetcher: Fetcher = urllib_fetch,
+    timeout: float = TIMEOUT_SECONDS,
+    connections: int = 8,
+    files_per_write: int = 1000,
+) -> DataFrame:
+    """Download what ``landing`` lacks and return the last status row of every manifest file.
 
-    Reading back the written table means a re-run task never downloads
-    twice for the same result, and later steps see a fixed outcome.
+    Files that ``landing`` holds, or that the source answered with 404, are not
+    requested again. Downloads are appended about ``files_per_write`` at a time,
+    so a run that stops half-way is resumed by calling this again.
     """
-    fetched.write.mode("overwrite").parquet(landing)
-    return fetched.sparkSession.read.parquet(landing)
+    spark = manifest.sparkSession
+
+    def landed() -> DataFrame | None:
+        return read_if_present(lambda: spark.read.schema(FETCH_SCHEMA).parquet(landing))
+
+    rows, wanted = landed(), manifest
+    if rows is not None:
+        done = F.col("content").isNotNull() | F.coalesce(F.col("http_status") == 404, F.lit(False))
+        wanted = manifest.join(rows.where(done).select("url"), "url", "left_anti")
+    wanted = cut_lineage(wanted)
+    parts = -(-wanted.count() // files_per_write)
+    for part in range(parts):
+        some = wanted.where(F.pmod(F.xxhash64("url"), F.lit(parts)) == part)
+        fetch_files(some, fetcher, timeout, connections).write.mode("append").parquet(landing)
+    rows = landed()
+    if rows is None:
+        return spark.createDataFrame([], FETCH_SCHEMA)
+    last = rows.groupBy("url").agg(F.max("requested_at").alias("requested_at"))
+    return rows.join(last, ["url", "requested_at"], "left_semi").join(manifest.select("url"), "url", "left_semi")
 
 
 def landed_workbooks(landed: DataFrame, folder_uri: str = "landing:") -> DataFrame:

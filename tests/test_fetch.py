@@ -34,7 +34,7 @@ def test_fetch_local_files_and_missing_ones(spark):
     (folder / "MOV2015.ods").write_bytes(b"workbook bytes")
     manifest = fetch.source_manifest(sources(spark, folder.as_uri() + "/"))
     landing = str(folder / "landing")
-    rows = {r["file_name"]: r for r in fetch.land_fetch(fetch.fetch_files(manifest), landing).collect()}
+    rows = {r["file_name"]: r for r in fetch.land_files(manifest, landing).collect()}
     assert rows["MOV2015.ods"]["http_status"] == 200 and bytes(rows["MOV2015.ods"]["content"]) == b"workbook bytes"
     assert rows["MOV2015.ods"]["n_bytes"] == 14
     for missing in ("MOV2016.ods", "FIXA2016.ods"):
@@ -67,11 +67,35 @@ def test_refresh_from_sources_over_local_files(spark):
     (folder / "MOV2015.ods").write_bytes(workbook([preamble() + [header, ["A", TARGET_METRIC, 80, 90]]]))
     (folder / "MOV2016.ods").write_bytes(b"truncated")
     report, status = loading.refresh_from_sources(
-        sources(spark, folder.as_uri() + "/"), str(folder / "mart"), str(folder / "landing")
+        sources(spark, folder.as_uri() + "/"), str(folder / "mart"), str(folder / "landing"), "mart_fetched"
     )
     counts = {r["table_name"]: r["n_rows"] for r in report.collect()}
     assert counts == {"dim_service": 1, "dim_group": 1, "dim_month": 2, "fact": 2}
     assert status.where("http_status = 200").count() == 2
     tables = mart_store.read_current(spark, str(folder / "mart"))
     assert sorted(float(r["value"]) for r in tables["fact"].collect()) == [80.0, 90.0]
-    assert [r["rank"] for r in spark.table("ranking").collect()] == [1, 1]
+    assert [r["rank"] for r in spark.table("mart_fetched.ranking").collect()] == [1, 1]
+
+
+def test_a_stopped_fetch_is_resumed(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    calls = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def server(stage: str, broken: tuple[str, ...]):
+        # a made-up server that notes each request as a file
+        def fetch_one(url, timeout):
+            name = url.rsplit("/", 1)[1]
+            (Path(calls) / f"{stage}-{name}").touch()
+            if name in broken:
+                return None, None, "ConnectionError: stopped"
+            return (404, None, "404 Not Found") if name == "MOV2015.ods" else (200, b"data", None)
+
+        return fetch_one
+
+    manifest = fetch.source_manifest(sources(spark, "https://h/x/"))
+    first = fetch.land_files(manifest, landing, server("first", ("FIXA2016.ods",)), files_per_write=1)
+    assert first.where("content IS NOT NULL").count() == manifest.count() - 2
+    second = fetch.land_files(manifest, landing, server("second", ()))
+    assert [p.name for p in Path(calls).glob("second-*")] == ["second-FIXA2016.ods"]
+    assert second.count() == manifest.count()
+    assert second.where("content IS NULL").select("file_name").collect() == [("MOV2015.ods",)]
