@@ -16,7 +16,7 @@ from panelmart.operators import exports
 from panelmart.operators.fetch_log import _fetched
 from panelmart.plans import workbooks as workbook_jobs
 from panelmart.sources import workbooks
-from panelmart.streaming.sink import batch_writer, latest_by, read_log, stream_locations
+from panelmart.streaming.sink import batch_writer, fold, read_log, stream_locations
 
 GRAIN = ["month", "service", "group_name"]
 
@@ -59,8 +59,8 @@ def stream_exports_to_measurements(
     classified (month headers through the per-batch label lookup), invalid
     rows are written to the rejects log with their reason, and the batch's
     own winner per grain is appended to the current log with its ordering key
-    (loaded_at, row_id). The current value of a grain is the greatest key
-    over all batches, so late landings and corrections win exactly when they
+    (loaded_at, row_id). At the end, new batches are folded into the snapshot,
+    where the greatest key of each grain stays, so late landings and corrections win exactly when they
     would in one batch over the whole table, and invalid rows never reach it.
     """
     checkpoint, sink = stream_locations(spark, "exports_to_measurements", source, state_root)
@@ -88,15 +88,12 @@ def stream_exports_to_measurements(
         .start()
     )
     _run(query)
-    log = read_log(
-        spark,
-        f"{sink}/current",
+    schema = (
         "month date, service string, group_name string, loaded_at timestamp_ntz, row_id bigint, "
-        "value double, source_file string",
-    )
-    return latest_by(log, GRAIN, ["loaded_at", "row_id"], ["value", "source_file", "loaded_at"]).select(
-        *GRAIN, "value", "source_file", "loaded_at"
+        "value double, source_file string"
     )
+    current = fold(spark, sink, schema, GRAIN, ["loaded_at", "row_id"])
+    return current.select(*GRAIN, "value", "source_file", "loaded_at")
 
 
 def export_rejects_log(spark: SparkSession, source: str, state_root: str | None = None) -> DataFrame:
@@ -106,6 +103,19 @@ def export_rejects_log(spark: SparkSession, source: str, state_root: str | None
     return log.select("row_id", "source_file", "reason").dropDuplicates(["row_id"])
 
 
+def stream_export_rejects(
+    spark: SparkSession, source: str, max_files: int | None = None, state_root: str | None = None
+) -> DataFrame:
+    """Bring the export stream up to date and return the rows it has rejected so far, each once."""
+    stream_exports_to_measurements(spark, source, max_files=max_files, state_root=state_root)
+    return export_rejects_log(spark, source, state_root)
+
+
+def stream_export_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows that the measurement stream has quarantined, with the first reason each fails."""
+    return stream_export_rejects(spark, f"{folder.rstrip('/')}/indicator_rows.parquet")
+
+
 def stream_exports_to_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current export measurements maintained by a restartable stream."""
     return stream_exports_to_measurements(spark, f"{folder.rstrip('/')}/indicator_rows.parquet")
@@ -133,7 +143,7 @@ def stream_workbook_ingest(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = workbook_jobs.workbook_cells(batch).cache()
+        decoded = workbook_jobs.workbook_cells(workbooks.spread_files(batch)).cache()
         try:
             rejects = decoded.where(F.col("error").isNotNull()).select("source_file", "path", "error")
             rejects.write.mode("overwrite").parquet(f"{sink}/rejects/batch={batch_id}")
@@ -154,15 +164,12 @@ def stream_workbook_ingest(
         .start()
     )
     _run(query)
-    log = read_log(
-        spark,
-        f"{sink}/current",
+    schema = (
         "month date, service string, group_name string, modification_time timestamp, path string, "
-        "row_idx int, value double, source_file string",
+        "row_idx int, value double, source_file string"
     )
-    return latest_by(
-        log, GRAIN, ["modification_time", "path", "row_idx"], ["value", "source_file"]
-    ).select(*GRAIN, "value", "source_file")
+    current = fold(spark, sink, schema, GRAIN, ["modification_time", "path", "row_idx"])
+    return current.select(*GRAIN, "value", "source_file")
 
 
 def workbook_rejects_log(spark: SparkSession, source: str, state_root: str | None = None) -> DataFrame:
@@ -200,24 +207,20 @@ def stream_fetch_status(
         F.col("latest.error").alias("last_error"),
         "fetched",
     )
-    stamped = status
     query = (
-        stamped.writeStream.outputMode("update")
+        status.writeStream.outputMode("update")
         .foreachBatch(lambda df, i: batch_writer(f"{sink}/current")(df.withColumn("batch_seq", F.lit(i)), i))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    log = read_log(
-        spark,
-        f"{sink}/current",
+    schema = (
         "file_name string, attempts bigint, first_requested_at timestamp_ntz, "
         "last_requested_at timestamp_ntz, last_status int, last_error string, fetched boolean, "
-        "batch_seq long",
+        "batch_seq long"
     )
-    cols = ["attempts", "first_requested_at", "last_requested_at", "last_status", "last_error", "fetched"]
-    return latest_by(log, ["file_name"], ["batch_seq"], cols).select("file_name", *cols)
+    return fold(spark, sink, schema, ["file_name"], ["batch_seq"]).drop("batch_seq")
 
 
 def stream_fetch_status_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 Each micro-batch is written to its own folder ``<sink>/batch=<id>`` with
 overwrite, so a batch replayed after a failure replaces its own earlier
-output and nothing is duplicated. The current state is the log reduced per
-key by a grouped ``max`` over an ordering struct; the reduction is
-pre-aggregated per map partition, so reading stays one shuffle of at most one
-row per key and partition. Compacting old batches is an operator's job; the
-log's content does not depend on it.
+output and nothing is duplicated. At the end of a run, the batches since the
+last one are folded into a snapshot with one row per key, by a grouped ``max``
+over an ordering struct. Readers and later runs use the newest snapshot and
+never go back to the batches in it, which retention may then remove.
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.session import durable_dir
+from panelmart.session import durable_dir, read_if_present, run_id
 
 
 # Version of the checkpoint and sink layout; a new layout starts new state
 # rather than resuming a checkpoint written by another query shape.
-LAYOUT = "layout2"
+LAYOUT = "layout3"
 
 
 def stream_locations(
@@ -50,16 +49,39 @@ def batch_writer(path: str):
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of a batch log (empty frame of ``schema`` before the first batch)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], f"{schema}, batch long")
-
-
-def latest_by(log: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the log row with the greatest ``order`` tuple."""
-    best = F.max(F.struct(*order, *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_w")
-    return log.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_w._v_{v}").alias(v) for v in values]
-    )
+    """All rows of a batch log (an empty frame before the first batch)."""
+    schema = f"{schema}, batch long"
+    log = read_if_present(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if log is None else log
+
+
+def snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+    """The last batch in the newest snapshot and the snapshot's folder; -1 and None before the first."""
+    schema = "upto long, folder string"
+    done = read_if_present(lambda: spark.read.schema(schema).json(f"{sink}/_snapshots"))
+    newest = None if done is None else done.agg(F.max(F.struct("upto", "folder")).alias("s")).first()["s"]
+    return (-1, None) if newest is None else (newest["upto"], newest["folder"])
+
+
+def fold(spark: SparkSession, sink: str, schema: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Fold new batches of ``<sink>/current`` into a snapshot and return it: one row per key.
+
+    Of the rows of a key, the one with the greatest ``order`` tuple stays. A
+    snapshot counts only once its pointer is written, so a run that stops
+    half-way leaves the previous one in force. Without new batches the newest
+    snapshot is returned as it is.
+    """
+    upto, folder = snapshot(spark, sink)
+    new = read_log(spark, f"{sink}/current", schema).where(F.col("batch") > upto)
+    last = new.agg(F.max("batch")).first()[0]
+    if last is not None:
+        rows = new.drop("batch")
+        if folder:
+            rows = rows.unionByName(spark.read.schema(schema).parquet(folder))
+        values = [c for c in rows.columns if c not in keys]
+        best = F.max(F.struct(*order, *[c for c in values if c not in order])).alias("w")
+        folder = f"{sink}/snapshot/{last:010d}-{run_id()}"
+        rows.groupBy(*keys).agg(best).select(*keys, *[F.col("w")[c].alias(c) for c in values]).write.parquet(folder)
+        pointer = spark.createDataFrame([(last, folder)], "upto long, folder string")
+        pointer.coalesce(1).write.mode("append").json(f"{sink}/_snapshots")
+    return spark.read.schema(schema).parquet(folder) if folder else new.drop("batch")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
+
+import pytest
 
 from panelmart.operators import exports, fetch_log
 from panelmart.plans import workbooks as workbook_jobs
 from panelmart.streaming import jobs
+from panelmart.streaming.sink import snapshot, stream_locations
 from tests.conftest import assert_same_rows, spark_rows, table_folder
 
 
@@ -23,7 +27,6 @@ def split_into_files(spark, table: str, parts: int, extra_copies: float = 0.0) -
 def move_files(spark, staging: str, target: str, take: slice) -> None:
     """Copy some staged part files into the watched folder (new files landing)."""
     import shutil
-    from pathlib import Path
 
     Path(target).mkdir(parents=True, exist_ok=True)
     for f in sorted(Path(staging).glob("part-*.parquet"))[take]:
@@ -68,3 +71,30 @@ def test_stream_workbook_ingest_equals_batch(spark):
 
     bad = {r["source_file"] for r in jobs.workbook_rejects_log(spark, folder).collect()}
     assert bad == {r["source_file"] for r in workbooks.workbook_rejects(files).collect()} and bad
+
+
+def test_snapshots_hold_one_row_per_key(spark):
+    folder, staging = split_into_files(spark, "indicator_rows", 5)
+    move_files(spark, staging, folder, slice(0, 3))
+    jobs.stream_exports_to_measurements(spark, folder, max_files=1)
+    move_files(spark, staging, folder, slice(3, None))
+    want = jobs.stream_exports_to_measurements(spark, folder, max_files=1)
+    _, sink = stream_locations(spark, "exports_to_measurements", folder)
+    upto, path = snapshot(spark, sink)
+    stored = spark.read.parquet(path)
+    assert upto == 4
+    assert stored.count() == stored.select(*jobs.GRAIN).distinct().count() == want.count()
+
+
+def test_a_damaged_sink_is_an_error(spark):
+    folder, staging = split_into_files(spark, "fetch_attempts", 2)
+    move_files(spark, staging, folder, slice(0, None))
+    jobs.stream_fetch_status(spark, folder)
+    _, sink = stream_locations(spark, "fetch_status", folder)
+    _, path = snapshot(spark, sink)
+    for part in Path(path).glob("*.parquet"):
+        part.write_bytes(b"damaged")
+    for check in Path(path).glob(".*.crc"):
+        check.write_bytes(b"")
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        jobs.stream_fetch_status(spark, folder).collect()
