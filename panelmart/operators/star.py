@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from panelmart.constants import VALUE_TYPE
 from panelmart.functions import stored_value
-from panelmart.session import broadcast_if_small, cut_lineage
-
-# Largest frame numbered by one ordered window in a single task.
-SINGLE_TASK_ROWS = 1_000_000
+from panelmart.session import cut_lineage
 
 
 def bounded_keys(df: DataFrame, order: list[str], key: str) -> DataFrame:
@@ -33,24 +30,13 @@ def bounded_keys(df: DataFrame, order: list[str], key: str) -> DataFrame:
     return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def dense_keys(
-    df: DataFrame,
-    order: list[str],
-    key: str,
-    partitions: int | None = None,
-    single_task_limit: int = 0,
-) -> DataFrame:
+def dense_keys(df: DataFrame, order: list[str], key: str, partitions: int | None = None) -> DataFrame:
     """Add ``key`` = 1-based position of each (distinct) row in ``order``.
 
     ``df`` must hold each ``order`` tuple once. Strings sort by code point,
-    as Spark compares UTF-8 bytes. With ``single_task_limit`` the rows are
-    first counted, and a frame counted at or below it is numbered by one
-    ordered window in a single task (fewer jobs for small dimensions); larger
-    frames always take the range-partitioned path.
+    as Spark compares UTF-8 bytes.
     """
     spark = df.sparkSession
-    if single_task_limit and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        return bounded_keys(df, order, key)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy(*order)
@@ -73,10 +59,9 @@ def dim_service(measurements: DataFrame) -> DataFrame:
 
 def dim_group(measurements: DataFrame) -> DataFrame:
     """group_id, group_name: distinct names (exactly as written) in code-point order."""
-    groups = measurements.select("group_name").distinct()
-    return dense_keys(groups, ["group_name"], "group_id", single_task_limit=SINGLE_TASK_ROWS).select(
-        "group_id", "group_name"
-    )
+    # written first: range partitioning reads its input twice, once for a sample
+    groups = cut_lineage(measurements.select("group_name").distinct())
+    return dense_keys(groups, ["group_name"], "group_id").select("group_id", "group_name")
 
 
 def dim_month(measurements: DataFrame) -> DataFrame:
@@ -96,33 +81,36 @@ def fact_table(
     """fact_id, month_id, service_id, group_id, value (stored form) per measurement.
 
     ``fact_id`` follows (month, service, group_name). Measurements must be
-    unique per that grain. The calendar and service dimensions are broadcast
-    once counted small; the group dimension, which grows, is joined by shuffle.
+    unique per that grain. Spark broadcasts a dimension whose written size is
+    under its threshold, which holds for months and services, and joins a
+    larger one by shuffle.
     """
     keyed = (
         measurements.select("month", "service", "group_name", stored_value("value").alias("value"))
-        .join(broadcast_if_small(months.select("month_id", "month")), "month")
-        .join(broadcast_if_small(services.select("service_id", "service")), "service")
+        .join(months.select("month_id", "month"), "month")
+        .join(services.select("service_id", "service"), "service")
         .join(groups.select("group_id", "group_name"), "group_name")
     )
-    numbered = dense_keys(
-        keyed, ["month", "service", "group_name"], "fact_id", single_task_limit=SINGLE_TASK_ROWS
-    )
+    numbered = dense_keys(keyed, ["month", "service", "group_name"], "fact_id")
     return numbered.select(
         "fact_id", "month_id", "service_id", "group_id", F.col("value").cast(VALUE_TYPE).alias("value")
     )
 
 
 def star_schema(measurements: DataFrame) -> dict[str, DataFrame]:
-    """The four tables built from unique measurements, keyed by table name."""
-    services = dim_service(measurements)
-    groups = dim_group(measurements)
-    months = dim_month(measurements)
+    """The four tables built from unique measurements, keyed by table name.
+
+    Each dimension is written once, and the fact joins what was written. The
+    measurements are read four times: for months and services together, for
+    groups, and twice for the range-partitioned fact.
+    """
+    calendar = cut_lineage(measurements.select("month", "service").distinct())
+    services = cut_lineage(dim_service(calendar))
+    months = cut_lineage(dim_month(calendar))
+    groups = cut_lineage(dim_group(measurements))
     return {
         "dim_service": services,
         "dim_group": groups,
         "dim_month": months,
         "fact": fact_table(measurements, months, services, groups),
     }
-
-

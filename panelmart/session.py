@@ -1,11 +1,14 @@
-"""Session helpers: durable work folders and checked broadcasts."""
+"""Session helpers: durable work folders and recommended settings."""
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def durable_dir(spark: SparkSession) -> str:
@@ -26,8 +29,16 @@ def durable_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The catalog's warehouse folder, where managed outputs are written."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The catalog's warehouse folder, where managed outputs are written.
+
+    On a cluster it must have been set: Spark's default is a folder on the
+    local disk, which the machines do not share.
+    """
+    configured = spark.conf.get("spark.sql.warehouse.dir")
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if not on_one_machine and configured.removeprefix("file:") == f"{os.getcwd()}/spark-warehouse":
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a shared folder")
+    return configured.rstrip("/")
 
 
 def run_id() -> str:
@@ -51,16 +62,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
-
-    Dimension tables are usually tiny, but some (groups) grow with the data.
-    Counting a dimension is a cheap scan; beyond the bound the frame is left
-    to a shuffle join, which Spark sizes adaptively.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist yet. Any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:

@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.session import read_if_present
+
 
 TABLES = ("dim_service", "dim_group", "dim_month", "fact")
 
@@ -79,11 +81,8 @@ def ensure_tables(spark: SparkSession, root: str, database: str) -> None:
 
 def current_load(spark: SparkSession, root: str) -> str | None:
     """Id of the committed load under ``root``, or None before the first load."""
-    try:
-        row = spark.read.json(f"{root}/_current").agg(F.max("load_id").alias("load_id")).first()
-    except Exception:  # no pointer yet
-        return None
-    return row["load_id"] if row else None
+    pointers = read_if_present(lambda: spark.read.schema("load_id string").json(f"{root}/_current"))
+    return None if pointers is None else pointers.agg(F.max("load_id")).first()[0]
 
 
 def read_current(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
@@ -155,11 +154,6 @@ def as_mart(tables: dict[str, DataFrame]):
     )
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append rows to an existing catalog table, matching columns by position."""
-    df.write.insertInto(table, overwrite=False)
-
-
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "table_name string, n_rows bigint")
 

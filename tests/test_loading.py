@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelmart.operators import star
-from panelmart.plans import loading
+from panelmart.plans import loading, views
 from panelmart.sources import mart_store
 from panelmart.sources.tables import Mart
 
@@ -132,13 +132,56 @@ def test_export_folder_replaces_only_present_partitions(spark):
     assert back == [("B", "FIXA", 2016), ("C", "MOV", 2015)]
 
 
-def test_check_failure_names_the_violations(spark):
+def test_every_violation_is_listed(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = sample_rows(20)
-    bad = rows + [rows[0], (dt.date(2019, 1, 1), "MOV", "X" * 101, 1.0)]
-    result = loading.check_measurements(measurements(spark, bad))
-    assert (result.repeated_grains, result.long_groups, result.long_services, result.unstored_values) == (1, 1, 0, 0)
-    message = result.message()
-    assert "1 repeated grains" in message and "X" * 101 in message
+    assert loading.check_measurements(measurements(spark, rows), f"{root}/none") is None
+    bad = rows + rows[:12] + [(dt.date(2019, 1, 1), "MOV", "X" * 101, 1e7)]
+    message = loading.check_measurements(measurements(spark, bad), f"{root}/bad")
+    assert message == (
+        "12 repeated grains, 1 group names over 100 characters, 1 grains with a value outside decimal(10,4); "
+        f"all listed in {root}/bad"
+    )
+    found = [(r["violation"], r["month"], r["service"], r["group_name"], r["n_rows"]) for r in spark.read.parquet(f"{root}/bad").collect()]
+    expected = [("repeated_grain", m, s, g, 2) for m, s, g, _ in rows[:12]]
+    expected += [(v, dt.date(2019, 1, 1), "MOV", "X" * 101, 1) for v in ("long_group", "unstored_value")]
+    assert sorted(found) == sorted(expected)
+
+
+def test_merge_keeps_the_keys_of_every_kept_fact(spark):
+    day = dt.date(2019, 1, 1)
+    # one name is held by two ids, and the facts use the greater one
+    old = Mart(
+        spark.createDataFrame([(1, day)], "month_id bigint, month date"),
+        spark.createDataFrame([(1, "MOV"), (2, "TVA")], "service_id bigint, service string"),
+        spark.createDataFrame([(4, "TWIN"), (7, "TWIN")], "group_id bigint, group_name string"),
+        spark.createDataFrame([(10, 1, 1, 7, 5.0), (11, 1, 2, 7, 6.0)], "fact_id bigint, month_id bigint, service_id bigint, group_id bigint, value double"),
+    )
+    new = measurements(spark, [(day, "MOV", "TWIN", 8.0), (dt.date(2019, 2, 1), "MOV", "TWIN", 9.0)])
+    _, tables = loading.incremental_merge(old, new)
+    facts = sorted((r["fact_id"], r["month_id"], r["service_id"], r["group_id"], float(r["value"])) for r in tables["fact"].collect())
+    assert facts == [(10, 1, 1, 7, 8.0), (11, 1, 2, 7, 6.0), (12, 2, 1, 4, 9.0)]
+
+
+def test_published_views_follow_later_loads(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart"
+    first = [(dt.date(2019, m, 1), "MOV", g, v) for m in (1, 2) for g, v in (("AURORA TELECOM", 50.0 * m), ("B", 50.0))]
+    loading.load_star(measurements(spark, first), root, database="mart_views")
+    views.publish_reports(spark, "mart_views")
+
+    def read():
+        other = spark.newSession()  # another session reads the views by name
+        ranking = {(r["month"], r["group_name"]): r["rank"] for r in other.table("mart_views.ranking").collect()}
+        change = {r["month"]: (r["market_change_pct"], r["aurora_telecom"]) for r in other.table("mart_views.relative_performance").collect()}
+        return ranking, change
+
+    assert read() == (
+        {("2019-01", "AURORA TELECOM"): 1, ("2019-01", "B"): 1, ("2019-02", "AURORA TELECOM"): 1, ("2019-02", "B"): 2},
+        {"2019-02": (50.0, 50.0)},
+    )
+    loading.load_star(measurements(spark, [*first, (dt.date(2019, 3, 1), "MOV", "B", 150.0)]), root, database="mart_views")
+    ranking, change = read()
+    assert ranking["2019-03", "B"] == 1 and change["2019-03"] == (100.0, None)
 
 
 def test_cells_load_refuses_repeated_grains(spark):
