@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,21 @@ from pyspark.sql import functions as F
 from panelmart.llm.batches import free_name, map_batches, texts
 from panelmart.session import cut_lineage
 
-#: Passages of a document: windows of so many words, each half over the next.
-PASSAGES = (32, 64)
+#: Words in the blocks that a document is cut into, and passages by the number of
+#: blocks in each and from one to the next.
+BLOCK = 16
+PASSAGES = ((2, 1), (4, 2))
 #: Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 #: Rows of a term matrix that travel together while partial sums are added up.
 TERM_BLOCK = 2048
-_EDGES = b".,;:!?\"'()[]{}|*#$%&<>-"
+#: Maps ASCII capitals to small letters and all ASCII characters but letters and digits to spaces.
+_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
 def passage_words(text: bytes) -> list[bytes]:
-    """Lower-cased words without the punctuation around them."""
-    return [w for w in (w.strip(_EDGES) for w in text.lower().split()) if w]
+    """Lower-cased words without punctuation."""
+    return text.translate(_PLAIN).split()
 
 
 @dataclass
@@ -158,34 +162,36 @@ def search_document(
         return []
     unknown = len(space.vocabulary)
     get = space.vocabulary.get
-    ids = np.fromiter((get(w, unknown) for w in words), np.int64, n)
-    energy = space.weights[ids] ** 2
-    total, known = np.r_[0, np.cumsum(energy)], np.r_[0, np.cumsum(np.where(ids < unknown, energy, 0))]
+    ids = np.fromiter(map(get, words, repeat(unknown)), np.int64, n)
+    # what each block adds to the vector and to the squared length of a passage; blocks past the end add nothing
+    starts, spare = np.arange(0, n, BLOCK), PASSAGES[-1][0] - 1
+    topics = np.pad(np.add.reduceat(space.terms[ids], starts, axis=0), ((0, spare), (0, 0)))
+    energy = np.pad(np.add.reduceat(space.weights[ids] ** 2, starts), (0, spare))
     found: dict[int, dict] = {}
     tried = set()
-    for size in PASSAGES:
-        lo = np.arange(0, max(1, n - size // 2), size // 2)
-        hi = np.minimum(lo + size, n)
-        length = np.sqrt(total[hi] - total[lo])
-        # words that no item uses add length but no topic, so most passages are ruled out here
-        open_ = np.flatnonzero((known[hi] - known[lo]) * 4 >= (min_cosine * length) ** 2)
-        for at in range(0, len(open_), 1024):
-            some = open_[at : at + 1024]
-            vectors = np.array([space.terms[ids[a:b]].sum(axis=0) for a, b in zip(lo[some], hi[some])])
-            cosines = vectors @ space.items.T / length[some][:, None]
+    for size, step in PASSAGES:
+        first = np.arange(0, len(starts), step)
+        vectors = sum(topics[first + k] for k in range(size))
+        length = np.sqrt(sum(energy[first + k] for k in range(size)))
+        for at in range(0, len(first), 4096):
+            some = slice(at, at + 4096)
+            cosines = vectors[some] @ space.items.T / length[some, None]
             for p, i in np.argwhere(cosines >= min_cosine):
-                item = space.words[i]
-                start, end = max(0, lo[some[p]] - len(item)), min(n, hi[some[p]] + len(item))
+                item, begin = space.words[i], int(first[at + p]) * BLOCK
+                start, end = max(0, begin - len(item)), min(n, begin + size * BLOCK + len(item))
                 if (i, start, end) in tried:
                     continue
                 tried.add((i, start, end))
+                # a subsequence can't be longer than the item's words that are there at all
+                if sum(map(set(words[start:end]).__contains__, item)) < min(min_common, min_with_answer) * len(item):
+                    continue
                 share = common_words(item, words[start:end]) / len(item)
                 answer = space.answers[i]
                 answered = common_words(answer, words[start:end]) >= 0.8 * len(answer)
                 if share >= min_common or answered and share >= min_with_answer:
                     hit = {
                         "item_id": space.ids[i], "cosine": float(cosines[p, i]), "common_share": share,
-                        "answer_found": bool(answered), "first_word": int(start),
+                        "answer_found": bool(answered), "first_word": start,
                     }
                     if i not in found or (share, hit["cosine"]) > (found[i]["common_share"], found[i]["cosine"]):
                         found[i] = hit
