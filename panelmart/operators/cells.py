@@ -44,15 +44,15 @@ def with_row_attributes(
     """Decoded cells (error rows dropped) with their row's group and trimmed metric.
 
     Adds ``group_name`` (as written), ``metric``, ``is_id_cell`` (the group or
-    metric cell itself), ``service`` (leading letters of the file name),
-    ``month`` and ``value``. ``file_key`` names the column identifying a file
+    metric cell itself) and ``service`` (leading letters of the file name).
+    ``file_key`` names the column identifying a file
     (the full path when names may repeat across folders).
     """
     row = Window.partitionBy(file_key, "row_idx")
     label = F.col("label_text")
-    data = with_label_months(cells.where(F.col("error").isNull()), "label_text", "_text_month")
     return (
-        data.withColumn(
+        cells.where(F.col("error").isNull())
+        .withColumn(
             "group_name", F.max(F.when(label == group_header, F.col("text"))).over(row)
         )
         .withColumn(
@@ -61,9 +61,6 @@ def with_row_attributes(
         )
         .withColumn("is_id_cell", F.coalesce(label.isin(group_header, metric_header), F.lit(False)))
         .withColumn("service", leading_letters("source_file"))
-        .withColumn("month", F.coalesce(F.trunc("label_date", "month"), F.col("_text_month")))
-        .withColumn("value", cell_value(F.col("kind"), F.col("text"), F.col("number")))
-        .drop("_text_month")
     )
 
 
@@ -82,10 +79,16 @@ def cells_to_long(cells: DataFrame, **headers: str) -> DataFrame:
 def target_cells(cells: DataFrame, target: str = TARGET_METRIC, **headers: str) -> DataFrame:
     """Data cells of sheet rows holding ``target`` and a group, with ``reason``.
 
-    ``reason`` is null for a cell that yields a measurement, else
-    'not_a_month' or 'bad_value'.
+    Adds ``month`` and ``value`` too. ``reason`` is null for a cell that yields a
+    measurement, else 'not_a_month' or 'bad_value'.
     """
-    rows = with_row_attributes(cells, **headers)
+    dated = with_label_months(cells.where(F.col("error").isNull()), "label_text", "_text_month")
+    rows = (
+        with_row_attributes(dated, **headers)
+        .withColumn("month", F.coalesce(F.trunc("label_date", "month"), F.col("_text_month")))
+        .withColumn("value", cell_value(F.col("kind"), F.col("text"), F.col("number")))
+        .drop("_text_month")
+    )
     reason = F.when(F.col("month").isNull(), F.lit("not_a_month")).when(
         F.col("value").isNull(), F.lit("bad_value")
     )

@@ -9,7 +9,10 @@ from panelmart.constants import TARGET_METRIC
 from panelmart.operators.exports import GRAIN, target_rows
 from panelmart.session import read_if_present
 
-LANDED = "month date, service string, group_name string, loaded_at timestamp_ntz, row_id bigint, value double, source_file string"
+LANDED = (
+    "month date, service string, group_name string, loaded_at timestamp_ntz, row_id bigint, value double, "
+    "source_file string"
+)
 
 
 def append_landings(rows: DataFrame, table: str, target: str = TARGET_METRIC) -> DataFrame:
@@ -24,7 +27,8 @@ def append_landings(rows: DataFrame, table: str, target: str = TARGET_METRIC) ->
     if known is not None:
         rows = rows.join(known.select("source_file", "loaded_at").distinct(), ["source_file", "loaded_at"], "left_anti")
     last = F.max(F.struct("row_id", "value")).alias("last")
-    landed = target_rows(rows, target).where(F.col("reason").isNull()).groupBy(*GRAIN, "source_file", "loaded_at").agg(last)
+    valid = target_rows(rows, target).where(F.col("reason").isNull())
+    landed = valid.groupBy(*GRAIN, "source_file", "loaded_at").agg(last)
     landed = landed.select(*GRAIN, "loaded_at", "last.row_id", "last.value", "source_file")
     landed.repartitionByRange("loaded_at", "source_file").write.mode("append").parquet(table)
     return _read(spark, table)

@@ -134,9 +134,8 @@ def _load_workbooks(
     cells = cut_lineage(workbook_jobs.workbook_cells(files))
     measured = cell_ops_target(cells, target)
     winner = F.max(F.struct("modification_time", "path", "row_idx", "value"))
-    winners = cut_lineage(
-        measured.where(F.col("reason").isNull()).groupBy(*GRAIN).agg(winner.alias("w")).select(*GRAIN, "w.value", "w.path")
-    )
+    valid = measured.where(F.col("reason").isNull())
+    winners = cut_lineage(valid.groupBy(*GRAIN).agg(winner.alias("w")).select(*GRAIN, "w.value", "w.path"))
     quarantine = f"{root}/_rejects/{mart_store.new_load_id()}"
     cells.where(F.col("error").isNotNull()).select("path", "source_file", "error").write.parquet(
         f"{quarantine}/workbooks"
@@ -146,7 +145,9 @@ def _load_workbooks(
     ).write.parquet(f"{quarantine}/cells")
     log.warning(
         "%d undecodable workbooks and %d rejected cells listed in %s",
-        spark.read.parquet(f"{quarantine}/workbooks").count(), spark.read.parquet(f"{quarantine}/cells").count(), quarantine,
+        spark.read.parquet(f"{quarantine}/workbooks").count(),
+        spark.read.parquet(f"{quarantine}/cells").count(),
+        quarantine,
     )
     report = load_star(winners, root, database, on_violation)
     loaded = not report.isEmpty()
@@ -312,7 +313,8 @@ def incremental_merge(mart: Mart, measurements: DataFrame) -> tuple[DataFrame, d
     )
     keyed = cut_lineage(changes.join(_old_facts(mart), list(GRAIN), "left"))
     fresh = keyed.where(F.col("fact_id").isNull()).select(*GRAIN, "value")
-    for dim, key, natural in ((months, "month_id", "month"), (services, "service_id", "service"), (groups, "group_id", "group_name")):
+    dims = ((months, "month_id", "month"), (services, "service_id", "service"), (groups, "group_id", "group_name"))
+    for dim, key, natural in dims:
         fresh = fresh.join(dim.groupBy(natural).agg(F.min(key).alias(key)), natural)
     top = mart.facts.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
     fresh = star.dense_keys(cut_lineage(fresh), list(GRAIN), "_pos")

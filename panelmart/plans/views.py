@@ -45,9 +45,10 @@ FROM named n JOIN ranked r ON n.month = r.month AND n.service = r.service AND n.
 
 def relative_performance_view(tables: list[str], groups: tuple[tuple[str, str], ...] = LISTED_GROUPS) -> str:
     """The market's monthly change, and how far each listed group's own change is above it."""
+    names = [(name.replace("'", "\\'"), column) for name, column in groups]
     spreads = ",\n    ".join(
-        "max(CASE WHEN c.group_name = '{}' THEN 100 * (c.change - m.change) END) AS {}".format(n.replace("'", "\\'"), column)
-        for n, column in groups
+        f"max(CASE WHEN c.group_name = '{name}' THEN 100 * (c.change - m.change) END) AS {column}"
+        for name, column in names
     )
     return f"""
 WITH named AS ({_rows(tables, "LEFT")}),
