@@ -55,8 +55,8 @@ def remove_repeated_lines(
             ["print", "id", "line"],
         )
 
-    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
-    windows = map_batches(keyed, hashed, "print binary, id bigint, line int")
+    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    windows = map_batches(keyed.filter("id IS NOT NULL"), hashed, "print binary, id bigint, line int")
     # pre-aggregated before its shuffle, so a line shared by every document is one row per task
     firsts = windows.groupBy("print").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
     firsts = cut_lineage(firsts.filter("n > 1").select("print", "first"))

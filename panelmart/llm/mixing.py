@@ -58,7 +58,8 @@ def leaf_budgets(
         nodes = leaves.groupBy(F.slice("path", 1, d).alias("path")).agg(
             (F.sum("tokens") * float(max_epochs)).alias("capacity")
         )
-        nodes = nodes.withColumn("parent", F.slice("path", 1, d - 1)).withColumn("weight", _weight(F.col("path"), weights))
+        nodes = nodes.withColumn("parent", F.slice("path", 1, d - 1))
+        nodes = nodes.withColumn("weight", _weight(F.col("path"), weights))
         budgets = level.select(F.col("path").alias("parent"), "budget")
         shared = share_budget(nodes.join(budgets, "parent"), ["parent"])
         level = cut_lineage(shared.select("path", F.col("given").alias("budget")))
@@ -92,8 +93,8 @@ def mix_sources(
     """
     names = F.array(*[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in levels])
     tokens = F.size(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_BREAK), lambda w: w != ""))
-    counted = cut_lineage(docs.select(F.col(id_col).alias("id"), names.alias("path"), tokens.cast("bigint").alias("tokens")))
-    counted = counted.filter("tokens > 0")
+    counted = docs.select(F.col(id_col).alias("id"), names.alias("path"), tokens.cast("bigint").alias("tokens"))
+    counted = cut_lineage(counted).filter("tokens > 0")
     leaves = cut_lineage(counted.groupBy("path").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, len(levels), F.sum("tokens") * budget_share, max_epochs, weights or {})
     plan = leaves.withColumnRenamed("tokens", "leaf_tokens").join(budgets, "path").select(
@@ -111,7 +112,8 @@ def mix_sources(
         F.min(F.struct("range", (F.col("until") - F.col("tokens")).alias("before"))).alias("end")
     )
     placed = drawn.join(cut_lineage(ends), "path")
-    upto = F.sum("tokens").over(Window.partitionBy("path").orderBy("draw", "id", "tokens").rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy("path").orderBy("draw", "id", "tokens")
+    upto = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("end.before") + F.coalesce(upto, F.lit(0))
     edge = placed.filter("range = end.range").withColumn(
         "last_tokens", F.greatest(F.lit(0), F.least("tokens", F.col("rest") - start))
@@ -121,5 +123,6 @@ def mix_sources(
     )
     used = edge.unionByName(others).filter("epochs > 0 OR last_tokens > 0")
     return used.select(
-        F.col("id").alias(id_col), "path", F.col("tokens").alias("n_tokens"), "epochs", F.col("last_tokens").cast("bigint")
+        F.col("id").alias(id_col), "path", F.col("tokens").alias("n_tokens"), "epochs",
+        F.col("last_tokens").cast("bigint"),
     )

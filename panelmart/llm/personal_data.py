@@ -50,7 +50,9 @@ def _emails(text: str) -> list[Span]:
 def base_spans(text: str) -> list[Span]:
     """E-mail and IP addresses, payment card and international phone numbers, by pattern."""
     spans = _emails(text)
-    spans += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    for m in _IP.finditer(text):
+        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+            spans.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
         if 12 <= len(digits) <= 19 and _luhn(digits):
@@ -186,10 +188,9 @@ def scan_personal_data(
         for text in batch.column("text").to_pylist():
             base, added = find_personal_data(text or "", *shared.value)
             kinds = [kind for _, _, kind in base]
-            rows.append(
-                {f"n_{kind}": kinds.count(kind) for kind in KINDS}
-                | {"n_learned": len(added), "base_sha256": digest(listed(base, KINDS)), "spans": listed(base + added, KINDS)}
-            )
+            counts = {f"n_{kind}": kinds.count(kind) for kind in KINDS} | {"n_learned": len(added)}
+            all_spans = listed(base + added, KINDS)
+            rows.append(counts | {"base_sha256": digest(listed(base, KINDS)), "spans": all_spans})
         found = pa.RecordBatch.from_pylist(rows)
         return pa.record_batch([batch.column("id"), *found.columns], ["id", *found.schema.names])
 
