@@ -182,10 +182,12 @@ FROM p GROUP BY metric
 
 MEASUREMENT_HISTORY_SQL = f"""
 WITH c AS (
-  SELECT month, service, group_name, loaded_at, arg_max(value, row_id) AS value, arg_max(source_file, row_id) AS source_file
-  FROM ({_TARGET_SQL}) t WHERE reason IS NULL GROUP BY ALL),
-v AS (SELECT * FROM c QUALIFY lag(value) OVER g IS DISTINCT FROM value
-      WINDOW g AS (PARTITION BY month, service, group_name ORDER BY loaded_at))
+  SELECT month, service, group_name, loaded_at, arg_max(value, row_id) AS value,
+         arg_max(source_file, row_id) AS source_file
+  FROM ({_TARGET_SQL}) t WHERE reason IS NULL GROUP BY month, service, group_name, loaded_at),
+v AS (
+  SELECT * FROM c QUALIFY
+    lag(value) OVER (PARTITION BY month, service, group_name ORDER BY loaded_at) IS DISTINCT FROM value)
 SELECT month, service, group_name, value, source_file, loaded_at AS valid_from,
        lead(loaded_at) OVER (PARTITION BY month, service, group_name ORDER BY loaded_at) AS valid_to
 FROM v
