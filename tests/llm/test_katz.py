@@ -62,11 +62,13 @@ class Model:
         return self.cut(self.one[word], self.one_cut) / self.one.total() if word in self.one else self.unknown
 
     def share(self, history: str, word: str | None) -> float:
-        if n := self.two[history, word]:
-            return self.cut(n, self.two_cut) / self.after[history]
-        seen = {w: n for (h, w), n in self.two.items() if h == history}
-        left = 1 - sum(self.cut(n, self.two_cut) for n in seen.values()) / self.after[history]
-        return left / (1 - sum(map(self.lower, seen))) * self.lower(word)
+        total = self.after[history]
+        seen = {w: self.cut(n, self.two_cut) / total for (h, w), n in self.two.items() if h == history}
+        # a history whose every pair is trusted keeps half a count for new ones
+        kept = 1 - 0.5 / (total + 1) if sum(seen.values()) > 1 - 1e-12 else 1
+        if word in seen:
+            return kept * seen[word]
+        return (1 - kept * sum(seen.values())) / (1 - sum(map(self.lower, seen))) * self.lower(word)
 
 
 def test_scores_equal_a_plain_model_that_adds_up_to_one(spark):
@@ -75,7 +77,7 @@ def test_scores_equal_a_plain_model_that_adds_up_to_one(spark):
     model = Model([split[i] for i in range(40)])
     for history in ("start", "w7", "rare3"):
         assert sum(model.share(history, w) for w in [*model.one, "?"]) == pytest.approx(1)
-    found = score_texts(documents(spark, texts), F.col("doc_id") < 40, max_histories=10**6).collect()
+    found = score_texts(documents(spark, texts), F.col("doc_id") < 40, max_classes=10**6).collect()
     for row in found:
         words = split[row["doc_id"]]
         known = ["start", *(w if w in model.one else None for w in words)]
@@ -85,6 +87,15 @@ def test_scores_equal_a_plain_model_that_adds_up_to_one(spark):
     assert sum(r["n_known"] == r["n_tokens"] for r in found) >= 40
 
 
+def test_broadcast_bound_does_not_change_scores(spark):
+    df = documents(spark, {i: chain(i) + f" rare{i} rare{i // 2}" for i in range(40)} | odd_texts())
+    wide = score_texts(df, F.col("doc_id") < 30, max_classes=20)
+    narrow = score_texts(df, F.col("doc_id") < 30, max_classes=20, max_words=30)
+    expected = {r["doc_id"]: tuple(r)[1:] for r in wide.collect()}
+    for row in narrow.collect():
+        assert tuple(row)[1:] == pytest.approx(expected[row["doc_id"]])
+
+
 def test_empty_table(spark):
     df = documents(spark, {1: "a b"})
     assert score_texts(df.filter("false"), F.lit(True)).count() == 0
