@@ -21,7 +21,10 @@ def named(spark, rows):
 
 def exports(spark, rows):
     """Export rows from (row_id, file, day landed, group, label, value)."""
-    data = [(i, f, dt.datetime(2015, 1, 1) + dt.timedelta(days=d), "MOV", g, TARGET_METRIC, label, v) for i, f, d, g, label, v in rows]
+    data = [
+        (i, f, dt.datetime(2015, 1, 1) + dt.timedelta(days=d), "MOV", g, TARGET_METRIC, label, v)
+        for i, f, d, g, label, v in rows
+    ]
     return spark.createDataFrame(
         data,
         "row_id bigint, source_file string, loaded_at timestamp_ntz, service string, group_name string, "
@@ -52,7 +55,8 @@ def test_leader_streaks(spark):
 
 
 def test_rank_changes(spark):
-    found = {(r["month"].month, r["group_name"]): (r["best_rank"], r["rank_change"]) for r in ranking.rank_changes(named(spark, LEAGUE)).collect()}
+    changes = ranking.rank_changes(named(spark, LEAGUE)).collect()
+    found = {(r["month"].month, r["group_name"]): (r["best_rank"], r["rank_change"]) for r in changes}
     assert found == {
         (1, "A"): (1, None), (1, "B"): (2, None), (1, "C"): (2, None),
         (2, "A"): (1, 0), (2, "B"): (1, 1),
@@ -64,7 +68,10 @@ def test_rank_changes(spark):
 def test_yearly_ranking(spark):
     # the means of C and D fall in one range; E has no value at all
     means = [("A", 10.0), ("B", 99.5), ("C", 50.001), ("D", 50.002), ("E", None), ("F", 50.002)]
-    df = spark.createDataFrame([(2015, "MOV", g, 12, v) for g, v in means], "year int, service string, group_name string, months bigint, mean_value double")
+    df = spark.createDataFrame(
+        [(2015, "MOV", g, 12, v) for g, v in means],
+        "year int, service string, group_name string, months bigint, mean_value double",
+    )
     ranks = {r["group_name"]: r["rank"] for r in ranking.yearly_ranking(df).collect()}
     assert ranks == {"E": 1, "B": 2, "D": 3, "F": 3, "C": 5, "A": 6}
 
@@ -81,13 +88,15 @@ LANDED = [
 
 
 def test_revision_audit(spark):
-    found = [(r["new_row_id"], r["old_value"], r["new_value"], r["old_source_file"]) for r in landings.revision_audit(exports(spark, LANDED)).collect()]
-    assert sorted(found) == [(3, 20.0, 21.0, "a.csv"), (6, 10.0, 12.0, "b.csv"), (7, 12.0, 10.0, "c.csv")]
+    audit = landings.revision_audit(exports(spark, LANDED))
+    found = audit.select("new_row_id", "old_value", "new_value", "old_source_file").collect()
+    assert sorted(map(tuple, found)) == [(3, 20.0, 21.0, "a.csv"), (6, 10.0, 12.0, "b.csv"), (7, 12.0, 10.0, "c.csv")]
 
 
 def test_late_landings(spark):
     # a.csv landed on 10 February, before its last month was over; day 60 is 2 March
-    found = {r["source_file"]: (r["valid_rows"], r["lag_days"], r["superseded"]) for r in landings.late_landings(exports(spark, LANDED)).collect()}
+    late = landings.late_landings(exports(spark, LANDED)).collect()
+    found = {r["source_file"]: (r["valid_rows"], r["lag_days"], r["superseded"]) for r in late}
     assert found == {"a.csv": (3, -19, 2), "b.csv": (1, 29, 1), "c.csv": (1, 59, 1), "d.csv": (1, 64, 0)}
 
 
@@ -104,7 +113,8 @@ def test_value_versions(spark, tmp_path):
 
     def versions(landed):
         keep = ("value", "source_file", "valid_from", "valid_to")
-        return sorted(((r["month"].month, *(r[c] for c in keep)) for r in history.value_versions(landed).collect()), key=str)
+        rows = history.value_versions(landed).collect()
+        return sorted(((r["month"].month, *(r[c] for c in keep)) for r in rows), key=str)
 
     history.append_landings(rows.where("loaded_at < '2015-03-15'"), table)
     assert versions(history.append_landings(rows, table)) == expected
@@ -115,7 +125,8 @@ def test_value_versions(spark, tmp_path):
 def test_sheet_quality_report(spark):
     def row(idx, *texts):
         labels = [GROUP_HEADER, METRIC_HEADER, "jan/15", "Obs."]
-        return [("MOV2015.ods", idx, c, labels[c], None, "string", t, None, None, None) for c, t in enumerate(texts) if t is not None]
+        filled = [(c, t) for c, t in enumerate(texts) if t is not None]
+        return [("MOV2015.ods", idx, c, labels[c], None, "string", t, None, None, None) for c, t in filled]
 
     data = [
         *row(9, "A", TARGET_METRIC + " ", "85.5", "a note"),
@@ -136,7 +147,8 @@ def test_sheet_quality_report(spark):
 
 
 def test_long_run_trends(spark):
-    rows = [("2015-01", "A", 10), ("2015-07", "A", 16), ("2016-01", "A", 22), ("2015-01", "B", 30), ("2016-01", "B", None), ("2015-07", "C", 4)]
+    rows = [("2015-01", "A", 10), ("2015-07", "A", 16), ("2016-01", "A", 22)]
+    rows += [("2015-01", "B", 30), ("2016-01", "B", None), ("2015-07", "C", 4)]
     # A gains 12 points a year; the market's means are 20, 10 and 22 in its span
     assert rows_of(trends.long_run_trends(named(spark, rows))) == [
         ("MOV", "A", month("2015-01"), month("2016-01"), 3, 12.0, 2.0),
@@ -146,8 +158,12 @@ def test_long_run_trends(spark):
 
 
 def test_metric_compatibility(spark):
-    data = [(TARGET_METRIC, 1, 10.0), (TARGET_METRIC, 2, 20.0), (TARGET_METRIC, 3, 30.0), ("calls", 1, 5.0), ("calls", 2, 4.0), ("calls", 9, 1.0), ("apart", 8, 7.0)]
-    df = spark.createDataFrame([(m, dt.date(2015, i, 1), "MOV", "A", v) for m, i, v in data], "metric string, month date, service string, group_name string, value double")
+    data = [(TARGET_METRIC, 1, 10.0), (TARGET_METRIC, 2, 20.0), (TARGET_METRIC, 3, 30.0)]
+    data += [("calls", 1, 5.0), ("calls", 2, 4.0), ("calls", 9, 1.0), ("apart", 8, 7.0)]
+    df = spark.createDataFrame(
+        [(m, dt.date(2015, i, 1), "MOV", "A", v) for m, i, v in data],
+        "metric string, month date, service string, group_name string, value double",
+    )
     found = {r["metric"]: tuple(r)[1:] for r in trends.metric_compatibility(df).collect()}
     assert found["apart"] == (0, 3, 1, None, None, None)
     assert found["calls"][:5] == (2, 1, 1, 15.0, 4.5) and round(found["calls"][5], 9) == -1

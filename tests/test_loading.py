@@ -142,7 +142,8 @@ def test_every_violation_is_listed(spark):
         "12 repeated grains, 1 group names over 100 characters, 1 grains with a value outside decimal(10,4); "
         f"all listed in {root}/bad"
     )
-    found = [(r["violation"], r["month"], r["service"], r["group_name"], r["n_rows"]) for r in spark.read.parquet(f"{root}/bad").collect()]
+    columns = ("violation", "month", "service", "group_name", "n_rows")
+    found = [tuple(r) for r in spark.read.parquet(f"{root}/bad").select(*columns).collect()]
     expected = [("repeated_grain", m, s, g, 2) for m, s, g, _ in rows[:12]]
     expected += [(v, dt.date(2019, 1, 1), "MOV", "X" * 101, 1) for v in ("long_group", "unstored_value")]
     assert sorted(found) == sorted(expected)
@@ -155,11 +156,15 @@ def test_merge_keeps_the_keys_of_every_kept_fact(spark):
         spark.createDataFrame([(1, day)], "month_id bigint, month date"),
         spark.createDataFrame([(1, "MOV"), (2, "TVA")], "service_id bigint, service string"),
         spark.createDataFrame([(4, "TWIN"), (7, "TWIN")], "group_id bigint, group_name string"),
-        spark.createDataFrame([(10, 1, 1, 7, 5.0), (11, 1, 2, 7, 6.0)], "fact_id bigint, month_id bigint, service_id bigint, group_id bigint, value double"),
+        spark.createDataFrame(
+            [(10, 1, 1, 7, 5.0), (11, 1, 2, 7, 6.0)],
+            "fact_id bigint, month_id bigint, service_id bigint, group_id bigint, value double",
+        ),
     )
     new = measurements(spark, [(day, "MOV", "TWIN", 8.0), (dt.date(2019, 2, 1), "MOV", "TWIN", 9.0)])
     _, tables = loading.incremental_merge(old, new)
-    facts = sorted((r["fact_id"], r["month_id"], r["service_id"], r["group_id"], float(r["value"])) for r in tables["fact"].collect())
+    facts = tables["fact"].selectExpr("fact_id", "month_id", "service_id", "group_id", "double(value)").collect()
+    facts = sorted(map(tuple, facts))
     assert facts == [(10, 1, 1, 7, 8.0), (11, 1, 2, 7, 6.0), (12, 2, 1, 4, 9.0)]
 
 
@@ -172,7 +177,8 @@ def test_published_views_follow_later_loads(spark):
     def read():
         other = spark.newSession()  # another session reads the views by name
         ranking = {(r["month"], r["group_name"]): r["rank"] for r in other.table("mart_views.ranking").collect()}
-        change = {r["month"]: (r["market_change_pct"], r["aurora_telecom"]) for r in other.table("mart_views.relative_performance").collect()}
+        changes = other.table("mart_views.relative_performance").collect()
+        change = {r["month"]: (r["market_change_pct"], r["aurora_telecom"]) for r in changes}
         return ranking, change
 
     assert read() == (
