@@ -1,14 +1,18 @@
-"""Language-model scoring with Katz backoff over n-gram counts of the whole corpus.
-
-Tokens are dealt to buckets by word and preceding word, as packed arrays. A
-bucket holds every occurrence of its bigrams, so it counts them and scores them
-in one pass; only partial sums go back to the documents.
+"""Language-model scoring with Katz backoff over counts of the whole corpus.
+
+Every word is counted exactly. The table of counts stays partitioned; only
+words above a share of all tokens, whose number that share bounds, are
+broadcast. The most frequent of them are classes of their own in a bigram
+table, again of bounded size, and all other words form one more class. Texts
+are thus scored where they are read, and only their rare words are looked up by
+a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.batches import hash_words, map_batches, texts
+from panelmart.llm.batches import hash_words, small_batches, texts
 from panelmart.session import cut_lineage
 
 #: Counts above this are trusted as they are; smaller ones are discounted.
 TRUSTED = 5
-#: The end of a document, a token like any other; and what stands before its first word.
-END, START = b"\n</s>", b"\n<s>"
+#: The end of a document, a token like any other. No word holds a line break.
+END = b"\n</s>"
+#: Rows of the bigram table that travel together while partial counts are added up.
+ROW_BLOCK = 64
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -40,182 +46,125 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return found if np.all((found > 0) & (found < 1)) else 1 - 0.5 / r
 
 
+def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * np.r_[1.0, factors, 1.0][np.minimum(counts, TRUSTED + 1)]
+
+
 @dataclass
-class Unigrams:
-    """Counts of single tokens: totals, discount factors and the words frequent enough to be histories."""
+class Model:
+    """What every task needs to score a text."""
 
     tokens: int
     types: int
-    factors: np.ndarray
-    unseen: float
-    #: Hashes of frequent words in order, and how often each occurs.
+    #: Hashes of the words above the share, in order, their counts and their classes (0: the common one).
     words: np.ndarray
     counts: np.ndarray
-    #: How often each history is followed by a token: other words, then the frequent ones, then the start.
-    followed: np.ndarray
-
-    def log_share(self, count: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens by their count; all unknown words together are one more type."""
-        factor = np.r_[1.0, self.factors, 1.0][np.minimum(count, TRUSTED + 1)]
-        return np.log10(np.where(count > 0, factor * count / max(self.tokens, 1), self.unseen))
+    classes: np.ndarray
+    #: Discount factors of single words, and the share left for unknown ones.
+    factors: np.ndarray
+    unknown: float
+    #: log10 probability of each class (columns) after each class and, in the last row, at the start.
+    follows: np.ndarray | None = None
 
-    def history(self, hashes: np.ndarray) -> np.ndarray:
-        """1 and up for frequent words, 0 for all others."""
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each word in ``words``, or -1."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
+            return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
+        return np.where(self.words[at] == hashes, at, -1)
 
+    def class_of(self, at: np.ndarray) -> np.ndarray:
+        return np.where(at >= 0, self.classes[at], 0) if len(self.words) else np.zeros(len(at), int)
 
-def count_unigrams(docs: DataFrame, text_col: str, max_histories: int) -> Unigrams:
-    """Count every token of ``docs``; the table of counts stays partitioned in the checkpoint folder.
+    def class_shares(self) -> np.ndarray:
+        """The probability of each class by the counts of single words."""
+        shares = np.zeros(int(self.classes.max(initial=0)) + 1)
+        own = self.classes > 0
+        shares[self.classes[own]] = discounted(self.counts[own], self.factors) / max(self.tokens, 1)
+        shares[0] = max(1 - shares.sum(), self.unknown)
+        return shares
 
-    Only totals and the words that make up at least one in ``max_histories``
-    tokens, of which there are at most so many, reach the driver.
-    """
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = [w for text in texts(batch, "text") for w in (*text.lower().split(), END)]
-        found, counts = np.unique(hash_words(words), return_counts=True)
-        return pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+def _is_common(max_words: int, tokens: int) -> Column:
+    """Whether a row of the word table is broadcast; the end of a text always is."""
+    end = int(hash_words([END]).view(np.int64)[0])
+    return (F.col("n") * max_words >= tokens) | (F.col("word") == end)
 
-    rows = map_batches(docs.select(F.col(text_col).cast("binary").alias("text")), run, "word bigint, n bigint")
+
+def count_words(docs: DataFrame, max_classes: int, max_words: int) -> tuple[DataFrame, Model]:
+    """Count every token: the partitioned table (word, n), and a model that has no bigrams yet."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            hashes = np.concatenate([hash_words([*text.lower().split(), END]) for text in texts(batch, "text")])
+            found, counts = np.unique(hashes, return_counts=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns]
+            yield pa.record_batch(columns, ["words", "counts"])
+
+    rows = docs.select("text").mapInArrow(run, "word bigint, n bigint")
     table = cut_lineage(rows.groupBy("word").agg(F.sum("n").alias("n")))
     tally = [F.count_if(F.col("n") == r) for r in range(1, TRUSTED + 2)]
     tokens, types, *rare = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *tally).first()
-    factors = discounts(np.array(rare))
-    frequent = table.filter(F.col("n") * max_histories >= tokens).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    # at most max_words words make up one in max_words tokens each
+    common = table.filter(_is_common(max_words, tokens))
+    known = common.mapInArrow(packed, "words binary, counts binary").collect()
+    words = np.frombuffer(b"".join(r["words"] for r in known), np.uint64)
+    counts = np.frombuffer(b"".join(r["counts"] for r in known), np.int64)
     order = np.argsort(words)
-    words, counts = words[order], frequent["n"].to_numpy(np.int64)[order]
-    end = hash_words([END])
-    texts_read = table.filter(F.col("word") == int(end.view(np.int64)[0])).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    others = tokens - texts_read - int(counts[words != end].sum())
-    r = np.arange(1, TRUSTED + 1)
-    unseen = float(((1 - factors) * r * np.array(rare[:-1])).sum()) / max(tokens, 1)
+    words, counts = words[order], counts[order]
+    own = (counts * max_classes >= tokens) | (words == hash_words([END]))
+    factors = discounts(np.array(rare))
+    left = float(((1 - factors) * np.arange(1, TRUSTED + 1) * np.array(rare[:-1])).sum()) / max(tokens, 1)
     # without a rare word nothing is set aside for unknown ones; half a token stands in
-    unseen = unseen if unseen > 0 else 0.5 / (tokens + 1)
-    return Unigrams(tokens, types, factors, unseen, words, counts, np.r_[others, counts, texts_read])
-
-
-_PACKED = "batch string, bucket int, docs binary, ids binary, learn binary, words binary, runs binary, places binary, histories binary"
-#: What a bucket returns: sums for the documents of a batch or, in rows without a batch, tallies of its histories.
-_PARTIAL = "batch string, docs binary, ids binary, sums binary, unseen binary, history int, tally array<double>"
-#: Sums of each document: tokens, known ones, base score, seen bigrams, backed-off tokens; then seen bigrams by count.
-_SUMS = 5 + TRUSTED
-
-
-def _small(values: np.ndarray, below: int) -> bytes:
-    """Whole numbers under ``below`` in two bytes each, or in four."""
-    return values.astype(np.uint16 if below <= 1 << 16 else np.uint32).tobytes()
-
-
-def _large(data: bytes, below: int) -> np.ndarray:
-    return np.frombuffer(data, np.uint16 if below <= 1 << 16 else np.uint32).astype(np.int64)
-
-
-def _pack(ids: np.ndarray, learn: np.ndarray, docs: list[list[bytes]], model: Unigrams, buckets: int) -> Iterator[dict]:
-    """The tokens of a batch of documents by bucket, each word once with its occurrences behind it."""
-    sizes = np.array([len(words) for words in docs])
-    hashes = hash_words([w for words in docs for w in words])
-    doc = np.repeat(np.arange(len(docs)), sizes)
-    frequent = model.history(hashes)
-    history = np.r_[0, frequent[:-1]]
-    history[np.cumsum(sizes) - sizes] = len(model.words) + 1
-    # frequent words are spread over buckets by what precedes them, so that none fills a bucket
-    key = hashes + np.where(frequent > 0, history, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bucket = ((key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(buckets)
-    order = np.lexsort((hashes, bucket))
-    hashes, doc, history, bucket = hashes[order], doc[order], history[order], bucket[order]
-    edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-    for lo, hi in zip(edges, np.r_[edges[1:], len(bucket)]):
-        starts = np.flatnonzero(np.r_[True, hashes[lo + 1 : hi] != hashes[lo : hi - 1]])
-        members, places = np.unique(doc[lo:hi], return_inverse=True)
-        yield {
-            "bucket": int(bucket[lo]),
-            "docs": members.astype(np.uint32).tobytes(),
-            "ids": ids[members].tobytes(),
-            "learn": learn[members].tobytes(),
-            "words": hashes[lo:hi][starts].tobytes(),
-            "runs": np.diff(np.r_[starts, hi - lo]).astype(np.uint32).tobytes(),
-            "places": _small(places, len(members)),
-            "histories": _small(history[lo:hi], len(model.followed)),
-        }
-
-
-def _score_bucket(table: pa.Table, model: Unigrams) -> pa.Table:
-    """Count a bucket's bigrams over the learning documents, and add up what each document gets from them."""
-    blobs = table.to_pylist()
-    members = [len(b["docs"]) // 4 for b in blobs]
-    places = [_large(b["places"], n) for b, n in zip(blobs, members)]
-    words = np.concatenate(
-        [np.repeat(np.frombuffer(b["words"], np.uint64), np.frombuffer(b["runs"], np.uint32)) for b in blobs]
-    )
-    history = np.concatenate([_large(b["histories"], len(model.followed)) for b in blobs])
-    learn = np.concatenate([np.frombuffer(b["learn"], bool)[p] for b, p in zip(blobs, places)])
-
-    order = np.lexsort((history, words))
-    new_word = np.r_[True, words[order][1:] != words[order][:-1]]
-    new_pair = new_word | np.r_[True, history[order][1:] != history[order][:-1]]
-    word, pair = np.empty_like(history), np.empty_like(history)
-    word[order], pair[order] = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
-    count = np.bincount(word, weights=learn).astype(np.int64)[word]
-    frequent = model.history(words)
-    count[frequent > 0] = model.counts[frequent[frequent > 0] - 1]
-    seen = np.bincount(pair, weights=learn).astype(np.int64)
-    lower = model.log_share(count)
-
-    rows, at = [], 0
-    for blob, place, n in zip(blobs, places, members):
-        here = slice(at, at + len(place))
-        at += len(place)
-        r, h = seen[pair[here]], history[here]
-        parts = [
-            np.ones(len(r)),
-            count[here] > 0,
-            np.log10(count[here] + 1.0),
-            np.where(r > 0, np.log10(np.maximum(r, 1) / np.maximum(model.followed[h], 1)), 0),
-            np.where(r > 0, 0, lower[here]),
-            *[r == k for k in range(1, TRUSTED + 1)],
-        ]
-        new = np.stack([np.frombuffer(blob["docs"], np.uint32)[place[r == 0]], h[r == 0].astype(np.uint32)])
-        rows.append(
-            {
-                "batch": blob["batch"],
-                "docs": blob["docs"],
-                "ids": blob["ids"],
-                "sums": np.stack([np.bincount(place, weights=part, minlength=n) for part in parts]).tobytes(),
-                "unseen": new.tobytes(),
-            }
-        )
-    heads = order[new_pair]
-    heads, r = heads[seen > 0], seen[seen > 0]
-    found, at = np.unique(history[heads], return_inverse=True)
-    tally = [r == k for k in range(1, TRUSTED + 2)] + [np.where(r > TRUSTED, r, 0), 10 ** lower[heads]]
-    tally = np.stack([np.bincount(at, weights=part, minlength=len(found)) for part in tally], axis=1)
-    rows += [{"history": int(h), "tally": list(t)} for h, t in zip(found, tally)]
-    kinds = {"history": pa.int32(), "tally": pa.list_(pa.float64()), "batch": pa.string()}
-    names = [part.split()[0] for part in _PARTIAL.split(", ")]
-    return pa.Table.from_pylist(rows, pa.schema([(name, kinds.get(name, pa.binary())) for name in names]))
-
-
-def _backoff(partial: DataFrame, model: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-    """Discount factors of bigrams, and the log10 backoff weight of every history.
-
-    The weight is what the discounts leave of a history's probability, divided
-    by what the lower order gives to the tokens not seen after it, so that the
-    probabilities after each history add up to one.
+    unknown = left if left > 0 else 0.5 / (tokens + 1)
+    return table, Model(tokens, types, words, counts, np.where(own, np.cumsum(own), 0), factors, unknown)
+
+
+def count_pairs(docs: DataFrame, model: Model) -> np.ndarray:
+    """How often each class follows each other one, and the start; added up on the executors by blocks of rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    width = int(model.classes.max(initial=0)) + 1
+
+    def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1) * width, np.int64)
+        for batch in small_batches(batches, "text"):
+            for text in texts(batch, "text"):
+                kind = shared.value.class_of(shared.value.find(hash_words([*text.lower().split(), END])))
+                np.add.at(total, np.r_[width, kind[:-1]] * width + kind, 1)
+        blocks = range(0, width + 1, ROW_BLOCK)
+        data = [total[at * width : (at + ROW_BLOCK) * width].tobytes() for at in blocks]
+        yield pa.record_batch([pa.array(list(blocks), pa.int64()), pa.array(data, pa.binary())], ["block", "data"])
+
+    def added(table: pa.Table) -> pa.Table:
+        data = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("data"))
+        return pa.table({"block": table.column("block")[:1], "data": pa.array([data.tobytes()], pa.binary())})
+
+    schema = "block bigint, data binary"
+    rows = docs.select("text").mapInArrow(partial, schema).groupBy("block").applyInArrow(added, schema).collect()
+    data = b"".join(bytes(r["data"]) for r in sorted(rows, key=lambda r: r["block"]))
+    return np.frombuffer(data, np.int64).reshape(-1, width) if data else np.zeros((width + 1, width), np.int64)
+
+
+def backed_off(pairs: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """log10 probabilities of the classes after each history, each row adding up to one.
+
+    A pair that was seen has its discounted count. What the discounts leave of a
+    history goes to the classes not seen after it, by their own ``shares``.
     """
-    sums = [F.sum(F.col("tally")[i]).alias(f"t{i}") for i in range(TRUSTED + 3)]
-    rows = partial.filter("batch IS NULL").groupBy("history").agg(*sums).toPandas()
-    tally = np.zeros((len(model.followed), TRUSTED + 3))
-    tally[rows["history"].to_numpy(int)] = rows.drop(columns="history").to_numpy(float)
-    factors = discounts(tally[:, : TRUSTED + 1].sum(axis=0))
-    kept = tally[:, :TRUSTED] @ (factors * np.arange(1, TRUSTED + 1)) + tally[:, TRUSTED + 1]
-    left = 1 - kept / np.maximum(model.followed, 1)
-    # a history whose every pair is trusted keeps half a count for new ones
-    left = np.where(left > 1e-12, left, 0.5 / (model.followed + 1))
-    return factors, np.log10(left / np.maximum(1 - tally[:, TRUSTED + 2], 1e-12))
+    factors = discounts(np.array([(pairs == r).sum() for r in range(1, TRUSTED + 2)]))
+    total = pairs.sum(axis=1, keepdims=True)
+    seen = discounted(pairs, factors) / np.maximum(total, 1)
+    left = 1 - seen.sum(axis=1, keepdims=True)
+    rest = np.where(pairs > 0, 0, shares).sum(axis=1, keepdims=True)
+    # where every pair is trusted, half a count is kept for new ones; where every class was seen, nothing is left over
+    spare = np.where((left < 1e-12) & (rest > 0), 0.5 / (total + 1), 0)
+    seen = np.where(rest > 0, seen * (1 - spare), seen / np.maximum(seen.sum(axis=1, keepdims=True), 1e-300))
+    weight = np.where(rest > 0, (1 - seen.sum(axis=1, keepdims=True)) / np.maximum(rest, 1e-300), 0)
+    return np.log10(np.maximum(np.where(pairs > 0, seen, weight * shares), 1e-300))
 
 
 def score_texts(
@@ -223,16 +172,17 @@ def score_texts(
     learn: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_histories: int = 20_000,
+    max_classes: int = 1000,
+    max_words: int = 4_000_000,
 ) -> DataFrame:
     """Score every whole text by a bigram model of the documents where ``learn`` is true.
 
     Letters A-Z are lower-cased, words are split at ASCII white space, and the
-    end of a text is a token. A token's probability is its discounted bigram
-    count if the pair was seen, else the history's backoff weight times the
-    discounted count of the token, or what is left for unknown words. Words rarer than
-    one in ``max_histories`` tokens are one common history; every word is
-    predicted as itself.
+    end of a text is a token. Words that make up one in ``max_classes`` tokens
+    are classes of their own. A token's probability is that of its class after
+    the class before it, backing off to the class alone, times the word's share
+    of its class, backing off to what is left for unknown words. ``max_words``
+    bounds the word counts that are broadcast; it does not change the scores.
 
     Returns one row per row of ``docs``: the id; ``n_tokens``; ``n_known``, those
     seen in learning; ``train_tokens``; ``base_score``, the add-one unigram log10
@@ -242,59 +192,57 @@ def score_texts(
         F.col(id_col).cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
         F.col(text_col).cast("binary").alias("text"),
     )
-    model = count_unigrams(rows.filter("learn"), "text", max_histories)
+    table, model = count_words(rows.filter("learn"), max_classes, max_words)
+    shares = model.class_shares()
+    model.follows = backed_off(count_pairs(rows.filter("learn"), model), shares).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nth, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
-            # a null id travels as the smallest number and is set back at the end
-            ids = batch.column("id").fill_null(np.iinfo(np.int64).min).to_numpy()
-            learns = batch.column("learn").to_numpy(zero_copy_only=False)
-            words = [[*text.lower().split(), END] for text in texts(batch, "text")]
-            name = f"{TaskContext.get().partitionId()}-{nth}"
-            blobs = [{"batch": name, **blob} for blob in _pack(ids, learns, words, shared.value, buckets)]
-            kinds = {"batch": pa.string(), "bucket": pa.int32()}
-            yield pa.RecordBatch.from_pylist(blobs, pa.schema([(c, kinds.get(c, pa.binary())) for c in blobs[0]]))
-
-    def scored(table: pa.Table) -> pa.Table:
-        return _score_bucket(table, shared.value)
-
-    partial = cut_lineage(rows.mapInArrow(packed, _PACKED).groupBy("bucket").applyInArrow(scored, _PARTIAL))
-    factors, backoff = _backoff(partial, model)
-    weights = docs.sparkSession.sparkContext.broadcast((np.log10(factors), backoff))
-    base = np.log10(model.tokens + model.types + 1)
-
-    def gathered(table: pa.Table) -> pa.Table:
-        """Add up the parts of one batch of documents."""
-        blobs = table.to_pylist()
-        places = [np.frombuffer(b["docs"], np.uint32) for b in blobs]
-        n = max(int(p.max()) for p in places) + 1
-        ids, sums, more = np.zeros(n, np.int64), np.zeros((_SUMS, n)), np.zeros(n)
-        log_factors, log_backoff = weights.value
-        for blob, place in zip(blobs, places):
-            ids[place] = np.frombuffer(blob["ids"], np.int64)
-            sums[:, place] += np.frombuffer(blob["sums"]).reshape(_SUMS, -1)
-            doc, history = np.frombuffer(blob["unseen"], np.uint32).reshape(2, -1)
-            more += np.bincount(doc, weights=log_backoff[history], minlength=n)
-        tokens, known, counts, seen, lower = sums[:5]
-        return pa.table(
-            {
-                "id": pa.array(ids, mask=ids == np.iinfo(np.int64).min),
-                "n_tokens": tokens.astype(np.int64),
-                "n_known": known.astype(np.int64),
-                "base_score": counts - tokens * base,
-                "score": seen + lower + more + log_factors @ sums[5:],
-            }
-        )
-
-    replies = partial.filter("batch IS NOT NULL").select("batch", "docs", "ids", "sums", "unseen")
-    found = replies.groupBy("batch").applyInArrow(
-        gathered, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    common = float(np.log10(shares[0]))
+    factors = np.r_[1.0, model.factors, 1.0]
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's sums over the words that every task knows, and its other words."""
+        m, keys = shared.value, count(TaskContext.get().partitionId() << 40)
+        for batch in small_batches(batches, "text"):
+            out = []
+            for text in texts(batch, "text"):
+                hashes = hash_words([*text.lower().split(), END])
+                at = m.find(hashes)
+                kind, here = m.class_of(at), at >= 0
+                n = m.counts[at[here]]
+                members = n[kind[here] == 0]
+                within = np.log10(members * factors[np.minimum(members, TRUSTED + 1)] / max(m.tokens, 1))
+                score = m.follows[np.r_[-1, kind[:-1]], kind].sum(dtype=float) - common * (kind == 0).sum()
+                score += within.sum()
+                others = hashes[~here].view(np.int64)
+                out.append((next(keys), len(hashes), len(n), np.log10(n + 1.0).sum(), score, others))
+            key, tokens, known, base, score, others = zip(*out)
+            yield pa.record_batch(
+                [
+                    pa.array(key, pa.int64()), batch.column("id"), pa.array(tokens, pa.int64()),
+                    pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
+                    pa.array(others, pa.list_(pa.int64())),
+                ],
+                ["key", "id", "n_tokens", "known", "base", "score", "others"],
+            )
+
+    schema = "key bigint, id bigint, n_tokens bigint, known bigint, base double, score double, others array<bigint>"
+    partial = cut_lineage(rows.mapInArrow(scored, schema))
+    # the words left over are rare by definition, so none of them crowds the join
+    rare = table.filter(~_is_common(max_words, model.tokens))
+    looked_up = partial.select("key", F.explode("others").alias("word")).join(rare, "word", "left")
+    n = F.coalesce("n", F.lit(0))
+    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least(n, F.lit(TRUSTED + 1)) + 1).cast("int"))
+    share = F.when(n > 0, factor * n / max(model.tokens, 1)).otherwise(model.unknown)
+    sums = looked_up.groupBy("key").agg(
+        F.count("n").alias("more_known"),
+        F.sum(F.log10(n + 1)).alias("more_base"),
+        F.sum(F.log10(share)).alias("more"),
     )
-    return found.select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        "base_score", "score",
+    add = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more")}
+    base = float(np.log10(model.tokens + model.types + 1))
+    return partial.join(sums, "key", "left").select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("known") + add["more_known"]).alias("n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") + add["more_base"] - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("score") + add["more"]).alias("score"),
     )
