@@ -82,33 +82,57 @@ def _shared_keys(rows: DataFrame, extract: Callable[[pa.RecordBatch], Keys], lat
             for b in np.flatnonzero(np.diff(edges)):
                 part = order[edges[b] : edges[b + 1]]
                 sent, told = part[first[part]], part[known[part]]
-                rows.append(
-                    [int(b), *(x.tobytes() for x in (key[sent], ids[sent], place[sent], again[sent], ids[told], place[told]))]
-                )
+                told = (ids[told], place[told])
+                rows.append([int(b), *map(_dump, (key[sent], ids[sent], place[sent], again[sent], *told))])
             columns = [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))]
             yield pa.record_batch(columns, ["bucket", "keys", "ids", "places", "again", "known_ids", "known_places"])
 
     def answered(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-
-        key, ids, place = joined("keys", np.uint64), joined("ids", np.int64), joined("places", np.uint32)
+        key, ids = _joined(table, "keys", np.uint64), _joined(table, "ids", np.int64)
+        place = _joined(table, "places", np.uint32)
         order = np.lexsort((place, ids, key))
-        key, ids, place, twice = key[order], ids[order], place[order], joined("again", bool)[order]
+        key, ids, place, twice = key[order], ids[order], place[order], _joined(table, "again", bool)[order]
         first, again = _repeats(key)
         hit = again & ~_at_first(first, ids, place) if later else again & ~twice
-        ids = np.r_[ids[hit], joined("known_ids", np.int64)]
-        place = np.r_[place[hit], joined("known_places", np.uint32)]
+        ids = np.r_[ids[hit], _joined(table, "known_ids", np.int64)]
+        place = np.r_[place[hit], _joined(table, "known_places", np.uint32)]
+        # answers travel packed by the part of the documents they are for, not as a row for each document
+        part = (ids.view(np.uint64) * np.uint64(_FACTOR) >> np.uint64(33)) % np.uint64(buckets)
+        order = np.lexsort((ids, part))
+        ids, place, edges = ids[order], place[order], np.searchsorted(part[order], np.arange(buckets + 1))
+        rows = []
+        for b in np.flatnonzero(np.diff(edges)):
+            found, n = np.unique(ids[edges[b] : edges[b + 1]], return_counts=True)
+            rows.append([int(b), *map(_dump, (found, n.astype(np.uint32), place[edges[b] : edges[b + 1]]))])
+        columns = list(zip(*rows)) or [()] * 4
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "ids", "counts", "places"])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        ids = np.repeat(_joined(table, "ids", np.int64), _joined(table, "counts", np.uint32))
+        place = _joined(table, "places", np.uint32)
         order = np.argsort(ids, kind="stable")
         ids, place = ids[order], place[order]
-        edges = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, int)
+        edges = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
         packed = [place[a:b].tobytes() for a, b in zip(edges, np.r_[edges[1:], len(ids)])]
         return pa.table({"id": pa.array(ids[edges], pa.int64()), "places": pa.array(packed, pa.binary())})
 
     blobs = "keys binary, ids binary, places binary, again binary, known_ids binary, known_places binary"
     sent = rows.mapInArrow(compared, f"bucket int, {blobs}")
-    found = sent.groupBy("bucket").applyInArrow(answered, "id bigint, places binary")
-    return found.groupBy("id").agg(F.collect_list("places").alias("places"))
+    found = sent.groupBy("bucket").applyInArrow(answered, "part int, ids binary, counts binary, places binary")
+    return found.groupBy("part").applyInArrow(gathered, "id bigint, places binary")
+
+
+def _dump(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones; shuffles compress them better so."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers that ``_dump`` packed, of all rows of a column."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T for x in table.column(name)]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
 
 def _repeats(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +148,7 @@ def _at_first(first: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarr
 
 
 def _unpack(places: pa.Scalar) -> np.ndarray:
-    parts = places.as_py()
-    return np.frombuffer(b"".join(parts), np.uint32) if parts else np.zeros(0, np.uint32)
+    return np.frombuffer(places.as_py() or b"", np.uint32)
 
 
 def _gather(batch: pa.RecordBatch, keys_of: Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]) -> Keys:
