@@ -1,22 +1,19 @@
 """Language-model scoring with Katz backoff over counts of the whole corpus.
 
-Every word is counted exactly. The table of counts stays partitioned; only
-words above a share of all tokens, whose number that share bounds, are
-broadcast. The most frequent of them are classes of their own in a bigram
-table, again of bounded size, and all other words form one more class. Texts
-are thus scored where they are read, and only their rare words are looked up by
-a join.
+Every word and every pair of neighbouring words is counted exactly. The tables
+of counts stay partitioned; only words and pairs above a share of all tokens,
+whose number that share bounds, are broadcast. Texts are scored where they are
+read as far as these reach, and their rare words and pairs are looked up by a
+join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +24,8 @@ from panelmart.session import cut_lineage
 TRUSTED = 5
 #: The end of a document, a token like any other. No word holds a line break.
 END = b"\n</s>"
-#: Rows of the bigram table that travel together while partial counts are added up.
-ROW_BLOCK = 64
+#: The code of what stands before the first word.
+START = -1
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -46,8 +43,41 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return found if np.all((found > 0) & (found < 1)) else 1 - 0.5 / r
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.r_[1.0, factors, 1.0][np.minimum(counts, TRUSTED + 1)]
+def _discounted(n: Column, factors: np.ndarray) -> Column:
+    table = F.array(*map(F.lit, [*factors.tolist(), 1.0]))
+    return n * F.element_at(table, F.least(n, F.lit(TRUSTED + 1)).cast("int"))
+
+
+def _tally() -> list[Column]:
+    """How many rows have each count up to ``TRUSTED + 1``."""
+    return [F.count_if(F.col("n") == r) for r in range(1, TRUSTED + 2)]
+
+
+def _positions(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The position of each hash in a sorted ``table``, or -1."""
+    if not len(table):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return np.where(table[at] == hashes, at, -1)
+
+
+def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def _collect(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a frame of numbers, sent to the driver as packed arrays."""
+    kinds = [np.float64 if kind == "double" else np.int64 for _, kind in df.dtypes]
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns]
+            yield pa.record_batch(columns, batch.schema.names)
+
+    rows = df.mapInArrow(packed, ", ".join(f"{c} binary" for c in df.columns)).collect()
+    return [np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate(kinds)]
 
 
 @dataclass
@@ -56,43 +86,38 @@ class Model:
 
     tokens: int
     types: int
-    #: Hashes of the words above the share, in order, their counts and their classes (0: the common one).
+    #: Hashes of the common words in order, and their counts.
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
     #: Discount factors of single words, and the share left for unknown ones.
     factors: np.ndarray
     unknown: float
-    #: log10 probability of each class (columns) after each class and, in the last row, at the start.
-    follows: np.ndarray | None = None
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The position of each word in ``words``, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+    #: log10 backoff weight after each common word and, in the last place, at the start.
+    backoff: np.ndarray | None = None
+    #: Hashes of the common pairs in order, and what log10 each adds to the backed-off probability.
+    pairs: np.ndarray | None = None
+    gains: np.ndarray | None = None
 
-    def class_of(self, at: np.ndarray) -> np.ndarray:
-        return np.where(at >= 0, self.classes[at], 0) if len(self.words) else np.zeros(len(at), int)
+    def shares(self) -> np.ndarray:
+        """The probability of each common word by its own count."""
+        return self.counts * np.r_[1.0, self.factors, 1.0][np.minimum(self.counts, TRUSTED + 1)] / max(self.tokens, 1)
 
-    def class_shares(self) -> np.ndarray:
-        """The probability of each class by the counts of single words."""
-        shares = np.zeros(int(self.classes.max(initial=0)) + 1)
-        own = self.classes > 0
-        shares[self.classes[own]] = discounted(self.counts[own], self.factors) / max(self.tokens, 1)
-        shares[0] = max(1 - shares.sum(), self.unknown)
-        return shares
+    def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's text, its position among the common words or -1, its code and the code before it.
 
+        The code of a common word is its position, which takes less room than the hash that stands for others.
+        """
+        found = [hash_words([*text.lower().split(), END]) for text in texts(batch, "text")]
+        sizes, hashes = np.array([len(x) for x in found]), np.concatenate(found)
+        at = _positions(self.words, hashes)
+        code = np.where(at >= 0, at, hashes.view(np.int64))
+        before = np.r_[START, code[:-1]]
+        before[np.cumsum(sizes) - sizes] = START
+        return np.repeat(np.arange(len(sizes)), sizes), at, code, before
 
-def _is_common(max_words: int, tokens: int) -> Column:
-    """Whether a row of the word table is broadcast; the end of a text always is."""
-    end = int(hash_words([END]).view(np.int64)[0])
-    return (F.col("n") * max_words >= tokens) | (F.col("word") == end)
 
-
-def count_words(docs: DataFrame, max_classes: int, max_words: int) -> tuple[DataFrame, Model]:
-    """Count every token: the partitioned table (word, n), and a model that has no bigrams yet."""
+def count_words(docs: DataFrame, max_words: int) -> tuple[DataFrame, Model]:
+    """Count every token: the partitioned table (word, n) of rare words, and a model that has no pairs yet."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -100,71 +125,70 @@ def count_words(docs: DataFrame, max_classes: int, max_words: int) -> tuple[Data
             found, counts = np.unique(hashes, return_counts=True)
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns]
-            yield pa.record_batch(columns, ["words", "counts"])
-
     rows = docs.select("text").mapInArrow(run, "word bigint, n bigint")
     table = cut_lineage(rows.groupBy("word").agg(F.sum("n").alias("n")))
-    tally = [F.count_if(F.col("n") == r) for r in range(1, TRUSTED + 2)]
-    tokens, types, *rare = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *tally).first()
+    tokens, types, *few = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *_tally()).first()
     # at most max_words words make up one in max_words tokens each
-    common = table.filter(_is_common(max_words, tokens))
-    known = common.mapInArrow(packed, "words binary, counts binary").collect()
-    words = np.frombuffer(b"".join(r["words"] for r in known), np.uint64)
-    counts = np.frombuffer(b"".join(r["counts"] for r in known), np.int64)
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    own = (counts * max_classes >= tokens) | (words == hash_words([END]))
-    factors = discounts(np.array(rare))
-    left = float(((1 - factors) * np.arange(1, TRUSTED + 1) * np.array(rare[:-1])).sum()) / max(tokens, 1)
+    common = F.col("n") * max_words >= tokens
+    words, counts = _collect(table.filter(common))
+    order = np.argsort(words.view(np.uint64))
+    factors = discounts(np.array(few))
+    left = float(((1 - factors) * np.arange(1, TRUSTED + 1) * np.array(few[:-1])).sum()) / max(tokens, 1)
     # without a rare word nothing is set aside for unknown ones; half a token stands in
     unknown = left if left > 0 else 0.5 / (tokens + 1)
-    return table, Model(tokens, types, words, counts, np.where(own, np.cumsum(own), 0), factors, unknown)
+    return table.filter(~common), Model(tokens, types, words.view(np.uint64)[order], counts[order], factors, unknown)
 
 
-def count_pairs(docs: DataFrame, model: Model) -> np.ndarray:
-    """How often each class follows each other one, and the start; added up on the executors by blocks of rows."""
+def count_pairs(docs: DataFrame, rare: DataFrame, model: Model) -> DataFrame:
+    """Count every pair of neighbours: its hash, the codes ``before`` and ``word``, ``n`` and the word's own ``share``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    width = int(model.classes.max(initial=0)) + 1
 
-    def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1) * width, np.int64)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            for text in texts(batch, "text"):
-                kind = shared.value.class_of(shared.value.find(hash_words([*text.lower().split(), END])))
-                np.add.at(total, np.r_[width, kind[:-1]] * width + kind, 1)
-        blocks = range(0, width + 1, ROW_BLOCK)
-        data = [total[at * width : (at + ROW_BLOCK) * width].tobytes() for at in blocks]
-        yield pa.record_batch([pa.array(list(blocks), pa.int64()), pa.array(data, pa.binary())], ["block", "data"])
+            _, _, code, before = shared.value.read(batch)
+            _, first, n = np.unique(_pair_hashes(before, code), return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(before[first]), pa.array(code[first]), pa.array(n)], ["before", "word", "n"])
 
-    def added(table: pa.Table) -> pa.Table:
-        data = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("data"))
-        return pa.table({"block": table.column("block")[:1], "data": pa.array([data.tobytes()], pa.binary())})
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = np.r_[shared.value.shares(), 0.0]
+        for batch in batches:
+            before, word = (batch.column(c).to_numpy() for c in ("before", "word"))
+            common = (word >= 0) & (word < len(shares) - 1)
+            share = pa.array(shares[np.where(common, word, -1)], mask=~common)
+            pair = pa.array(_pair_hashes(before, word).view(np.int64))
+            yield pa.record_batch([pair, *batch.columns, share], ["pair", *batch.schema.names, "share"])
 
-    schema = "block bigint, data binary"
-    rows = docs.select("text").mapInArrow(partial, schema).groupBy("block").applyInArrow(added, schema).collect()
-    data = b"".join(bytes(r["data"]) for r in sorted(rows, key=lambda r: r["block"]))
-    return np.frombuffer(data, np.int64).reshape(-1, width) if data else np.zeros((width + 1, width), np.int64)
+    rows = docs.select("text").mapInArrow(run, "before bigint, word bigint, n bigint")
+    rows = rows.groupBy("before", "word").agg(F.sum("n").alias("n"))
+    pairs = cut_lineage(rows.mapInArrow(placed, "pair bigint, before bigint, word bigint, n bigint, share double"))
+    others = pairs.filter("share IS NULL").drop("share").join(rare.select("word", "share"), "word")
+    return pairs.filter("share IS NOT NULL").unionByName(others)
 
 
-def backed_off(pairs: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """log10 probabilities of the classes after each history, each row adding up to one.
+def back_off(pairs: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
+    """The log10 ``backoff`` weight after each word, and the ``gain`` of each pair over backing off.
 
     A pair that was seen has its discounted count. What the discounts leave of a
-    history goes to the classes not seen after it, by their own ``shares``.
+    history goes to the words not seen after it, by their own shares, so that
+    the probabilities after each history add up to one.
     """
-    factors = discounts(np.array([(pairs == r).sum() for r in range(1, TRUSTED + 2)]))
-    total = pairs.sum(axis=1, keepdims=True)
-    seen = discounted(pairs, factors) / np.maximum(total, 1)
-    left = 1 - seen.sum(axis=1, keepdims=True)
-    rest = np.where(pairs > 0, 0, shares).sum(axis=1, keepdims=True)
-    # where every pair is trusted, half a count is kept for new ones; where every class was seen, nothing is left over
-    spare = np.where((left < 1e-12) & (rest > 0), 0.5 / (total + 1), 0)
-    seen = np.where(rest > 0, seen * (1 - spare), seen / np.maximum(seen.sum(axis=1, keepdims=True), 1e-300))
-    weight = np.where(rest > 0, (1 - seen.sum(axis=1, keepdims=True)) / np.maximum(rest, 1e-300), 0)
-    return np.log10(np.maximum(np.where(pairs > 0, seen, weight * shares), 1e-300))
+    factors = discounts(np.array(pairs.agg(*_tally()).first()))
+    kept = _discounted(F.col("n"), factors)
+    sums = pairs.groupBy("before").agg(
+        F.sum("n").alias("total"), F.sum(kept).alias("kept"), F.sum("share").alias("seen")
+    )
+    # where every pair is trusted, half a count is kept for new ones
+    spare = F.when(F.col("kept") > F.col("total") * (1 - 1e-12), 0.5 / (F.col("total") + 1)).otherwise(0.0)
+    left = 1 - (1 - spare) * F.col("kept") / F.col("total")
+    after = cut_lineage(
+        sums.select(
+            "before",
+            F.log10(left / F.greatest(1 - F.col("seen"), F.lit(model.unknown))).alias("backoff"),
+            F.log10((1 - spare) / F.col("total")).alias("scale"),
+        )
+    )
+    gain = F.log10(kept) + F.col("scale") - F.col("backoff") - F.log10("share")
+    return after, cut_lineage(pairs.join(after, "before").select("pair", "n", gain.alias("gain")))
 
 
 def score_texts(
@@ -172,77 +196,88 @@ def score_texts(
     learn: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_classes: int = 1000,
     max_words: int = 4_000_000,
+    max_pairs: int = 4_000_000,
 ) -> DataFrame:
     """Score every whole text by a bigram model of the documents where ``learn`` is true.
 
     Letters A-Z are lower-cased, words are split at ASCII white space, and the
-    end of a text is a token. Words that make up one in ``max_classes`` tokens
-    are classes of their own. A token's probability is that of its class after
-    the class before it, backing off to the class alone, times the word's share
-    of its class, backing off to what is left for unknown words. ``max_words``
-    bounds the word counts that are broadcast; it does not change the scores.
+    end of a text is a token. A token's probability is its discounted count
+    after the word before it if that pair was seen, else the backoff weight of
+    the word before times the token's own share, or times what is left for
+    unknown words. ``max_words`` and ``max_pairs`` bound the counts that are
+    broadcast; they do not change the scores.
 
     Returns one row per row of ``docs``: the id; ``n_tokens``; ``n_known``, those
     seen in learning; ``train_tokens``; ``base_score``, the add-one unigram log10
     probability; and ``score``, the model's. Null texts are empty: one token.
     """
-    rows = docs.select(
-        F.col(id_col).cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
-        F.col(text_col).cast("binary").alias("text"),
-    )
-    table, model = count_words(rows.filter("learn"), max_classes, max_words)
-    shares = model.class_shares()
-    model.follows = backed_off(count_pairs(rows.filter("learn"), model), shares).astype(np.float32)
+    text = F.col(text_col).cast("binary").alias("text")
+    learned = docs.filter(F.coalesce(learn, F.lit(False))).select(text)
+    rare, model = count_words(learned, max_words)
+    rare = rare.withColumn("share", _discounted(F.col("n"), model.factors) / max(model.tokens, 1))
+    after, gains = back_off(count_pairs(learned, rare, model), model)
+
+    is_common = F.col("before").between(START, len(model.words) - 1)
+    at, weights = _collect(after.filter(is_common).select("before", "backoff"))
+    model.backoff = np.zeros(len(model.words) + 1)
+    model.backoff[at] = weights
+    often = F.col("n") * max_pairs >= model.tokens
+    pairs, added = _collect(gains.filter(often).select("pair", "gain"))
+    order = np.argsort(pairs.view(np.uint64))
+    model.pairs, model.gains = pairs.view(np.uint64)[order], added[order].astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    common = float(np.log10(shares[0]))
-    factors = np.r_[1.0, model.factors, 1.0]
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over the words that every task knows, and its other words."""
-        m, keys = shared.value, count(TaskContext.get().partitionId() << 40)
+        """A row for each text with its sums over what every task knows, and one for each other word or pair in it."""
+        m = shared.value
+        # each word but the last is also the history of the next one
+        single = np.r_[np.log10(m.shares()) + m.backoff[:-1], np.log10(m.unknown)]
+        base = np.r_[np.log10(m.counts + 1.0), 0.0]
         for batch in small_batches(batches, "text"):
-            out = []
-            for text in texts(batch, "text"):
-                hashes = hash_words([*text.lower().split(), END])
-                at = m.find(hashes)
-                kind, here = m.class_of(at), at >= 0
-                n = m.counts[at[here]]
-                members = n[kind[here] == 0]
-                within = np.log10(members * factors[np.minimum(members, TRUSTED + 1)] / max(m.tokens, 1))
-                score = m.follows[np.r_[-1, kind[:-1]], kind].sum(dtype=float) - common * (kind == 0).sum()
-                score += within.sum()
-                others = hashes[~here].view(np.int64)
-                out.append((next(keys), len(hashes), len(n), np.log10(n + 1.0).sum(), score, others))
-            key, tokens, known, base, score, others = zip(*out)
-            yield pa.record_batch(
-                [
-                    pa.array(key, pa.int64()), batch.column("id"), pa.array(tokens, pa.int64()),
-                    pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-                    pa.array(others, pa.list_(pa.int64())),
-                ],
-                ["key", "id", "n_tokens", "known", "base", "score", "others"],
-            )
-
-    schema = "key bigint, id bigint, n_tokens bigint, known bigint, base double, score double, others array<bigint>"
-    partial = cut_lineage(rows.mapInArrow(scored, schema))
-    # the words left over are rare by definition, so none of them crowds the join
-    rare = table.filter(~_is_common(max_words, model.tokens))
-    looked_up = partial.select("key", F.explode("others").alias("word")).join(rare, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least(n, F.lit(TRUSTED + 1)) + 1).cast("int"))
-    share = F.when(n > 0, factor * n / max(model.tokens, 1)).otherwise(model.unknown)
-    sums = looked_up.groupBy("key").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10(n + 1)).alias("more_base"),
-        F.sum(F.log10(share)).alias("more"),
+            size, keys = batch.num_rows, batch.column("key").to_numpy()
+            doc, at, code, before = m.read(batch)
+            score = np.bincount(doc, single[at], size) + m.backoff[-1]
+            sums = [np.bincount(doc, minlength=size), np.bincount(doc[at >= 0], minlength=size)]
+            sums += [np.bincount(doc, base[at], size)]
+            # words and pairs are looked up once for each text that has them
+            wanted = np.r_[_pair_hashes(before, code), code[at < 0].view(np.uint64)]
+            doc = np.r_[doc, doc[at < 0]]
+            order = np.argsort(wanted, kind="stable")
+            wanted, doc = wanted[order], doc[order]
+            first = np.flatnonzero(np.r_[True, (wanted[1:] != wanted[:-1]) | (doc[1:] != doc[:-1])])
+            times = np.diff(np.r_[first, len(doc)])
+            wanted, doc = wanted[first], doc[first]
+            at = _positions(m.pairs, wanted)
+            here = at >= 0
+            score += np.bincount(doc[here], m.gains[at[here]] * times[here], size)
+            # the row of a text has its key for a code, so that these rows are spread over the join as well
+            columns = [np.r_[keys, keys[doc[~here]]], np.r_[keys, wanted[~here].view(np.int64)]]
+            columns += [np.r_[np.zeros(size, np.int64), times[~here]]]
+            columns += [np.r_[x, np.zeros((~here).sum(), x.dtype)] for x in (*sums, score)]
+            ids = pa.concat_arrays([batch.column("id"), pa.nulls(int((~here).sum()), pa.int64())])
+            names = ["key", "code", "times", "tokens", "known", "base", "score", "id"]
+            yield pa.record_batch([*map(pa.array, columns), ids], names)
+
+    schema = "key bigint, code bigint, times bigint, tokens bigint, known bigint, base double, score double, id bigint"
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).cast("bigint").alias("id"), text)
+    # a text counts its rare words as unknown ones at first, so what is not found adds nothing
+    weight = F.log10("share") + F.coalesce("backoff", F.lit(0.0)) - float(np.log10(model.unknown))
+    words = rare.join(after.withColumnRenamed("before", "word"), "word", "left").select(
+        F.col("word").alias("code"), F.lit(1).alias("one"), F.log10(F.col("n") + 1).alias("more_base"), weight.alias("more")
     )
-    add = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more")}
-    base = float(np.log10(model.tokens + model.types + 1))
-    return partial.join(sums, "key", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + add["more_known"]).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + add["more_base"] - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("score") + add["more"]).alias("score"),
+    others = gains.filter(~often).select(
+        F.col("pair").alias("code"), F.lit(0).alias("one"), F.lit(0.0).alias("more_base"), F.col("gain").alias("more")
     )
+    found = rows.mapInArrow(scored, schema).join(words.unionByName(others), "code", "left")
+
+    def total(own: str, more: str) -> Column:
+        return F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(more), F.lit(0)))
+
+    least = float(np.log10(model.tokens + model.types + 1))
+    return found.groupBy("key").agg(
+        F.max("id").alias(id_col), F.sum("tokens").alias("n_tokens"), total("known", "one").alias("n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        (total("base", "more_base") - F.sum("tokens") * least).alias("base_score"),
+        total("score", "more").alias("score"),
+    ).drop("key")

@@ -77,7 +77,7 @@ def test_scores_equal_a_plain_model_that_adds_up_to_one(spark):
     model = Model([split[i] for i in range(40)])
     for history in ("start", "w7", "rare3"):
         assert sum(model.share(history, w) for w in [*model.one, "?"]) == pytest.approx(1)
-    found = score_texts(documents(spark, texts), F.col("doc_id") < 40, max_classes=10**6).collect()
+    found = score_texts(documents(spark, texts), F.col("doc_id") < 40).collect()
     for row in found:
         words = split[row["doc_id"]]
         known = ["start", *(w if w in model.one else None for w in words)]
@@ -89,13 +89,22 @@ def test_scores_equal_a_plain_model_that_adds_up_to_one(spark):
 
 def test_broadcast_bound_does_not_change_scores(spark):
     df = documents(spark, {i: chain(i) + f" rare{i} rare{i // 2}" for i in range(40)} | odd_texts())
-    wide = score_texts(df, F.col("doc_id") < 30, max_classes=20)
-    narrow = score_texts(df, F.col("doc_id") < 30, max_classes=20, max_words=30)
+    wide = score_texts(df, F.col("doc_id") < 30)
+    narrow = score_texts(df, F.col("doc_id") < 30, max_words=30, max_pairs=100)
     expected = {r["doc_id"]: tuple(r)[1:] for r in wide.collect()}
     for row in narrow.collect():
         assert tuple(row)[1:] == pytest.approx(expected[row["doc_id"]])
 
 
+def test_order_of_rare_words_counts(spark):
+    filler = {i: " ".join(["common"] * 3000) for i in range(3)}
+    pairs = {i: f"left{i % 9} right{i % 9}" for i in range(10, 55)}
+    held_out = {100: "left1 right1 left2 right2", 101: "left1 right2 left2 right1"}
+    found = score_texts(documents(spark, filler | pairs | held_out), F.col("doc_id") < 100).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[100] > score[101] + 1
+
+
 def test_empty_table(spark):
     df = documents(spark, {1: "a b"})
     assert score_texts(df.filter("false"), F.lit(True)).count() == 0
