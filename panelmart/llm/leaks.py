@@ -1,9 +1,9 @@
-"""Benchmark decontamination: latent semantic search for passages, then checks word by word."""
+"""Benchmark decontamination: a search for shared word runs and like passages, then checks word by word."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -19,8 +19,15 @@ from panelmart.session import cut_lineage
 #: blocks in each and from one to the next.
 BLOCK = 16
 PASSAGES = ((2, 1), (4, 2))
-#: Benchmark items searched for in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: Longer benchmark items are placed in the latent space piece by piece, each of at most as many words as a passage.
+PIECE = BLOCK * PASSAGES[-1][0]
+#: Pieces of benchmark items searched for in one pass over the documents. There are topics for at
+#: least half of them, since a space of far fewer topics holds too little of items that have little in common.
+PIECES_PER_PASS = 512
+#: Items that share this many words in a row with a document are compared with it whatever their topics.
+RUN = 5
+#: A run that more items have than this leads only to those that have no rarer one.
+COMMON_RUN = 16
 #: Rows of a term matrix that travel together while partial sums are added up.
 TERM_BLOCK = 2048
 #: Maps ASCII capitals to small letters and all ASCII characters but letters and digits to spaces.
@@ -41,11 +48,46 @@ class LatentSpace:
     weights: np.ndarray
     #: Terms by topics, scaled by the weights; the last row is zero.
     terms: np.ndarray
-    #: Items by topics, of length one each.
-    items: np.ndarray
+    #: Pieces of items by topics, of length one each, and the item of each piece.
+    pieces: np.ndarray
+    owners: np.ndarray
     ids: list[int]
     words: list[list[bytes]]
     answers: list[list[bytes]]
+    #: By length: the hashes of the items' word runs in order, their items, where they start in them, and
+    #: which first bits of a hash occur at all.
+    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` neighbouring words, given by their positions in the vocabulary."""
+    found = np.zeros(max(0, len(ids) - length + 1), np.uint64)
+    for k in range(length):
+        found = (found ^ ids[k : k + len(found)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found
+
+
+def item_runs(items: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The word runs that lead to each item; one shorter than ``RUN`` words is a run as a whole."""
+    by_length: dict[int, list[int]] = {}
+    for i, ids in enumerate(items):
+        by_length.setdefault(min(RUN, len(ids)), []).append(i)
+    runs = {}
+    for length, members in by_length.items():
+        hashes = [run_hashes(items[i], length) for i in members]
+        owner = np.repeat(members, [len(h) for h in hashes])
+        place = np.concatenate([np.arange(len(h)) for h in hashes])
+        hashes = np.concatenate(hashes)
+        _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared, least = counts[which], np.full(len(items), len(hashes))
+        np.minimum.at(least, owner, shared)
+        kept = np.flatnonzero((shared <= COMMON_RUN) | (shared == least[owner]))
+        kept = kept[np.argsort(hashes[kept], kind="stable")]
+        marks = np.zeros(1 << 18, bool)
+        marks[hashes[kept] >> np.uint64(46)] = True
+        runs[length] = hashes[kept], owner[kept], place[kept], marks
+    return runs
 
 
 def term_weights(docs: DataFrame, text_col: str, vocabulary: dict[bytes, int]) -> np.ndarray:
@@ -108,7 +150,7 @@ def latent_terms(passages: DataFrame, n_terms: int, topics: int, seed: int = 7)
 
 
 def latent_space(docs: DataFrame, items: DataFrame, text_col: str, topics: int) -> LatentSpace | None:
-    """Place benchmark ``items`` (id, text; at most ``ITEMS_PER_PASS``) in their latent space."""
+    """Place benchmark ``items`` (id, text; about ``PIECES_PER_PASS`` pieces) in their latent space."""
     rows = sorted((r["id"], r["text"]) for r in items.collect())
     words = [passage_words(text.encode()) for _, text in rows]
     rows, words = [r for r, w in zip(rows, words) if w], [w for w in words if w]
@@ -116,20 +158,24 @@ def latent_space(docs: DataFrame, items: DataFrame, text_col: str, topics: int)
         return None
     vocabulary = {w: i for i, w in enumerate(sorted({w for item in words for w in item}))}
     weights = term_weights(docs, text_col, vocabulary)
-    vectors = []
-    for item in words:
-        terms, counts = np.unique([vocabulary[w] for w in item], return_counts=True)
-        vectors.append((terms, counts * weights[terms]))
+    vectors, owners = [], []
+    for i, item in enumerate(words):
+        for piece in [item]:
+            terms, counts = np.unique([vocabulary[w] for w in piece], return_counts=True)
+            vectors.append((terms, counts * weights[terms]))
+            owners.append(i)
     passages = docs.sparkSession.createDataFrame(
         [(t.tolist(), (v / np.linalg.norm(v)).tolist()) for t, v in vectors], "terms array<int>, values array<double>"
     )
-    basis = latent_terms(passages, len(vocabulary), topics)
+    basis = latent_terms(passages, len(vocabulary), max(topics, min(len(vectors), PIECES_PER_PASS) // 2))
     placed = np.array([v @ basis[t] for t, v in vectors])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
     answers = [passage_words(_last_sentence(text).encode()) for _, text in rows]
     terms = np.vstack([basis * weights[:-1, None], np.zeros(basis.shape[1])])
+    runs = item_runs([np.array([vocabulary[w] for w in item]) for item in words])
     return LatentSpace(
-        vocabulary, weights, terms.astype(np.float32), placed.astype(np.float32), [i for i, _ in rows], words, answers
+        vocabulary, weights, terms.astype(np.float32), placed.astype(np.float32), np.array(owners),
+        [i for i, _ in rows], words, answers, runs,
     )
 
 
@@ -153,6 +199,12 @@ def common_words(item: list[bytes], region: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def _cosine(space: LatentSpace, ids: np.ndarray, item: int) -> float:
+    """How close some words of a document are to the nearest piece of an item."""
+    length = np.sqrt((space.weights[ids] ** 2).sum())
+    return float((space.pieces[space.owners == item] @ space.terms[ids].sum(axis=0)).max() / length)
+
+
 def search_document(
     words: list[bytes], space: LatentSpace, min_cosine: float, min_common: float, min_with_answer: float
 ) -> list[dict]:
@@ -169,32 +221,54 @@ def search_document(
     energy = np.pad(np.add.reduceat(space.weights[ids] ** 2, starts), (0, spare))
     found: dict[int, dict] = {}
     tried = set()
+
+    def compare(i: int, start: int, end: int, cosine: Callable[[], float]) -> None:
+        """Look for an item word by word in a region of the document."""
+        item, start, end = space.words[i], max(0, start), min(n, end)
+        if (i, start, end) in tried:
+            return
+        tried.add((i, start, end))
+        # a subsequence can't be longer than the item's words that are there at all
+        if sum(map(set(words[start:end]).__contains__, item)) < min(min_common, min_with_answer) * len(item):
+            return
+        share = common_words(item, words[start:end]) / len(item)
+        answer = space.answers[i]
+        answered = common_words(answer, words[start:end]) >= 0.8 * len(answer)
+        if share >= min_common or answered and share >= min_with_answer:
+            hit = {
+                "item_id": space.ids[i], "cosine": cosine(), "common_share": share,
+                "answer_found": bool(answered), "first_word": start,
+            }
+            if i not in found or (share, hit["cosine"]) > (found[i]["common_share"], found[i]["cosine"]):
+                found[i] = hit
+
     for size, step in PASSAGES:
         first = np.arange(0, len(starts), step)
         vectors = sum(topics[first + k] for k in range(size))
         length = np.sqrt(sum(energy[first + k] for k in range(size)))
         for at in range(0, len(first), 4096):
             some = slice(at, at + 4096)
-            cosines = vectors[some] @ space.items.T / length[some, None]
-            for p, i in np.argwhere(cosines >= min_cosine):
-                item, begin = space.words[i], int(first[at + p]) * BLOCK
-                start, end = max(0, begin - len(item)), min(n, begin + size * BLOCK + len(item))
-                if (i, start, end) in tried:
-                    continue
-                tried.add((i, start, end))
-                # a subsequence can't be longer than the item's words that are there at all
-                if sum(map(set(words[start:end]).__contains__, item)) < min(min_common, min_with_answer) * len(item):
+            cosines = vectors[some] @ space.pieces.T / length[some, None]
+            for p, piece in np.argwhere(cosines >= min_cosine):
+                i, begin = int(space.owners[piece]), int(first[at + p]) * BLOCK
+                around = len(space.words[i])
+                start, end = begin - around, begin + size * BLOCK + around
+                compare(i, start, end, lambda: float(cosines[p, piece]))
+
+    for length, (hashes, owners, places, marks) in space.runs.items():
+        here = run_hashes(ids, length)
+        likely = np.flatnonzero(marks[here >> np.uint64(46)])
+        low, high = (np.searchsorted(hashes, here[likely], side) for side in ("left", "right"))
+        for at, first, last in zip(likely[low < high], low[low < high], high[low < high]):
+            for k in range(first, last):
+                i = int(owners[k])
+                if i in found:
                     continue
-                share = common_words(item, words[start:end]) / len(item)
-                answer = space.answers[i]
-                answered = common_words(answer, words[start:end]) >= 0.8 * len(answer)
-                if share >= min_common or answered and share >= min_with_answer:
-                    hit = {
-                        "item_id": space.ids[i], "cosine": float(cosines[p, i]), "common_share": share,
-                        "answer_found": bool(answered), "first_word": start,
-                    }
-                    if i not in found or (share, hit["cosine"]) > (found[i]["common_share"], found[i]["cosine"]):
-                        found[i] = hit
+                # where the item would start, in steps of half its length
+                half = len(space.words[i]) // 2 + 1
+                begin = int(at - places[k]) // half * half
+                own = slice(max(0, int(at - places[k])), int(at - places[k]) + min(PIECE, len(space.words[i])))
+                compare(i, begin - half, begin + 4 * half, lambda: _cosine(space, ids[own], i))
     return [found[i] for i in sorted(found)]
 
 
@@ -210,11 +284,14 @@ def find_leaks(
 ) -> DataFrame:
     """Find the benchmark items (``item_id``, ``text``) that documents hold, word for word or reworded.
 
-    Every passage of every document is placed in a latent space of the items'
-    TF-IDF vectors; items within ``min_cosine`` are candidates. A candidate is a
-    leak if the longest common subsequence has ``min_common`` of the item's
+    Items that share a run of ``RUN`` words with a document are candidates, so
+    no full copy is missed. For rewordings, every passage of every document is
+    placed in a latent space of the items' TF-IDF vectors, with ``topics`` or
+    more dimensions; items with a piece within ``min_cosine`` are candidates as
+    well. A candidate is a leak if the longest common subsequence has ``min_common`` of the item's
     words, or ``min_with_answer`` of them and most of its last sentence, the
-    answer. Larger benchmarks are searched in blocks of ``ITEMS_PER_PASS`` items.
+    answer. Larger benchmarks are searched in
+    blocks of about ``PIECES_PER_PASS`` pieces of items.
 
     Returns one row per document and leaked item: the id column, ``item_id``,
     ``cosine``, ``common_share``, ``answer_found`` and ``first_word``. Null or
@@ -223,7 +300,8 @@ def find_leaks(
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").alias("text")).dropna()
     items = cut_lineage(items.distinct())
-    blocks = max(1, math.ceil(items.count() / (0.9 * ITEMS_PER_PASS)))
+    pieces = items.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PIECE))).first()[0] or 0
+    blocks = max(1, math.ceil(pieces / (0.9 * PIECES_PER_PASS)))
     keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     schema = "id bigint, item_id bigint, cosine double, common_share double, answer_found boolean, first_word bigint"
     found = docs.sparkSession.createDataFrame([], schema)

@@ -42,6 +42,22 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(60, 90), *odd_texts()}
 
 
+def test_copies_of_many_dissimilar_items_are_found(spark):
+    items = {i: words(i, 30, 10**6) for i in range(2000)}
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    texts = {}
+    for i in range(400):
+        item = list(items[i * 5])
+        if i % 2:  # reworded: every fifth word replaced, so that no run of five words is left
+            item[::5] = [f"new{k}" for k in range(6)]
+        texts[i] = " ".join([*words(9000 + i, 50), *item, *words(-i - 1, 50)])
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, texts), bench).collect()}
+    copies = {(i, i * 5) for i in texts if i % 2 == 0}
+    reworded = {(i, i * 5) for i in texts if i % 2}
+    assert copies <= found <= copies | reworded
+    assert len(found & reworded) >= 0.9 * len(reworded)
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     df = documents(spark, {1: "a b c"})
