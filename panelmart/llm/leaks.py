@@ -59,6 +59,13 @@ class LatentSpace:
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
+def cut_item(words: list[bytes]) -> list[list[bytes]]:
+    """An item in pieces of about equal length, none longer than a passage."""
+    n = math.ceil(len(words) / PIECE)
+    edges = [len(words) * k // n for k in range(n + 1)]
+    return [words[lo:hi] for lo, hi in zip(edges, edges[1:])]
+
+
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` neighbouring words, given by their positions in the vocabulary."""
     found = np.zeros(max(0, len(ids) - length + 1), np.uint64)
@@ -160,7 +167,7 @@ def latent_space(docs: DataFrame, items: DataFrame, text_col: str, topics: int)
     weights = term_weights(docs, text_col, vocabulary)
     vectors, owners = [], []
     for i, item in enumerate(words):
-        for piece in [item]:
+        for piece in cut_item(item):
             terms, counts = np.unique([vocabulary[w] for w in piece], return_counts=True)
             vectors.append((terms, counts * weights[terms]))
             owners.append(i)
@@ -253,6 +260,8 @@ def search_document(
                 i, begin = int(space.owners[piece]), int(first[at + p]) * BLOCK
                 around = len(space.words[i])
                 start, end = begin - around, begin + size * BLOCK + around
+                if around > PIECE:  # the pieces of a long item lead to few regions, not to one each
+                    start, end = start // around * around, -(-end // around) * around
                 compare(i, start, end, lambda: float(cosines[p, piece]))
 
     for length, (hashes, owners, places, marks) in space.runs.items():

@@ -58,6 +58,18 @@ def test_copies_of_many_dissimilar_items_are_found(spark):
     assert len(found & reworded) >= 0.9 * len(reworded)
 
 
+def test_long_items_are_found(spark):
+    items = {i: words(i, 1500, 10**6) for i in range(6)}
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    texts = {}
+    for i, item in items.items():
+        if i % 2:  # reworded: every fifth word replaced, so that no run of five words is left
+            item = [f"new{k}" if k % 5 == 0 else w for k, w in enumerate(item)]
+        texts[i] = " ".join([*words(100 + i, 300), *item, *words(200 + i, 300)])
+    found = find_leaks(documents(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in items}
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     df = documents(spark, {1: "a b c"})
