@@ -39,9 +39,12 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents by target weights: whole uses in ``epochs``, and the tokens of a last, cut use."""
-    used = mix_sources(docs, mix_levels(), MIX_WEIGHTS).select("doc_id", "n_tokens", "epochs", "last_tokens")
-    return docs.join(used, "doc_id")
+    """Choose documents by target weights: whole uses in ``epochs``, and the tokens of a last, cut use.
+
+    Each row used comes out once, also those without an id and those that repeat one.
+    """
+    used = mix_sources(docs, mix_levels(), MIX_WEIGHTS, keep_rows=True)
+    return used.select("row.*", "n_tokens", "epochs", "last_tokens")
 
 
 STAGES = [

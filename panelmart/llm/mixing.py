@@ -76,6 +76,7 @@ def mix_sources(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep_rows: bool = False,
 ) -> DataFrame:
     """Choose documents so that tokens follow target weights over a tree of sources.
 
@@ -86,14 +87,16 @@ def mix_sources(
     and then a prefix of the next, whose last document is cut to fit.
 
     Returns one row per document used: the id, ``path``, ``n_tokens``, ``epochs``
-    (whole uses) and ``last_tokens`` (tokens used in the cut epoch). Tokens are
+    (whole uses) and ``last_tokens`` (tokens used in the cut epoch); with
+    ``keep_rows`` also ``row``, a struct of the document's own columns. Tokens are
     runs of characters other than ASCII white space. Null texts have none and
     are never used; a null level is named by an empty string. Rows that repeat
     an id are separate documents.
     """
     names = F.array(*[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in levels])
     tokens = F.size(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_BREAK), lambda w: w != ""))
-    counted = docs.select(F.col(id_col).alias("id"), names.alias("path"), tokens.cast("bigint").alias("tokens"))
+    own = [F.struct(*docs.columns).alias("row")] if keep_rows else []
+    counted = docs.select(F.col(id_col).alias("id"), names.alias("path"), tokens.cast("bigint").alias("tokens"), *own)
     counted = cut_lineage(counted).filter("tokens > 0")
     leaves = cut_lineage(counted.groupBy("path").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, len(levels), F.sum("tokens") * budget_share, max_epochs, weights or {})
@@ -124,5 +127,5 @@ def mix_sources(
     used = edge.unionByName(others).filter("epochs > 0 OR last_tokens > 0")
     return used.select(
         F.col("id").alias(id_col), "path", F.col("tokens").alias("n_tokens"), "epochs",
-        F.col("last_tokens").cast("bigint"),
+        F.col("last_tokens").cast("bigint"), *["row"] * keep_rows,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from corpus_pipeline import mixing_stage
 from panelmart.llm.mixing import leaf_budgets, mix_sources
 from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_texts, words
@@ -45,6 +46,14 @@ def test_tokens_taken_equal_the_budget(spark):
     assert sorted(again) == sorted(used)
 
 
+def test_mixing_stage_returns_each_used_row_once(spark):
+    rows = [(None, "no id"), (None, "none here either"), (7, "same id"), (7, "same id"), (7, "with another text"), (8, "own id")]
+    df = documents(spark, rows)
+    used = mixing_stage(spark, df, "")
+    assert used.columns == [*df.columns, "n_tokens", "epochs", "last_tokens"]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in used.collect()) == sorted((i or 0, t) for i, t in rows)
+
+
 def test_odd_rows(spark):
     df = documents(spark, odd_texts(), lang=None)
     assert sorted(r["doc_id"] or 0 for r in mix_sources(df, ["lang", "source"]).collect()) == [0, 904, 905]
