@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.llm.centroids import cluster_vectors
+from panelmart.llm.chat import format_conversations, read_turns, trained_text, whole_text
 from panelmart.llm.katz import score_texts
 from panelmart.llm.language import identify_languages, learn_dictionaries
 from panelmart.llm.leaks import find_leaks
@@ -12,6 +14,7 @@ from panelmart.llm.line_dedup import remove_repeated_lines
 from panelmart.llm.mixing import mix_sources
 from panelmart.llm.passages import remove_repeated_passages
 from panelmart.llm.personal_data import learn_personal_data, scan_personal_data
+from panelmart.llm.phrases import mine_phrases
 from panelmart.llm.quality import quality_verdicts
 from panelmart.llm.secrets import learn_secrets, scan_secrets
 from panelmart.llm.simhash import near_duplicates
@@ -96,3 +99,30 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines of three-line windows that occur earlier in the corpus."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return remove_repeated_lines(docs, removed_col="n_removed_lines")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Lengths and digests of all conversations, read back from their formatted texts and loss masks."""
+    made = format_conversations(conversations).select(
+        "conv_id", whole_text(F.col("segments")).alias("formatted"), trained_text(F.col("segments")).alias("trained")
+    )
+    turns = made.withColumn("turns", read_turns(F.col("formatted")))
+    written = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return turns.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(written, ""), 256).alias("turns_sha256"),
+        F.char_length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding: 16 centroids moved three times."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that belong together most."""
+    return mine_phrases(_documents(spark, folder))
