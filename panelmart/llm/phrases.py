@@ -128,12 +128,12 @@ def _mix(hashes: np.ndarray, more: np.ndarray | np.uint64) -> np.ndarray:
 
 def _read(shard: list[tuple[str, bytes]]) -> tuple[np.ndarray, np.ndarray, list[tuple[str, bytes] | None]]:
     """The word numbers of a shard, the 64-bit code of each number, and its language and word."""
-    tokens, langs = [BREAK], [0]
-    for number, (_, text) in enumerate(shard):
+    tokens, sizes = [], []
+    for _, text in shard:
         found = text.replace(BREAK, b" " + BREAK + b" ").split()
-        tokens += found
-        tokens.append(BREAK)
-        langs += [number] * (len(found) + 1)
+        tokens += [BREAK, *found]
+        sizes.append(len(found) + 1)
+    langs = np.repeat(np.arange(len(shard)), sizes)
     seeds = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang, _ in shard], np.uint64)
     hashes = hash_words(tokens)
     breaks = hashes == hashes[0]
@@ -273,7 +273,7 @@ def mine_phrases(
     top: int = 2000,
     text_col: str = "text",
     lang_col: str = "lang",
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 4 << 20,
     filter_bits: int = 27,
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
