@@ -273,7 +273,7 @@ def mine_phrases(
     top: int = 2000,
     text_col: str = "text",
     lang_col: str = "lang",
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
     filter_bits: int = 27,
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
