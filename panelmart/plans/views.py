@@ -1,9 +1,7 @@
 """The two headline reports as lasting SQL views.
 
 A view names the mart's tables and not one load's files, so it shows every
-later load without being published again, and other sessions can read it. A
-session keeps the files of a table that it has read; one that stays open across
-another session's load runs ``REFRESH TABLE`` on the mart's tables first.
+later load without being published again, and other sessions can read it.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Writing and reading a loaded mart: four Parquet tables replaced together.
 
-A load writes every table to a new folder ``<root>/<table>/load=<id>`` and
-only then points the mart at it, by appending a one-row pointer to
-``<root>/_current`` and moving the catalog tables' locations. Load ids sort
-by time, and the mart is the load named by the greatest committed pointer;
-appending (never overwriting) the pointer means a crash at any step leaves
-the previous mart whole. A rerun on the same input writes the same rows.
-Earlier loads' folders are left in place for the operator's retention policy
-to remove.
+A load writes every table to a new folder ``<root>/<table>/load=<id>``. Then it
+appends a one-row pointer to ``<root>/_current``: the only step that changes
+what anyone reads. Load ids sort by time, and the mart is the load named by the
+greatest pointer. The names in the catalog are views that look the pointer up
+in each query, so all four switch at once, in every session, and a load that
+stops at any step leaves the previous mart whole. A rerun on the same input
+writes the same rows. Earlier loads' folders are left in place for the
+operator's retention policy to remove.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.session import read_if_present
@@ -55,6 +55,9 @@ COLUMNS = {
     ),
 }
 
+#: View property that holds the folder of the mart.
+_ROOT = "panelmart.root"
+
 
 def new_load_id() -> str:
     """A load id that sorts by creation time."""
@@ -62,21 +65,30 @@ def new_load_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _ddl(database: str, table: str, location: str) -> str:
-    cols = ",\n  ".join(f"{c} {t} COMMENT '{m}'" for c, t, m in COLUMNS[table])
-    return (
-        f"CREATE TABLE IF NOT EXISTS {database}.{table} (\n  {cols}\n) USING parquet "
-        f"COMMENT '{TABLE_COMMENTS[table]}' LOCATION '{location}'"
-    )
-
+def name_tables(spark: SparkSession, root: str, database: str) -> None:
+    """Create the database and, where absent, its four names with their comments.
 
-def ensure_tables(spark: SparkSession, root: str, database: str) -> None:
-    """Create the database and four tables, with comments, when absent."""
+    They show whichever load of ``root`` is committed when they are read, so
+    they are created once and never changed. ``root`` needs a committed load.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    current = current_load(spark, root)
     for t in TABLES:
-        location = f"{root}/{t}/load={current}" if current else f"{root}/{t}/empty"
-        spark.sql(_ddl(database, t, location))
+        described = ", ".join(f"{c} COMMENT '{m}'" for c, _, m in COLUMNS[t])
+        columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind, _ in COLUMNS[t])
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{t} ({described}) COMMENT '{TABLE_COMMENTS[t]}' "
+            f"TBLPROPERTIES ('{_ROOT}' = '{root}') AS SELECT {columns} FROM parquet.`{root}/{t}` "
+            f"WHERE load = (SELECT max(load_id) FROM json.`{root}/_current`)"
+        )
+
+
+def _check_root(spark: SparkSession, root: str, database: str) -> None:
+    """Refuse a database that shows another mart: its names could only be moved one by one."""
+    for t in TABLES:
+        if spark.catalog.tableExists(f"{database}.{t}"):
+            shown = spark.sql(f"SHOW TBLPROPERTIES {database}.{t} ('{_ROOT}')").first()["value"]
+            if shown != root:
+                raise ValueError(f"{database}.{t} is no name for the mart in {root}; choose another database")
 
 
 def current_load(spark: SparkSession, root: str) -> str | None:
@@ -101,24 +113,21 @@ def replace_tables(
 ) -> DataFrame:
     """Write the four tables as a new load, then switch the mart to it.
 
-    Returns the load report: table_name, n_rows (counted from the written
-    files' footers).
+    With a ``database`` the tables can be read by name there. Returns the load
+    report: table_name, n_rows (counted while writing).
     """
+    if database:
+        _check_root(spark, root, database)
     load = new_load_id()
     counts = []
     for t in TABLES:
-        path = f"{root}/{t}/load={load}"
-        cols = [c for c, _, _ in COLUMNS[t]]
-        tables[t].select(*cols).write.mode("errorifexists").parquet(path)
-        counts.append((t, spark.read.parquet(path).count()))
-    spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("append").json(
-        f"{root}/_current"
-    )
+        written = Observation()
+        rows = tables[t].select(*[c for c, _, _ in COLUMNS[t]]).observe(written, F.count(F.lit(1)).alias("n_rows"))
+        rows.write.mode("errorifexists").parquet(f"{root}/{t}/load={load}")
+        counts.append((t, written.get["n_rows"]))
+    spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("append").json(f"{root}/_current")
     if database:
-        ensure_tables(spark, root, database)
-        for t in TABLES:
-            spark.sql(f"ALTER TABLE {database}.{t} SET LOCATION '{root}/{t}/load={load}'")
-            spark.catalog.refreshTable(f"{database}.{t}")
+        name_tables(spark, root, database)
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 

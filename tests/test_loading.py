@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators import star
@@ -98,6 +99,51 @@ def test_catalog_tables_follow_the_load(spark):
     assert spark.table("mart_test.fact").count() == 80
 
 
+@pytest.mark.parametrize("step", range(1, 6))
+def test_a_load_that_stops_leaves_every_name_as_it_was(spark, monkeypatch, step):
+    root, database = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart", f"mart_stopped_{step}"
+    loading.load_star(measurements(spark, sample_rows(50)), root, database)
+
+    def by_name():
+        reader = spark.newSession()
+        return {t: sorted(map(tuple, reader.table(f"{database}.{t}").collect())) for t in mart_store.TABLES}
+
+    before, tables = by_name(), star.star_schema(measurements(spark, sample_rows(80, seed=9)))
+    writes = []
+
+    def failing(name):
+        write = getattr(DataFrameWriter, name)
+
+        def run(writer, path, *args, **kwargs):
+            writes.append(path)
+            if len(writes) == step:
+                raise OSError("stopped for the test")
+            return write(writer, path, *args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("parquet", "json"):
+            patch.setattr(DataFrameWriter, name, failing(name))
+        with pytest.raises(OSError):
+            mart_store.replace_tables(spark, tables, root, database)
+    assert len(writes) == step and by_name() == before
+    mart_store.replace_tables(spark, tables, root, database)
+    assert len(by_name()["fact"]) == 80
+
+
+def test_a_name_reads_only_the_committed_load(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart"
+    for seed in (1, 2, 3):
+        loading.load_star(measurements(spark, sample_rows(60, seed=seed)), root, "mart_pruned")
+    facts = spark.table("mart_pruned.fact")
+    facts.collect()
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*load#\d+ = [^]]*ubquery", plan)
+    with pytest.raises(ValueError):
+        loading.load_star(measurements(spark, sample_rows(60)), root + "2", "mart_pruned")
+
+
 def _mart_from(spark, tables) -> Mart:
     return Mart(tables["dim_month"], tables["dim_service"], tables["dim_group"], tables["fact"])
 
