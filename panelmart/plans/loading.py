@@ -22,7 +22,7 @@ from panelmart.operators.mart import fact_rows
 from panelmart.plans import views
 from panelmart.plans import workbooks as workbook_jobs
 from panelmart.session import cut_lineage, warehouse_dir
-from panelmart.sources import fetch, mart_store
+from panelmart.sources import fetch, mart_store, updates
 from panelmart.sources import workbooks as workbook_sources
 from panelmart.sources.workbooks import is_workbook
 from panelmart.sources.tables import Mart, read_mart, read_table
@@ -236,6 +236,35 @@ def refresh_from_addresses(
     )
 
 
+def scheduled_refresh(
+    listing: DataFrame,
+    root: str,
+    landing: str,
+    run: str,
+    database: str | None = None,
+    client: updates.Client = fetch.request_file,
+    target: str = TARGET_METRIC,
+    on_violation: str = "raise",
+) -> tuple[DataFrame, DataFrame]:
+    """One of many runs over a source that changes: bring ``landing`` up to date, then load all it holds.
+
+    ``listing`` is as for ``refresh_from_addresses``, and ``run`` names this run
+    (see ``updates.update_landing``). Only new and changed files are
+    transferred; one that is missing or fails now keeps the content that it
+    landed with. Returns the load report and, for every landed file, its url,
+    n_bytes and facts.
+    """
+    spark = listing.sparkSession
+    updates.update_landing(listing, landing, run, client)
+    files = updates.landed_files(spark, landing)
+    if files is None:
+        none = spark.createDataFrame([], "url string, n_bytes bigint, facts bigint")
+        return mart_store.empty_report(spark), none
+    report, read = _load_workbooks(files, root, database, target, on_violation)
+    landed = files.select("url", "path", F.col("length").alias("n_bytes")).join(read, "path", "left")
+    return report, landed.select("url", "n_bytes", F.coalesce("facts", F.lit(0)).alias("facts"))
+
+
 def refresh_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end refresh from landed workbooks."""
     files = workbook_sources.spread_files(read_table(spark, folder, "workbook_files"))

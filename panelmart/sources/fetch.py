@@ -15,6 +15,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,25 +61,53 @@ def source_manifest(sources: DataFrame) -> DataFrame:
     )
 
 
-Fetcher = Callable[[str, float], tuple[int | None, bytes | None, str | None]]
+class Answer(NamedTuple):
+    """What a source said to one request; 304 means that the file is as it was."""
 
+    status: int | None
+    content: bytes | None = None
+    error: str | None = None
+    etag: str | None = None
+    last_modified: str | None = None
 
-def urllib_fetch(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None, bytes | None, str | None]:
-    """(status, content, error) of one GET; no exception escapes."""
+
+def request_file(
+    url: str, timeout: float = TIMEOUT_SECONDS, etag: str | None = None, last_modified: str | None = None
+) -> Answer:
+    """One GET, for a file that changed since it had the given validators; no exception escapes.
+
+    A source that ignores the condition but names the same validators again
+    isn't read any further.
+    """
+    known = {"If-None-Match": etag, "If-Modified-Since": last_modified}
+    request = urllib.request.Request(url, headers={k: v for k, v in known.items() if v})
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            found = response.headers.get("ETag"), response.headers.get("Last-Modified")
+            if any(found) and found == (etag, last_modified):
+                return Answer(304, None, None, *found)
             chunks = []
             while True:
                 chunk = response.read(CHUNK_BYTES)
                 if not chunk:
                     break
                 chunks.append(chunk)
-            status = getattr(response, "status", None) or 200
-            return status, b"".join(chunks), None
+            return Answer(getattr(response, "status", None) or 200, b"".join(chunks), None, *found)
     except urllib.error.HTTPError as exc:
-        return exc.code, None, f"{exc.code} {exc.reason}"
+        if exc.code == 304:
+            return Answer(304, None, None, etag, last_modified)
+        return Answer(exc.code, None, f"{exc.code} {exc.reason}")
     except Exception as exc:  # connection errors, timeouts, bad URLs: reported, not raised
-        return None, None, f"{type(exc).__name__}: {exc}"
+        missing = isinstance(getattr(exc, "reason", None), FileNotFoundError)  # of a file: address
+        return Answer(404 if missing else None, None, f"{type(exc).__name__}: {exc}")
+
+
+Fetcher = Callable[[str, float], tuple[int | None, bytes | None, str | None]]
+
+
+def urllib_fetch(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None, bytes | None, str | None]:
+    """(status, content, error) of one GET; no exception escapes."""
+    return request_file(url, timeout)[:3]
 
 
 def _fetch_batches(
