@@ -4,6 +4,9 @@
 # five working days.
 TARGET_METRIC = "Percentual Atendido em 5 Dias Úteis"
 
+# The metric that newer reports publish in its place.
+SUCCESSOR_METRIC = "Taxa de Respostas no Prazo Regulamentar"
+
 # Header texts of the two identifier columns of a report sheet.
 GROUP_HEADER = "CONGLOMERADO"
 METRIC_HEADER = "INDICADOR"

@@ -76,6 +76,19 @@ def cells_to_long(cells: DataFrame, **headers: str) -> DataFrame:
     )
 
 
+def metric_measurements(cells: DataFrame, **headers: str) -> DataFrame:
+    """Monthly measurements of every metric: source_file, metric, month, service, group_name, value.
+
+    Cells need a group, a metric, a month for a header and a number; repeated rows all stay.
+    """
+    dated = with_label_months(cells.where(F.col("error").isNull()), "label_text", "_text_month")
+    month = F.coalesce(F.trunc("label_date", "month"), F.col("_text_month"))
+    value = cell_value(F.col("kind"), F.col("text"), F.col("number"))
+    rows = with_row_attributes(dated, **headers).where(~F.col("is_id_cell"))
+    found = rows.select("source_file", "metric", month.alias("month"), "service", "group_name", value.alias("value"))
+    return found.dropna(subset=["metric", "month", "group_name", "value"])
+
+
 def target_cells(cells: DataFrame, target: str = TARGET_METRIC, **headers: str) -> DataFrame:
     """Data cells of sheet rows holding ``target`` and a group, with ``reason``.
 
@@ -97,6 +110,28 @@ def target_cells(cells: DataFrame, target: str = TARGET_METRIC, **headers: str)
     ).withColumn("reason", reason)
 
 
+def unit_errors(cells: DataFrame, target: str = TARGET_METRIC, factor: float = 100.0, **headers: str) -> DataFrame:
+    """Measurements stored in another unit than the rest of their series, such as fractions among percentages.
+
+    A value fits its series (service, group_name) if it lies between half and
+    twice the median. One that doesn't, but would if multiplied or divided by
+    ``factor``, is returned with its cell and ``corrected``, the number that fits.
+    The exact median keeps a series' distinct values with their counts, not its rows.
+    """
+    series = ("service", "group_name")
+    found = target_cells(cells, target, **headers).where(F.col("reason").isNull())
+    found = found.select(*CELL_KEY, "month", *series, "value")
+    medians = found.groupBy(*series).agg(F.median("value").alias("median")).where(F.col("median") > 0)
+
+    def fits(number: Column) -> Column:
+        return number.between(F.col("median") / 2, F.col("median") * 2)
+
+    value = F.col("value")
+    corrected = F.when(fits(value * factor), value * factor).when(fits(value / factor), value / factor)
+    rows = found.join(medians, list(series)).where(~fits(value)).withColumn("corrected", corrected)
+    return rows.where(F.col("corrected").isNotNull()).select(*CELL_KEY, "month", *series, "value", "median", "corrected")
+
+
 class BadLabelError(ValueError):
     """Filled columns whose header is not a month."""
 

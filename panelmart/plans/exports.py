@@ -7,9 +7,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.constants import TARGET_METRIC
+from panelmart.constants import SUCCESSOR_METRIC, TARGET_METRIC
 from panelmart.functions import month_of_label, normalize_month_label, parse_number, stored_value
-from panelmart.operators import analytics, exports, history, landings, ranking, trends
+from panelmart.operators import analytics, exports, history, landings, names, ranking, series, trends
 from panelmart.plans.sql_fragments import label_month_sql, normalized_label_sql, number_sql, stored_sql, strip_sql
 from panelmart.session import durable_dir
 from panelmart.sources.tables import read_table
@@ -45,6 +45,26 @@ def metric_compatibility_job(spark: SparkSession, folder: str) -> DataFrame:
     return trends.metric_compatibility(exports.all_metric_measurements(_rows(spark, folder)))
 
 
+def unified_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's history joined with its successor's, without a step where the metric changes."""
+    return series.unified_history(exports.all_metric_measurements(_rows(spark, folder)), SUCCESSOR_METRIC)
+
+
+def level_shifts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The month in which each group's indicator moved to another lasting level."""
+    return series.level_shifts(exports.exports_to_measurements(_rows(spark, folder)))
+
+
+def market_change_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's monthly change, split by whether groups moved or only other groups reported."""
+    return series.market_change_breakdown(exports.exports_to_measurements(_rows(spark, folder)))
+
+
+def new_group_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Known groups whose names are so close to a new one that it may be a typing error."""
+    return names.new_name_suggestions(_rows(spark, folder), read_table(spark, folder, "mart_groups"))
+
+
 def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every value the indicator has had, with the period in which it was current.
 
@@ -308,3 +328,59 @@ SELECT strftime(month, '%Y-%m') AS month, max(100 * market) AS market_change_pct
        {_listed_sql('100 * (own - market)')}
 FROM k GROUP BY month
 """
+
+UNIFIED_HISTORY_SQL = f"""
+SELECT month, service, group_name, CASE WHEN t IS NULL THEN 'successor' ELSE 'target' END AS origin,
+       coalesce(t, round(s + gap, 9)) AS value, round(gap, 9) AS level_gap, shared
+FROM (
+  SELECT *, avg(t - s) OVER w AS gap, count(t - s) OVER w AS shared FROM (
+    SELECT month, service, group_name, max(CASE WHEN metric = '{TARGET_METRIC}' THEN value END) AS t,
+           max(CASE WHEN metric = '{SUCCESSOR_METRIC}' THEN value END) AS s
+    FROM ({ALL_METRIC_MEASUREMENTS_SQL}) a WHERE metric IN ('{TARGET_METRIC}', '{SUCCESSOR_METRIC}') GROUP BY ALL
+  ) m WINDOW w AS (PARTITION BY service, group_name)
+) g
+"""
+
+LEVEL_SHIFTS_SQL = f"""
+SELECT service, group_name, month AS shift_month, n1 AS n_before, n - n1 AS n_after,
+       s1 / n1 / 10000 AS mean_before, (s - s1) / (n - n1) / 10000 AS mean_after,
+       CASE WHEN n * q > s * s THEN round((s1 * n - n1 * s)::DOUBLE ^ 2 / (n1 * (n - n1)) / (n * q - s * s), 9) END AS explained
+FROM (
+  SELECT *, count(*) OVER v AS n, sum(x) OVER v AS s, sum(x * x) OVER v AS q,
+         count(*) OVER w AS n1, sum(x) OVER w AS s1
+  FROM (SELECT *, CAST(value * 10000 AS HUGEINT) AS x FROM ({_STORED_MEASUREMENTS_SQL}) e WHERE value IS NOT NULL) u
+  WINDOW v AS (PARTITION BY service, group_name),
+         w AS (PARTITION BY service, group_name ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+) c WHERE n1 >= 6 AND n - n1 >= 6
+QUALIFY row_number() OVER (
+  PARTITION BY service, group_name ORDER BY round((s1 * n - n1 * s)::DOUBLE ^ 2 / (n1 * (n - n1)), 3) DESC, month) = 1
+"""
+
+MARKET_CHANGE_BREAKDOWN_SQL = f"""
+WITH m AS (SELECT * FROM ({_STORED_MEASUREMENTS_SQL}) e WHERE value IS NOT NULL),
+steps AS (
+  SELECT service, month, lag(month) OVER (PARTITION BY service ORDER BY month) AS prev_month
+  FROM (SELECT DISTINCT service, month FROM m) d),
+pairs AS (
+  SELECT s.month, s.service, s.prev_month, a.value AS now, b.value AS before
+  FROM steps s JOIN (SELECT DISTINCT service, group_name FROM m) g ON g.service = s.service
+  LEFT JOIN m a ON a.month = s.month AND a.service = s.service AND a.group_name = g.group_name
+  LEFT JOIN m b ON b.month = s.prev_month AND b.service = s.service AND b.group_name = g.group_name
+  WHERE s.prev_month IS NOT NULL)
+SELECT month, service, prev_month, stayed, entered, gone, round(change, 9) AS change,
+       round(like_for_like, 9) AS like_for_like, round(change - like_for_like, 9) AS membership FROM (
+  SELECT month, service, prev_month, count(*) FILTER (now IS NOT NULL AND before IS NOT NULL) AS stayed,
+         count(*) FILTER (now IS NOT NULL AND before IS NULL) AS entered,
+         count(*) FILTER (now IS NULL AND before IS NOT NULL) AS gone,
+         avg(now) - avg(before) AS change,
+         avg(now) FILTER (before IS NOT NULL) - avg(before) FILTER (now IS NOT NULL) AS like_for_like
+  FROM pairs GROUP BY month, service, prev_month) p
+"""
+
+NEW_GROUP_SUGGESTIONS_SQL = f"""
+SELECT new_name, known_name, CAST(levenshtein(n, k) AS INTEGER) AS distance FROM (
+  SELECT DISTINCT group_name AS new_name, lower({strip_sql('group_name')}) AS n FROM indicator_rows
+  WHERE group_name NOT IN (SELECT group_name FROM mart_groups WHERE group_name IS NOT NULL)
+) a, (SELECT DISTINCT group_name AS known_name, lower({strip_sql('group_name')}) AS k FROM mart_groups) b
+WHERE levenshtein(n, k) <= 2
+"""

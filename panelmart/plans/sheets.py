@@ -39,6 +39,11 @@ def sheet_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return cells.sheet_quality_report(_cells(spark, folder))
 
 
+def unit_errors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Target measurements stored as fractions among percentages, or the reverse."""
+    return cells.unit_errors(_cells(spark, folder))
+
+
 # Expected-result SQL (DuckDB) of the sheet jobs, over the input tables registered as views.
 
 _ROW_ATTRIBUTES_SQL = f"""
@@ -108,3 +113,18 @@ LEFT JOIN (
   FROM ({_TARGET_CELLS_SQL}) t GROUP BY 1
 ) m ON f.source_file = m.source_file
 """
+
+UNIT_ERRORS_SQL = f"""
+SELECT source_file, row_idx, col_idx, month, service, group_name, value, median,
+       CASE WHEN value * 100 BETWEEN median / 2 AND median * 2 THEN value * 100 ELSE value / 100 END AS corrected
+FROM (
+  SELECT *, median(value) OVER (PARTITION BY service, group_name) AS median
+  FROM ({_TARGET_CELLS_SQL}) t WHERE reason IS NULL
+) m WHERE median > 0 AND NOT value BETWEEN median / 2 AND median * 2
+  AND (value * 100 BETWEEN median / 2 AND median * 2 OR value / 100 BETWEEN median / 2 AND median * 2)
+"""
+
+METRIC_MEASUREMENTS_SQL = f"""
+SELECT source_file, metric, month, service, group_name, value FROM ({_ROW_ATTRIBUTES_SQL}) a
+WHERE NOT is_id_cell AND group_name IS NOT NULL AND metric IS NOT NULL AND month IS NOT NULL AND value IS NOT NULL
+"""

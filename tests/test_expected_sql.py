@@ -49,6 +49,11 @@ CASES = {
     "current_ranking": (exports.current_ranking_job, exports.CURRENT_RANKING_SQL),
     "metric_compatibility": (exports.metric_compatibility_job, exports.METRIC_COMPATIBILITY_SQL),
     "measurement_history": (exports.measurement_history_job, exports.MEASUREMENT_HISTORY_SQL),
+    "unified_history": (exports.unified_history_job, exports.UNIFIED_HISTORY_SQL),
+    "level_shifts": (exports.level_shifts_job, exports.LEVEL_SHIFTS_SQL),
+    "market_change_breakdown": (exports.market_change_breakdown_job, exports.MARKET_CHANGE_BREAKDOWN_SQL),
+    "new_group_suggestions": (exports.new_group_suggestions_job, exports.NEW_GROUP_SUGGESTIONS_SQL),
+    "unit_errors": (sheets.unit_errors_job, sheets.UNIT_ERRORS_SQL),
     "dim_service_build": (star_build.dim_service_build_job, exports.DIM_SERVICE_BUILD_SQL),
     "dim_group_build": (star_build.dim_group_build_job, exports.DIM_GROUP_BUILD_SQL),
     "dim_month_build": (star_build.dim_month_build_job, exports.DIM_MONTH_BUILD_SQL),
