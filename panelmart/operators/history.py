@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmart.constants import TARGET_METRIC
 from panelmart.operators.exports import GRAIN, target_rows
-from panelmart.session import read_if_present
+from panelmart.session import read_if_present, run_id
 
 LANDED = (
     "month date, service string, group_name string, loaded_at timestamp_ntz, row_id bigint, value double, "
@@ -20,7 +20,8 @@ def append_landings(rows: DataFrame, table: str, target: str = TARGET_METRIC) ->
 
     A landing is a file at a time. It keeps one row per month, service and
     group, the valid one with the greatest row_id. Appending a landing again
-    changes nothing.
+    changes nothing. Each run writes a folder of its own, which counts once it
+    is finished: a run that stops half-way is as if it had never been.
     """
     spark = rows.sparkSession
     known = _read(spark, table)
@@ -30,12 +31,17 @@ def append_landings(rows: DataFrame, table: str, target: str = TARGET_METRIC) ->
     valid = target_rows(rows, target).where(F.col("reason").isNull())
     landed = valid.groupBy(*GRAIN, "source_file", "loaded_at").agg(last)
     landed = landed.select(*GRAIN, "loaded_at", "last.row_id", "last.value", "source_file")
-    landed.repartitionByRange("loaded_at", "source_file").write.mode("append").parquet(table)
+    part = run_id()
+    landed.repartitionByRange("loaded_at", "source_file").write.parquet(f"{table}/part={part}")
+    spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").json(f"{table}/_finished")
     return _read(spark, table)
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame | None:
-    return read_if_present(lambda: spark.read.schema(LANDED).parquet(table))
+    finished = read_if_present(lambda: spark.read.schema("part string").json(f"{table}/_finished"))
+    if finished is None:
+        return None
+    return spark.read.schema(f"{LANDED}, part string").parquet(table).join(finished, "part", "left_semi").drop("part")
 
 
 def value_versions(landed: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
     to this source, so earlier ones stay when the source is cleaned up.
     """
     tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    table = f"{durable_dir(spark)}/panelmart_history/{tag}"
+    table = f"{durable_dir(spark)}/panelmart_history/parts-{tag}"
     return history.value_versions(history.append_landings(_rows(spark, folder), table))
 
 

@@ -38,10 +38,6 @@ _LINE_BREAK = f"{{{_TEXT_NS}}}line-break"
 
 NUMERIC_KINDS = ("float", "percentage", "currency")
 
-# Largest sheet an office suite writes. Values beyond it make a file unreadable; empty runs may pass it.
-MAX_ROWS = 1_048_576
-MAX_COLUMNS = 16_384
-
 
 class WorkbookError(ValueError):
     """A workbook that cannot be decoded."""
@@ -111,12 +107,11 @@ def _read_cell(cell) -> tuple[str, str | None, float | None, date | None] | None
     return kind, text, number, day
 
 
-def iter_sheet_cells(content: bytes, max_rows: int = MAX_ROWS, max_columns: int = MAX_COLUMNS):
-    """Yield ``Cell`` for every cell with a value type in the first sheet.
+def iter_sheet_cells(content: bytes):
+    """Yield ``Cell`` for every cell with a value type in the first sheet, however often it is repeated.
 
     Raises ``WorkbookError`` when the bytes are no readable workbook, also if
-    the damage lies behind the first sheet, and when repeated values run past
-    the last row or column of a sheet.
+    the damage lies behind the first sheet.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -146,7 +141,7 @@ def iter_sheet_cells(content: bytes, max_rows: int = MAX_ROWS, max_columns: int
                 elem.clear()
                 continue
             repeat = int(elem.get(_ROWS_REPEATED, "1"))
-            values: list[tuple[int, tuple]] = []
+            values: list[tuple[range, tuple]] = []
             col = 0
             for cell in elem:
                 if cell.tag not in (_CELL, _COVERED):
@@ -154,20 +149,15 @@ def iter_sheet_cells(content: bytes, max_rows: int = MAX_ROWS, max_columns: int
                 span = int(cell.get(_COLS_REPEATED, "1"))
                 read = _read_cell(cell)
                 if read is not None:
-                    if col + span > max_columns:
-                        raise WorkbookError(f"values in row {row_idx} run past the last column ({max_columns})")
-                    values.extend((col + k, read) for k in range(span))
+                    values.append((range(col, col + span), read))
                 col += span
             if values:
-                if row_idx + repeat > max_rows:
-                    raise WorkbookError(f"values repeated from row {row_idx} run past the last row ({max_rows})")
                 for r in range(row_idx, row_idx + repeat):
-                    for c, (kind, text, number, day) in values:
-                        yield Cell(r, c, kind, text, number, day)
+                    for columns, read in values:
+                        for c in columns:
+                            yield Cell(r, c, *read)
             row_idx += repeat
             elem.clear()
-    except WorkbookError:
-        raise
     except (ParseError, zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError) as exc:
         raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
     finally:

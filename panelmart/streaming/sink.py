@@ -20,7 +20,7 @@ from panelmart.session import durable_dir, read_if_present, run_id
 
 # Version of the checkpoint and sink layout; a new layout starts new state
 # rather than resuming a checkpoint written by another query shape.
-LAYOUT = "layout3"
+LAYOUT = "layout4"
 
 
 def stream_locations(
@@ -31,13 +31,36 @@ def stream_locations(
     Both live side by side under the configured checkpoint folder, so the
     progress record never outlives or runs ahead of the output it describes.
     They depend on the source path: distinct inputs never share state, and a
-    rerun on the same input resumes where it stopped. ``state_root``
-    replaces the configured checkpoint folder as the base.
+    rerun on the same input resumes where it stopped. A file stream never
+    reads a file twice, so if one that it knows has been rewritten, the stream
+    starts over with new state. ``state_root`` replaces the configured
+    checkpoint folder as the base.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     base = (state_root or durable_dir(spark)).rstrip("/")
     root = f"{base}/panelmart_streams/{LAYOUT}/{name}-{tag}"
-    return f"{root}/checkpoint", f"{root}/sink"
+    state = f"{root}/state-{_generation(spark, source, f'{root}/files')}"
+    return f"{state}/checkpoint", f"{state}/sink"
+
+
+def _generation(spark: SparkSession, source: str, record: str) -> int:
+    """How often the stream has started over. ``record`` keeps the files that each generation has met."""
+    modified = F.unix_micros("modificationTime").alias("modified")
+    present = spark.read.format("binaryFile").load(source).select("path", modified, "length")
+    schema = "generation int, path string, modified long, length long"
+    met = read_if_present(lambda: spark.read.schema(schema).json(record))
+    generation, new = 0, present
+    if met is not None:
+        generation = met.agg(F.max("generation")).first()[0] or 0
+        met = met.where(F.col("generation") == generation).drop("generation")
+        if present.join(met, ["path", "modified", "length"], "left_anti").join(met, "path", "left_semi").isEmpty():
+            new = present.join(met, "path", "left_anti")
+            if new.isEmpty():
+                return generation
+        else:
+            generation += 1
+    new.withColumn("generation", F.lit(generation)).coalesce(1).write.mode("append").json(record)
+    return generation
 
 
 def batch_writer(path: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from panelmart.operators import exports, fetch_log
@@ -98,3 +99,19 @@ def test_a_damaged_sink_is_an_error(spark):
         check.write_bytes(b"")
     with pytest.raises(Exception, match="(?i)parquet|checksum"):
         jobs.stream_fetch_status(spark, folder).collect()
+
+
+@pytest.mark.parametrize("single", [True, False])
+def test_a_rewritten_file_is_read_again(spark, single):
+    folder, staging = split_into_files(spark, "indicator_rows", 2)
+    rows = spark.read.parquet(staging)
+    names = [f.name for f in sorted(Path(staging).glob("part-*.parquet"))]
+    Path(folder).mkdir()
+    # the first file as it was before its other half arrived, made up for the test
+    half = pd.read_parquet(f"{staging}/{names[0]}").iloc[::2]
+    half.to_parquet(f"{folder}/{names[0]}", coerce_timestamps="us")
+    source = f"{folder}/{names[0]}" if single else folder
+    jobs.stream_exports_to_measurements(spark, source)
+    move_files(spark, staging, folder, slice(0, None))
+    want = exports.exports_to_measurements(spark.read.parquet(f"{staging}/{names[0]}") if single else rows)
+    assert_same_rows(spark_rows(jobs.stream_exports_to_measurements(spark, source)), spark_rows(want))

@@ -11,7 +11,7 @@ import pytest
 from panelmart.constants import TARGET_METRIC
 from panelmart.plans import workbooks as jobs
 from panelmart.sources import workbooks
-from panelmart.sources.ods import WorkbookError, decode_sheet
+from panelmart.sources.ods import Cell, WorkbookError, decode_sheet, iter_sheet_cells
 from tests.ods_writer import preamble, workbook
 
 TARGET = TARGET_METRIC
@@ -189,21 +189,21 @@ def run_of_values(columns: int) -> bytes:
     return workbook([preamble() + [HEADER, ["A", "m", ("raw", run)]]])
 
 
-def test_long_runs_are_read_whole_or_refused():
-    rows, _ = decode_sheet(run_of_values(16_382), 8)
-    assert len(rows) == 16_384 and rows[-1][1] == 16_383
-    with pytest.raises(WorkbookError, match="past the last column"):
-        decode_sheet(run_of_values(20_000), 8)
-    with pytest.raises(WorkbookError, match="past the last row"):
-        decode_sheet(workbook([preamble() + [HEADER, ("repeat", 1_048_576, ["A", "m", 1])]]), 8)
+def test_long_runs_are_read_whole():
+    for columns in (16_382, 20_000):  # office suites write 16,384 columns at most
+        rows, _ = decode_sheet(run_of_values(columns), 8)
+        assert len(rows) == columns + 2 and rows[-1][1] == columns + 1
+    long = workbook([preamble() + [HEADER, ("repeat", 1_048_576, ["A"])]])
+    last = None
+    for last in iter_sheet_cells(long):
+        pass
+    assert last == Cell(1_048_576 + 8, 0, "string", "A", None, None)
 
 
 def test_rows_after_a_very_long_empty_run_keep_their_place():
-    empty = ("repeat", 1_500_000, [None])
-    with pytest.raises(WorkbookError, match="past the last row"):
-        decode_sheet(workbook([preamble() + [HEADER, empty, ["A", "m", 1]]]), 8)
-    rows, _ = decode_sheet(workbook([preamble() + [HEADER, ("repeat", 1_000_000, [None]), ["A", "m", 1]]]), 8)
-    assert [r[0] for r in rows] == [1_000_009] * 3
+    for empty in (1_000_000, 1_500_000):
+        rows, _ = decode_sheet(workbook([preamble() + [HEADER, ("repeat", empty, [None]), ["A", "m", 1]]]), 8)
+        assert [r[0] for r in rows] == [empty + 9] * 3
 
 
 def test_damage_behind_the_first_sheet_is_an_error():
