@@ -11,7 +11,7 @@ still load.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,15 +59,15 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
-def _decode_batches(
+def decode_files(
     batches: Iterator[pd.DataFrame],
     header_row: int,
-    passthrough: list[str],
-    include_header: bool,
+    passthrough: Sequence[str] = (),
+    include_header: bool = False,
     chunk_rows: int = 100_000,
 ) -> Iterator[pd.DataFrame]:
     """Decode each file of each input batch; yield output frames of bounded size."""
-    columns = _CELL_COLUMNS + passthrough
+    columns = [*_CELL_COLUMNS, *passthrough]
     for batch in batches:
         out: list[tuple] = []
         for record in batch.itertuples(index=False):
@@ -113,7 +113,7 @@ def decode_workbooks(
     inputs = files.select("source_file", "content", *passthrough)
     cols = list(passthrough)
     return inputs.mapInPandas(
-        lambda it: _decode_batches(it, header_row, cols, include_header), schema
+        lambda it: decode_files(it, header_row, cols, include_header), schema
     )
 
 
