@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from panelmart.llm.batches import free_name, hash_words, small_batches, texts
+from panelmart.operators.star import dense_keys
+from panelmart.session import cut_lineage
 
 #: Words in the shingles that anchors are chosen from.
 SHINGLE = 5
@@ -184,6 +186,23 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     return _shared_keys(docs.join(_shared_keys(docs, anchors, later=False), "id"), windows, later=True)
 
 
+def _with_keys(docs: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    """Add ``key``: the id, or for other texts under an id that is taken a number above all ids."""
+    ids = docs.withColumn(key, F.col(id_col).cast("bigint"))
+    prints = ids.select(key, F.xxhash64(text_col).alias("print")).filter(F.col(key).isNotNull())
+    taken = prints.groupBy(key).agg(F.min("print").alias("first"), F.max("print").alias("last"))
+    taken = cut_lineage(taken.filter("first != last").select(key, "first"))
+    if taken.isEmpty():
+        return ids
+    others = prints.join(taken, key).filter("print != first").select(key, "print").distinct()
+    top = prints.agg(F.max(key)).first()[0]
+    numbers = dense_keys(cut_lineage(others), [key, "print"], "number")
+    own, mark = free_name(ids, "own_key"), free_name(ids, "text_print")
+    numbers = numbers.select(key, F.col("print").alias(mark), F.try_add(F.lit(top), "number").alias(own))
+    joined = ids.withColumn(mark, F.xxhash64(text_col)).join(numbers, [key, mark], "left")
+    return joined.select(*docs.columns, F.coalesce(own, key).alias(key))
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -201,11 +220,17 @@ def remove_repeated_passages(
     Returns the columns of ``docs``, with the kept words joined by single spaces
     as text, and two more: the number of words and of removed words. A null text
     stays null, with no words. Rows without an id are kept whole and compared
-    with nothing. Rows that repeat an id share its places: a copy of the same
-    row removes nothing from it.
+    with nothing. Rows that repeat an id and its text share its places: a copy
+    of the same row removes nothing from it. Of different texts under one id,
+    the one with the smallest 64-bit hash has the id's place, and the others
+    come after all documents, by id and hash. ``window`` is ``SHINGLE`` at least.
     """
-    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    key_col, hits_col = free_name(docs, "passage_id"), free_name(docs, "passage_places")
+    if window < SHINGLE:
+        raise ValueError(f"a window has at least {SHINGLE} words")
+    row_col, key_col = free_name(docs, "passage_row"), free_name(docs, "passage_id")
+    hits_col = free_name(docs, "passage_places")
+    rows = _with_keys(docs, id_col, text_col, row_col)
+    keyed = rows.select(F.col(row_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     hits = repeated_windows(keyed.filter("id IS NOT NULL"), window).toDF(key_col, hits_col)
     schema = StructType(list(docs.schema)).add(words_col, LongType()).add(removed_col, LongType())
     text_at, width = docs.columns.index(text_col), len(docs.columns)
@@ -227,5 +252,5 @@ def remove_repeated_passages(
             columns[text_at] = pa.array(kept, pa.string())
             yield pa.record_batch([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], schema.names)
 
-    joined = docs.join(hits, docs[id_col].cast("bigint") == hits[key_col], "left").drop(key_col)
+    joined = rows.join(hits, rows[row_col] == hits[key_col], "left").drop(row_col, key_col)
     return joined.mapInArrow(shortened, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+import xxhash
 
 from panelmart.llm.passages import remove_repeated_passages
 from tests.llm.corpora import documents, odd_texts, words
@@ -50,5 +51,29 @@ def test_repeated_and_missing_ids(spark):
     assert [r["text"] for r in found if r["doc_id"] == 3] == [None]
 
 
+def test_other_texts_under_one_id_come_last(spark):
+    pool = [words(s, 30 + 5 * s) for s in range(6)]
+    rng = random.Random(4)
+    rows = [(i % 7, " ".join(w for p in rng.sample(pool, rng.randint(1, 4)) for w in p)) for i in range(25)]
+    first, keys = {}, {}
+    for i, text in sorted(set(rows), key=lambda r: (r[0], xxhash_signed(r[1]))):
+        keys[i, text] = i if first.setdefault(i, text) == text else 7 + len(keys)
+    whole = expected({key: text for (_, text), key in keys.items()}, 20)
+    found = remove_repeated_passages(documents(spark, rows + rows[:3]))
+    assert sorted((r["doc_id"], r["text"], r["n_removed"]) for r in found.collect()) == sorted(
+        (i, *whole[keys[i, text]]) for i, text in rows + rows[:3]
+    )
+
+
+def xxhash_signed(text: str) -> int:
+    value = xxhash.xxh64_intdigest(text.encode(), 42)
+    return value - (value >> 63 << 64)
+
+
+def test_short_windows_are_refused(spark):
+    with pytest.raises(ValueError):
+        remove_repeated_passages(documents(spark, {1: "a"}), window=4)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, {1: "a"}).filter("false")).count() == 0
