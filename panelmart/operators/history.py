@@ -24,24 +24,31 @@ def append_landings(rows: DataFrame, table: str, target: str = TARGET_METRIC) ->
     is finished: a run that stops half-way is as if it had never been.
     """
     spark = rows.sparkSession
-    known = _read(spark, table)
+    known = read_parts(spark, table, LANDED)
     if known is not None:
         rows = rows.join(known.select("source_file", "loaded_at").distinct(), ["source_file", "loaded_at"], "left_anti")
     last = F.max(F.struct("row_id", "value")).alias("last")
     valid = target_rows(rows, target).where(F.col("reason").isNull())
     landed = valid.groupBy(*GRAIN, "source_file", "loaded_at").agg(last)
     landed = landed.select(*GRAIN, "loaded_at", "last.row_id", "last.value", "source_file")
+    append_part(landed.repartitionByRange("loaded_at", "source_file"), table)
+    return read_parts(spark, table, LANDED)
+
+
+def append_part(rows: DataFrame, table: str) -> None:
+    """Add ``rows`` to a growing table as one part, which counts once it is finished."""
     part = run_id()
-    landed.repartitionByRange("loaded_at", "source_file").write.parquet(f"{table}/part={part}")
-    spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").json(f"{table}/_finished")
-    return _read(spark, table)
+    rows.write.parquet(f"{table}/part={part}")
+    done = rows.sparkSession.createDataFrame([(part,)], "part string")
+    done.coalesce(1).write.mode("append").json(f"{table}/_finished")
 
 
-def _read(spark: SparkSession, table: str) -> DataFrame | None:
+def read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
+    """The finished parts of a growing table, or None before the first."""
     finished = read_if_present(lambda: spark.read.schema("part string").json(f"{table}/_finished"))
     if finished is None:
         return None
-    return spark.read.schema(f"{LANDED}, part string").parquet(table).join(finished, "part", "left_semi").drop("part")
+    return spark.read.schema(f"{schema}, part string").parquet(table).join(finished, "part", "left_semi").drop("part")
 
 
 def value_versions(landed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmart.constants import SUCCESSOR_METRIC, TARGET_METRIC
 from panelmart.functions import month_of_label, normalize_month_label, parse_number, stored_value
-from panelmart.operators import analytics, exports, history, landings, names, ranking, series, trends
+from panelmart.operators import analytics, exports, history, landings, names, ranking, restatements, series, trends
 from panelmart.plans.sql_fragments import label_month_sql, normalized_label_sql, number_sql, stored_sql, strip_sql
 from panelmart.session import durable_dir
 from panelmart.sources.tables import read_table
@@ -65,15 +65,25 @@ def new_group_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
     return names.new_name_suggestions(_rows(spark, folder), read_table(spark, folder, "mart_groups"))
 
 
-def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every value the indicator has had, with the period in which it was current.
+def _history(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Every landing so far, and the folder that keeps what belongs to this source.
 
-    Landings are appended to a table under the checkpoint folder that belongs
-    to this source, so earlier ones stay when the source is cleaned up.
+    Landings are appended to a table under the checkpoint folder, so earlier
+    ones stay when the source is cleaned up.
     """
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    table = f"{durable_dir(spark)}/panelmart_history/parts-{tag}"
-    return history.value_versions(history.append_landings(_rows(spark, folder), table))
+    kept = f"{durable_dir(spark)}/panelmart_history/parts-{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+    return history.append_landings(_rows(spark, folder), f"{kept}/landings"), kept
+
+
+def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the indicator has had, with the period in which it was current."""
+    return history.value_versions(_history(spark, folder)[0])
+
+
+def report_restatements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that a month's published market figures have had, kept in a stored table."""
+    landed, kept = _history(spark, folder)
+    return restatements.keep_states(landed, f"{kept}/market_states")
 
 
 def relanded_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,3 +394,21 @@ SELECT new_name, known_name, CAST(levenshtein(n, k) AS INTEGER) AS distance FROM
 ) a, (SELECT DISTINCT group_name AS known_name, lower({strip_sql('group_name')}) AS k FROM mart_groups) b
 WHERE levenshtein(n, k) <= 2
 """
+
+REPORT_RESTATEMENTS_SQL = f"""
+WITH figures AS (
+  SELECT t, service, month, count({stored_sql('value')}) AS n, sum({stored_sql('value')}) AS total FROM (
+    SELECT t.loaded_at AS t, r.service, r.month, r.group_name, arg_max(r.value, (r.loaded_at, r.row_id)) AS value
+    FROM (SELECT DISTINCT loaded_at FROM indicator_rows) t
+    JOIN (SELECT * FROM ({_TARGET_SQL}) v WHERE reason IS NULL) r ON r.loaded_at <= t.loaded_at GROUP BY ALL
+  ) m GROUP BY ALL),
+states AS (
+  SELECT *, lag(month) OVER w AS prev_month, lag(n) OVER w AS prev_n, lag(total) OVER w AS prev_total
+  FROM figures WINDOW w AS (PARTITION BY t, service ORDER BY month)),
+means AS (SELECT *, total::DOUBLE / nullif(n, 0) AS mean, prev_total::DOUBLE / nullif(prev_n, 0) AS prev_mean FROM states)
+SELECT month, service, t AS published_at, n AS n_values, mean AS market_mean, prev_month,
+       round((mean - prev_mean) / nullif(prev_mean, 0), 9) AS market_change
+FROM means WINDOW w AS (PARTITION BY service, month ORDER BY t)
+QUALIFY row_number() OVER w = 1 OR (n, total, prev_month, prev_n, prev_total) IS DISTINCT FROM
+  (lag(n) OVER w, lag(total) OVER w, lag(prev_month) OVER w, lag(prev_n) OVER w, lag(prev_total) OVER w)
+"""

@@ -49,6 +49,7 @@ CASES = {
     "current_ranking": (exports.current_ranking_job, exports.CURRENT_RANKING_SQL),
     "metric_compatibility": (exports.metric_compatibility_job, exports.METRIC_COMPATIBILITY_SQL),
     "measurement_history": (exports.measurement_history_job, exports.MEASUREMENT_HISTORY_SQL),
+    "report_restatements": (exports.report_restatements_job, exports.REPORT_RESTATEMENTS_SQL),
     "unified_history": (exports.unified_history_job, exports.UNIFIED_HISTORY_SQL),
     "level_shifts": (exports.level_shifts_job, exports.LEVEL_SHIFTS_SQL),
     "market_change_breakdown": (exports.market_change_breakdown_job, exports.MARKET_CHANGE_BREAKDOWN_SQL),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from panelmart.constants import GROUP_HEADER, METRIC_HEADER, TARGET_METRIC
-from panelmart.operators import cells, checks, history, landings, ranking, trends
+from panelmart.operators import cells, checks, history, landings, ranking, restatements, trends
 from panelmart.sources.tables import Mart
 
 
@@ -183,3 +185,18 @@ def test_integrity_report_and_orphans(spark):
     assert rows_of(checks.integrity_report(mart)) == [
         ("bounds", 1), ("fact_grain", 1), ("foreign_keys", 2), ("natural_keys", 0), ("required", 0),
     ]
+
+
+def test_published_states_are_kept_and_only_added_to(spark, tmp_path):
+    rows = exports(spark, LANDED)
+    valid = history.append_landings(rows, f"{tmp_path}/all")
+    whole = {tuple(r) for r in restatements.published_states(valid).collect()}
+    moments = [r[0] for r in valid.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    assert len(moments) > 1
+    earlier = set()
+    for moment in moments:
+        landed = valid.where(F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz"))
+        kept = {tuple(r) for r in restatements.keep_states(landed, f"{tmp_path}/states").collect()}
+        assert earlier <= kept <= whole
+        earlier = kept
+    assert earlier == whole
