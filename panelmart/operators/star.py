@@ -91,7 +91,8 @@ def fact_table(
         .join(services.select("service_id", "service"), "service")
         .join(groups.select("group_id", "group_name"), "group_name")
     )
-    numbered = dense_keys(keyed, ["month", "service", "group_name"], "fact_id")
+    # written first: range partitioning reads its input twice, once for a sample
+    numbered = dense_keys(cut_lineage(keyed), ["month", "service", "group_name"], "fact_id")
     return numbered.select(
         "fact_id", "month_id", "service_id", "group_id", F.col("value").cast(VALUE_TYPE).alias("value")
     )
@@ -101,8 +102,8 @@ def star_schema(measurements: DataFrame) -> dict[str, DataFrame]:
     """The four tables built from unique measurements, keyed by table name.
 
     Each dimension is written once, and the fact joins what was written. The
-    measurements are read four times: for months and services together, for
-    groups, and twice for the range-partitioned fact.
+    measurements are read three times: for months and services together, for
+    groups and for the fact.
     """
     calendar = cut_lineage(measurements.select("month", "service").distinct())
     services = cut_lineage(dim_service(calendar))

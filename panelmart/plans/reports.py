@@ -23,7 +23,7 @@ def mart_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups ranked by value within each month and service, highest first; also the view ``mart_ranking``."""
-    views.publish_over_files(spark, folder)
+    views.publish_over_files(spark, folder, "mart_ranking")
     return ranking.ranking(_rows(spark, folder, True)).orderBy(*ranking.REPORT_ORDER)
 
 
@@ -61,7 +61,7 @@ def market_series_by_service_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def relative_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Market change and the listed groups' spreads over it, per month; also the view ``mart_relative_performance``."""
-    views.publish_over_files(spark, folder)
+    views.publish_over_files(spark, folder, "mart_relative_performance")
     return analytics.relative_performance(_rows(spark, folder, False)).orderBy("month")
 
 

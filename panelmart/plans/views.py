@@ -73,8 +73,11 @@ def publish_reports(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {database}.relative_performance AS {relative_performance_view(tables)}")
 
 
-def publish_over_files(spark: SparkSession, folder: str) -> None:
-    """Create or replace ``mart_ranking`` and ``mart_relative_performance`` over the mart's files in ``folder``."""
+#: The reports that can be published over the mart's files, and the SQL of each.
+FILE_REPORTS = {"mart_ranking": ranking_view, "mart_relative_performance": relative_performance_view}
+
+
+def publish_over_files(spark: SparkSession, folder: str, name: str) -> None:
+    """Create or replace the view ``name``, one of ``FILE_REPORTS``, over the mart's files in ``folder``."""
     tables = [f"parquet.`{folder}/{t}.parquet`" for t in FILE_TABLES]
-    spark.sql(f"CREATE OR REPLACE VIEW mart_ranking AS {ranking_view(tables)}")
-    spark.sql(f"CREATE OR REPLACE VIEW mart_relative_performance AS {relative_performance_view(tables)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {FILE_REPORTS[name](tables)}")

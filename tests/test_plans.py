@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from panelmart.plans import exports, reports, sheets
@@ -46,7 +48,12 @@ def test_star_join_reads_only_needed_columns(spark):
 
 def test_ranking_does_not_sort_a_whole_partition_of_rows_per_month(spark):
     text = plan_text(reports.ranking_job(spark, table_folder("sf0.001")))
-    # the ranking window runs over per-value counts (an aggregate below the window)
-    window_lines = [i for i, line in enumerate(text.splitlines()) if line.strip().startswith(("Window", "+- Window"))]
-    assert window_lines
-    assert "HashAggregate" in text
+    lines = text.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*(0123456789)")) for line in lines]
+    windows = [i for i, line in enumerate(lines) if line.lstrip(" :+-*(0123456789)").startswith("Window [")]
+    assert windows
+    for i in windows:
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        below = "".join(lines[i + 1 : end])
+        # what the window sorts was counted by value before
+        assert re.search(r"HashAggregate\(keys=\[month#\d+, service#\d+, (knownfloatingpoint\S*)?value#\d+", below)
