@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from panelmart.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import documents, odd_texts
 
@@ -34,3 +38,27 @@ def test_empty_table_keeps_its_columns(spark):
     df = documents(spark, {1: "a"}).filter("false")
     assert remove_repeated_lines(df).columns == df.columns
     assert remove_repeated_lines(df).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 3])
+def test_equals_a_search_of_all_windows(spark, size):
+    rng = random.Random(size)
+    lines = ["alpha", "beta", "gamma", "", "  ", "delta ", "delta", "é"]
+    texts = {i: "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 14))) for i in range(70)}
+    texts |= {i: t for i, t in odd_texts().items() if i is not None}
+    seen, expected = set(), {}
+    for i in sorted(texts):
+        found = (texts[i] or "").split("\n")
+        filled = [k for k, line in enumerate(found) if line.strip()]
+        gone = set()
+        for at in range(len(filled) - size + 1):
+            span = filled[at : at + size]
+            window = tuple(found[k] for k in span)
+            if window in seen:
+                gone.update(span)
+            seen.add(window)
+        kept = "\n".join(line for k, line in enumerate(found) if k not in gone)
+        expected[i] = (None if texts[i] is None else kept, len(gone))
+    rows = remove_repeated_lines(documents(spark, texts), lines_per_window=size, removed_col="gone").collect()
+    assert {r["doc_id"]: (r["text"], r["gone"]) for r in rows} == expected
+    assert sum(n for _, n in expected.values()) > 50
