@@ -44,11 +44,18 @@ def group_change(rows: DataFrame, by_service: bool = False) -> DataFrame:
 def market_series(rows: DataFrame, by_service: bool = False) -> DataFrame:
     """Per month (and service): n_rows, n_values, market_mean, prev_month, market_change."""
     keys = ("month", "service") if by_service else ("month",)
-    per_month = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("value").alias("n_values"),
-        (F.sum("value").cast("double") / F.count("value")).alias("market_mean"),
-    )
+    return market_changes(rows.groupBy(*keys).agg(*market_totals()), by_service)
+
+
+def market_totals() -> list[Column]:
+    """What a month's market figures are made of: n_rows, n_values and the total of the values."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total")]
+
+
+def market_changes(totals: DataFrame, by_service: bool = False) -> DataFrame:
+    """The market series from the ``market_totals`` of each month (and service)."""
+    keys = ("month", "service") if by_service else ("month",)
+    per_month = totals.withColumn("market_mean", F.try_divide(F.col("total").cast("double"), F.col("n_values")))
     w = Window.partitionBy(*keys[1:]).orderBy("month")
     prev_mean = F.lag("market_mean").over(w)
     return (
@@ -59,15 +66,20 @@ def market_series(rows: DataFrame, by_service: bool = False) -> DataFrame:
 
 
 def spreads(rows: DataFrame, by_service: bool = False) -> DataFrame:
-    """Rows with both changes: month, [service], group_name, market_change_pct, spread_pct.
+    """Rows with both changes: month, [service], group_name, market_change_pct, spread_pct."""
+    return over_market(group_change(rows, by_service), market_series(rows, by_service), by_service)
+
+
+def over_market(changes: DataFrame, market: DataFrame, by_service: bool = False) -> DataFrame:
+    """The spread of each row of ``group_change`` over its ``market_series``, where both changes exist.
 
     The market series has one row per calendar month (and service) with
     data, a size bounded by the calendar rather than by the rows, so it is
     broadcast to the rows without a shuffle of the rows by month.
     """
     keys = ("month", "service") if by_service else ("month",)
-    changes = group_change(rows, by_service).where(F.col("own_change").isNotNull())
-    market = market_series(rows, by_service).where(F.col("market_change").isNotNull())
+    changes = changes.where(F.col("own_change").isNotNull())
+    market = market.where(F.col("market_change").isNotNull())
     return changes.join(F.broadcast(market.select(*keys, "market_change")), list(keys)).select(
         *keys,
         "group_name",
@@ -103,9 +115,13 @@ def relative_performance(
 
 def relative_performance_long(rows: DataFrame) -> DataFrame:
     """One row per (month, group) with kept rows: market_change_pct, spread_pct (max), n_rows."""
+    return spreads_by_group(spreads(rows))
+
+
+def spreads_by_group(kept: DataFrame) -> DataFrame:
+    """The rows of ``spreads`` as one for each month and group."""
     return (
-        spreads(rows)
-        .groupBy("month", "group_name")
+        kept.groupBy("month", "group_name")
         .agg(
             F.first("market_change_pct").alias("market_change_pct"),
             F.max("spread_pct").alias("spread_pct"),
