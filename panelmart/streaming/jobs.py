@@ -185,16 +185,32 @@ def stream_workbook_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fetch_status(
-    spark: SparkSession, source: str, max_files: int | None = None, state_root: str | None = None
+    spark: SparkSession,
+    source: str,
+    max_files: int | None = None,
+    state_root: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Maintain per-file download status from a log stream; return it.
 
     Repeated log lines are dropped by attempt_id in streaming state, across
     batches; the per-file status is a streaming aggregation whose changed
     rows are appended per batch, the latest batch holding each file's status.
+
+    Every attempt_id is remembered for good unless ``lateness``, such as
+    "7 days", says how far behind the newest request a line may arrive. Older
+    ids are then forgotten, which keeps the state small. Lines within that time
+    count as they do in a batch, and later ones are left out. Each ``lateness``
+    has a state of its own.
     """
-    checkpoint, sink = stream_locations(spark, "fetch_status", source, state_root)
-    attempts = _stream(spark, source, max_files).dropDuplicates(["attempt_id"])
+    name = "fetch_status" if lateness is None else f"fetch_status-{lateness.replace(' ', '-')}"
+    checkpoint, sink = stream_locations(spark, name, source, state_root)
+    attempts = _stream(spark, source, max_files)
+    if lateness is None:
+        attempts = attempts.dropDuplicates(["attempt_id"])
+    else:
+        timed = attempts.withColumn("event_time", F.col("requested_at").cast("timestamp"))
+        attempts = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["attempt_id"])
     status = attempts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min("requested_at").alias("first_requested_at"),

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelmart.operators import exports, fetch_log
 from panelmart.plans import workbooks as workbook_jobs
@@ -59,6 +60,23 @@ def test_stream_fetch_status_counts_repeats_once(spark):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_stated_lateness_bounds_the_state(spark, tmp_path):
+    log = spark.read.parquet(f"{table_folder('sf0.01')}/fetch_attempts.parquet").dropDuplicates(["attempt_id"])
+    times = [r[0] for r in log.select("requested_at").orderBy("requested_at").collect()]
+    folder, lateness = str(tmp_path / "log"), pd.Timedelta(days=10)
+    for i in range(6):
+        start, end = (times[min(len(times) - 1, n * len(times) // 6)] for n in (i, i + 1))
+        # each file repeats the last days of the one before
+        part = log.where(F.col("requested_at").between(start - lateness / 2, end))
+        part.coalesce(1).write.mode("append").parquet(folder)
+        got = jobs.stream_fetch_status(spark, folder, lateness="10 days")
+    assert_same_rows(spark_rows(got), spark_rows(fetch_log.fetch_status(log)))
+    checkpoint, _ = stream_locations(spark, "fetch_status-10-days", folder)
+    held = [spark.read.format("statestore").option("operatorId", i).load(checkpoint) for i in (0, 1)]
+    ids = next(state for state in held if "attempt_id" in state.select("key.*").columns)
+    assert 0 < ids.count() < len(times) / 2
+
+
 def test_stream_workbook_ingest_equals_batch(spark):
     folder, staging = split_into_files(spark, "workbook_files", 3)
     move_files(spark, staging, folder, slice(0, 1))
