@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.llm.batches import map_batches
 from panelmart.llm.crf import Run
+from panelmart.operators.analytics import top_per_key
 
 #: (start, end, kind) in code points, end exclusive.
 Span = tuple[int, int, str]
@@ -31,8 +33,22 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < e and s < end for s, e, _ in spans)
+def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a range (start, end) overlaps any of ``spans``, by binary search."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)
+        return at < len(ends) and starts[at] < end
+
+    return overlaps
 
 
 def shape(token: str) -> str:
@@ -57,31 +73,48 @@ def context_features(text: str, start: int, end: int) -> list[str]:
     ]
 
 
+def few_tokens(runs: list[Run], most: int) -> list[Run]:
+    """Up to ``most`` tokens of a document, in order; runs with an entity go before others."""
+    kept: dict[int, Run] = {}
+    for i in sorted(range(len(runs)), key=lambda i: not any(runs[i].labels)):
+        if most > 0:
+            kept[i] = Run(runs[i].features[:most], runs[i].labels[:most])
+            most -= len(runs[i].labels)
+    return [kept[i] for i in sorted(kept)]
+
+
 def training_runs(
-    docs: DataFrame, extract: Callable[[str], list[Run]], id_col: str, text_col: str, sample_docs: int
+    docs: DataFrame,
+    extract: Callable[[str], list[Run]],
+    id_col: str,
+    text_col: str,
+    sample_docs: int,
+    doc_tokens: int = 500,
 ) -> list[list[Run]]:
     """Runs with known labels of a bounded sample of documents, a list for each document.
 
-    Of the documents with an entity and of those with only other tokens, each at
-    most ``sample_docs``, in the order of a hash of their ids. All documents are
-    searched, and only token features reach the driver.
+    All documents are searched. Of those with an entity and of those with only
+    other tokens, at most ``sample_docs`` each are chosen, in the order of a hash
+    of their ids, and the features of up to ``doc_tokens`` tokens of each reach
+    the driver. Rows without an id teach nothing; of rows that share one, one does.
     """
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, found, rows = [], [], []
-        for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            if text and (runs := extract(text)):
-                ids.append(key)
-                found.append(any(any(r.labels) for r in runs))
-                rows.append(json.dumps([[r.features, r.labels] for r in runs]))
-        return pa.record_batch(
-            [pa.array(ids, pa.int64()), pa.array(found, pa.bool_()), pa.array(rows, pa.string())],
-            ["id", "found", "runs"],
-        )
-
-    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    rows = map_batches(keyed, run, "id bigint, found boolean, runs string")
-    order = Window.partitionBy("found").orderBy(F.xxhash64("id"), "runs")
-    chosen = rows.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= sample_docs)
-    taken = sorted(chosen.collect(), key=lambda r: (r["found"], r["nth"]))
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+        runs = [extract(text) for text in batch.column("text").to_pylist()]
+        rows = [(key, any(any(r.labels) for r in found)) for key, found in zip(batch.column("id").to_pylist(), runs) if found]
+        keys, labels = zip(*rows) if rows else ((), ())
+        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(labels, pa.bool_())], ["id", "found"])
+
+    def teach(batch: pa.RecordBatch) -> pa.RecordBatch:
+        taught = [few_tokens(extract(text), doc_tokens) for text in batch.column("text").to_pylist()]
+        rows = [json.dumps([[r.features, r.labels] for r in runs]) for runs in taught]
+        return pa.record_batch([batch.column("found"), batch.column("nth"), pa.array(rows, pa.string())], ["found", "nth", "runs"])
+
+    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).dropna()
+    searched = map_batches(keyed, search, "id bigint, found boolean").groupBy("id").agg(F.max("found").alias("found"))
+    chosen = top_per_key(searched, ("found",), [F.xxhash64("id"), F.col("id")], sample_docs, "nth", bucket_by="id")
+    # bounded: twice sample_docs ids
+    rows = map_batches(keyed.join(F.broadcast(chosen), "id"), teach, "found boolean, nth int, runs string")
+    taken = rows.groupBy("found", "nth").agg(F.min("runs").alias("runs")).collect()
+    taken.sort(key=lambda r: (r["found"], r["nth"]))
     return [[Run(features, labels) for features, labels in json.loads(r["runs"])] for r in taken]

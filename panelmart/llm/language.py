@@ -7,9 +7,11 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmart.operators.analytics import top_per_key
+
 UNKNOWN = "und"
 #: Bytes compressed at once. Short blocks lean on the dictionary rather than on the text itself.
 BLOCK = 4096
@@ -33,17 +35,18 @@ def learn_dictionaries(
     """Raw-content dictionaries: language to up to ``dictionary_bytes`` of its labelled texts.
 
     At most ``sample_docs`` documents of each language are read, those with the
-    smallest hash of their id. Rows without a language, an id or a letter teach
-    nothing.
+    smallest hash of their id, and ``dictionary_bytes`` characters of each. Rows
+    without a language, an id or a letter teach nothing; of rows that share id
+    and language one does.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= sample_docs)
-    # bounded: sample_docs rows for each language
-    texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = texts.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "nth", "text").collect()
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).dropna().distinct()
+    chosen = top_per_key(rows, ("lang",), [F.xxhash64("id"), F.col("id")], sample_docs, "nth", bucket_by="id")
+    start = F.substring(F.col(text_col), 1, dictionary_bytes).alias("text")
+    texts = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), start)
+    # bounded: sample_docs short texts for each language
+    sample = texts.join(F.broadcast(chosen), ["id", "lang"]).groupBy("lang", "nth").agg(F.min("text").alias("text")).collect()
     found: dict[str, bytes] = {}
-    for row in sorted(sample, key=lambda r: (r["lang"], r["nth"], r["text"] or "")):
+    for row in sorted(sample, key=lambda r: (r["lang"], r["nth"])):
         found[row["lang"]] = found.get(row["lang"], b"") + letters_only(row["text"])[:dictionary_bytes]
     return {lang: data[:dictionary_bytes] for lang, data in found.items() if len(data) >= 8}
 

@@ -21,6 +21,8 @@ BLOCK = 16
 PASSAGES = ((2, 1), (4, 2))
 #: Longer benchmark items are placed in the latent space piece by piece, each of at most as many words as a passage.
 PIECE = BLOCK * PASSAGES[-1][0]
+#: Blocks of a document that are placed in the latent space at once.
+SLICE = 1024
 #: Pieces of benchmark items searched for in one pass over the documents. There are topics for at
 #: least half of them, since a space of far fewer topics holds too little of items that have little in common.
 PIECES_PER_PASS = 512
@@ -222,10 +224,6 @@ def search_document(
     unknown = len(space.vocabulary)
     get = space.vocabulary.get
     ids = np.fromiter(map(get, words, repeat(unknown)), np.int64, n)
-    # what each block adds to the vector and to the squared length of a passage; blocks past the end add nothing
-    starts, spare = np.arange(0, n, BLOCK), PASSAGES[-1][0] - 1
-    topics = np.pad(np.add.reduceat(space.terms[ids], starts, axis=0), ((0, spare), (0, 0)))
-    energy = np.pad(np.add.reduceat(space.weights[ids] ** 2, starts), (0, spare))
     found: dict[int, dict] = {}
     tried = set()
 
@@ -249,15 +247,20 @@ def search_document(
             if i not in found or (share, hit["cosine"]) > (found[i]["common_share"], found[i]["cosine"]):
                 found[i] = hit
 
-    for size, step in PASSAGES:
-        first = np.arange(0, len(starts), step)
-        vectors = sum(topics[first + k] for k in range(size))
-        length = np.sqrt(sum(energy[first + k] for k in range(size)))
-        for at in range(0, len(first), 4096):
-            some = slice(at, at + 4096)
-            cosines = vectors[some] @ space.pieces.T / length[some, None]
+    blocks, spare = -(-n // BLOCK), PASSAGES[-1][0] - 1
+    for low in range(0, blocks, SLICE):
+        # what each block adds to the vector and to the squared length of a passage; blocks past the end add nothing
+        some = ids[low * BLOCK : (low + SLICE + spare) * BLOCK]
+        starts = np.arange(0, len(some), BLOCK)
+        topics = np.pad(np.add.reduceat(space.terms[some], starts, axis=0), ((0, spare), (0, 0)))
+        energy = np.pad(np.add.reduceat(space.weights[some] ** 2, starts), (0, spare))
+        for size, step in PASSAGES:
+            first = np.arange(0, min(SLICE, blocks - low), step)
+            vectors = sum(topics[first + k] for k in range(size))
+            length = np.sqrt(sum(energy[first + k] for k in range(size)))
+            cosines = vectors @ space.pieces.T / length[:, None]
             for p, piece in np.argwhere(cosines >= min_cosine):
-                i, begin = int(space.owners[piece]), int(first[at + p]) * BLOCK
+                i, begin = int(space.owners[piece]), int(low + first[p]) * BLOCK
                 around = len(space.words[i])
                 start, end = begin - around, begin + size * BLOCK + around
                 if around > PIECE:  # the pieces of a long item lead to few regions, not to one each

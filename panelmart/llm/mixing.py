@@ -96,7 +96,10 @@ def mix_sources(
     names = F.array(*[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in levels])
     tokens = F.size(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_BREAK), lambda w: w != ""))
     own = [F.struct(*docs.columns).alias("row")] if keep_rows else []
-    counted = docs.select(F.col(id_col).alias("id"), names.alias("path"), tokens.cast("bigint").alias("tokens"), *own)
+    # documents without an id, or with one in common, are drawn by their texts
+    look = F.xxhash64(F.col(text_col)).alias("look")
+    counts = names.alias("path"), tokens.cast("bigint").alias("tokens"), look
+    counted = docs.select(F.col(id_col).alias("id"), *counts, *own)
     counted = cut_lineage(counted).filter("tokens > 0")
     leaves = cut_lineage(counted.groupBy("path").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, len(levels), F.sum("tokens") * budget_share, max_epochs, weights or {})
@@ -107,7 +110,7 @@ def mix_sources(
     )
     plan = cut_lineage(plan)
 
-    drawn = counted.join(plan, "path").withColumn("draw", F.xxhash64(F.lit(seed), "epochs", "id"))
+    drawn = counted.join(plan, "path").withColumn("draw", F.xxhash64(F.lit(seed), "epochs", "id", "look"))
     drawn = drawn.withColumn("range", F.shiftrightunsigned("draw", 52).cast("int"))
     sums = drawn.groupBy("path", "rest", "range").agg(F.sum("tokens").alias("tokens"))
     until = F.sum("tokens").over(Window.partitionBy("path").orderBy("range"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.batches import map_batches
 from panelmart.llm.crf import ChainCrf, Run, loopy_marginals
-from panelmart.llm.entities import Span, context_features, digest, listed, overlaps, shape, training_runs
+from panelmart.llm.entities import Span, context_features, digest, listed, overlap_test, shape, training_runs
 
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["O", *[f"{part}-{kind}" for kind in KINDS for part in "BI"]]
@@ -168,7 +168,8 @@ def find_personal_data(
             added[-1] = (added[-1][0], end, kind)
         elif not inside:
             added.append((start, end, kind))
-    return base, [s for s in added if not overlaps(s[0], s[1], base)]
+    known = overlap_test(base)
+    return base, [s for s in added if not known(s[0], s[1])]
 
 
 def scan_personal_data(

@@ -27,6 +27,14 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_repeated_ids_and_long_texts_teach_once(spark):
+    rows = [(1, text("aa", 1))] * 300 + [(2, text("aa", 2) * 50), (None, text("bb", 3)), (3, text("aa", 3))]
+    learned = learn_dictionaries(documents(spark, rows, "aa"), sample_docs=2, dictionary_bytes=2000)
+    assert list(learned) == ["aa"] and len(learned["aa"]) == 2000
+    alone = learn_dictionaries(documents(spark, [(1, text("aa", 1))] * 300, "aa"))
+    assert len(alone["aa"]) == len(text("aa", 1).encode())
+
+
 def test_odd_texts(spark):
     dictionaries = {"aa": text("aa", 1).encode(), "bb": text("bb", 1).encode()}
     texts = odd_texts() | {1: "12 + 3 = 15 _ ½", 2: "ß"}

@@ -7,6 +7,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from panelmart.llm import leaks
 from panelmart.llm.leaks import common_words, drop_leaks, find_leaks
 from tests.llm.corpora import documents, odd_texts, words
 
@@ -70,6 +71,22 @@ def test_long_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in items}
 
 
+def test_slices_of_a_long_text_hide_nothing(spark, monkeypatch):
+    items = {i: words(i, 30, 10**6) for i in range(8)}
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "id int, text string")
+    body, edge = words(77, 60_000), leaks.SLICE * leaks.BLOCK
+    for i, at in enumerate([0, 5000, edge - 15, edge + 40, 2 * edge - 30, 2 * edge + 8, 3 * edge, 59_970]):
+        # reworded: every fifth word replaced, so that no run of five words is left
+        body[at : at + 30] = [f"new{k}" if k % 5 == 0 else w for k, w in enumerate(items[i])]
+    space = leaks.latent_space(documents(spark, {i: " ".join(words(i, 50)) for i in range(60)}), bench, "text", 128)
+    text = " ".join(body).encode()
+    found = leaks.search_document(leaks.passage_words(text), space, 0.35, 0.75, 0.6)
+    assert [r["item_id"] for r in found] == list(items)
+    monkeypatch.setattr(leaks, "SLICE", 10**6)
+    whole = leaks.search_document(leaks.passage_words(text), space, 0.35, 0.75, 0.6)
+    assert [(r["item_id"], r["common_share"]) for r in whole] == [(r["item_id"], r["common_share"]) for r in found]
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     df = documents(spark, {1: "a b c"})

@@ -46,6 +46,14 @@ def test_tokens_taken_equal_the_budget(spark):
     assert sorted(again) == sorted(used)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    texts = [" ".join(words(i, 5 + i % 40)) for i in range(400)]
+    used = mix_sources(documents(spark, [(None, t) for t in texts]), ["lang"], budget_share=0.5).collect()
+    mean = sum(r["n_tokens"] for r in used) / len(used)
+    # with one draw for all, the shortest would be taken first
+    assert 20 < mean < 30 and 150 < len(used) < 250
+
+
 def test_mixing_stage_returns_each_used_row_once(spark):
     rows = [(None, "no id"), (None, "none here either"), (7, "same id"), (7, "same id"), (7, "with another text"), (8, "own id")]
     df = documents(spark, rows)
