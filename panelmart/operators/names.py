@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions import strip_unicode
+from panelmart.session import cut_lineage
 
 #: The number of typing errors that the two ways of listing names are made for.
 MAX_EDITS = 2
@@ -59,17 +60,27 @@ def similar_names(new: DataFrame, known: DataFrame, long_name: int = 48) -> Data
     over tasks by adaptive skew handling, since it is joined and never grouped.
     """
 
-    def listed(names: DataFrame, column: str, edits: int) -> DataFrame:
-        plain = names.where(F.col("group_name").isNotNull()).distinct()
-        plain = plain.select(F.col("group_name").alias(column), F.lower(strip_unicode("group_name")).alias(f"{column}_form"))
-        form = F.col(f"{column}_form")
+    def plain(names: DataFrame, side: str) -> DataFrame:
+        named = names.where(F.col("group_name").isNotNull()).distinct().select(
+            F.col("group_name").alias(f"{side}_name"),
+            F.lower(strip_unicode("group_name")).alias(f"{side}_form"),
+            F.xxhash64("group_name").alias(f"{side}_id"),
+        )
+        return cut_lineage(named)
+
+    def listed(names: DataFrame, side: str, edits: int) -> DataFrame:
+        form, name_id = F.col(f"{side}_form"), F.col(f"{side}_id")
         length = F.char_length(form)
-        by_form = plain.where(length <= long_name + edits).select("*", F.explode(_shortened(form)).alias("key"))
-        by_part = plain.where(length > long_name - edits).select("*", F.explode(_parts(form, edits)).alias("key"))
+        by_form = names.where(length <= long_name + edits).select(name_id, F.explode(_shortened(form)).alias("key"))
+        by_part = names.where(length > long_name - edits).select(name_id, F.explode(_parts(form, edits)).alias("key"))
         return by_form.unionByName(by_part)
 
-    pairs = listed(new, "new_name", MAX_EDITS).join(listed(known, "known_name", 0), "key").drop("key").distinct()
-    distance = F.levenshtein("new_name_form", "known_name_form", MAX_EDITS)
+    new, known = plain(new, "new"), plain(known, "known")
+    # a list has hundreds of rows for each name, which Spark doesn't foresee: unasked, it would broadcast them
+    keys = listed(known, "known", 0).hint("merge")
+    pairs = listed(new, "new", MAX_EDITS).join(keys, "key").select("new_id", "known_id").distinct()
+    pairs = pairs.join(new, "new_id").join(known, "known_id")  # names that share an id are all compared
+    distance = F.levenshtein("new_form", "known_form", MAX_EDITS)
     return pairs.withColumn("distance", distance).where("distance >= 0").select("new_name", "known_name", "distance")
 
 

@@ -40,3 +40,14 @@ def test_equals_a_comparison_of_all_pairs(spark, long_name):
     pairs = {(n, k) for n in new for k in known if n is not None and k is not None}
     expected = sorted((n, k, d) for n, k in pairs if (d := edits(form(n), form(k))) <= 2)
     assert found == expected and len(expected) > 100
+
+
+def test_lists_of_forms_are_not_broadcast(spark):
+    names = spark.range(50).selectExpr("concat('made-up name ', id) AS group_name")
+    plan = similar_names(names, names)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in plan]
+    assert any("Generate explode" in line for line in plan)
+    for at, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(at + 1, len(plan)) if depth[i] <= depth[at]), len(plan))
+            assert not any("Generate" in below for below in plan[at:end])
