@@ -57,3 +57,9 @@ def test_ranking_does_not_sort_a_whole_partition_of_rows_per_month(spark):
         below = "".join(lines[i + 1 : end])
         # what the window sorts was counted by value before
         assert re.search(r"HashAggregate\(keys=\[month#\d+, service#\d+, (knownfloatingpoint\S*)?value#\d+", below)
+
+
+def test_rows_are_dealt_out_by_grain_before_they_are_sorted(spark):
+    text = plan_text(exports.all_metric_measurements_job(spark, table_folder("sf0.001")))
+    above, dealt, below = text.partition("REPARTITION_BY_COL")
+    assert dealt and "SortAggregate" in above and "Sort" not in below
