@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,21 +53,22 @@ def read_wide_reports(files: DataFrame, delimiter: str = ",", chunk_rows: int =
         return frame.astype({"row_idx": "Int32", "col_idx": "Int32"})[columns]
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         for batch in batches:
             for name, content in zip(batch["source_file"], batch["content"]):
-                try:
-                    for _ in _fields(content, delimiter):  # nothing is passed on from a report that breaks off
-                        pass
+                try:  # nothing is passed on from a report that breaks off
+                    fields = _fields(content, delimiter)
+                    first = list(islice(fields, chunk_rows))
+                    longer = sum(1 for _ in fields) > 0
                 except (ValueError, csv.Error) as exc:
-                    yield rows([(name, None, None, None, None, str(exc) or type(exc).__name__)])
+                    found.append((name, None, None, None, None, str(exc) or type(exc).__name__))
                     continue
-                found = []
-                for line, column, label, text in _fields(content, delimiter):
+                for line, column, label, text in _fields(content, delimiter) if longer else first:
                     found.append((name, line, column, label, text, None))
-                    if len(found) == chunk_rows:
+                    if len(found) >= chunk_rows:
                         yield rows(found)
                         found = []
-                if found:
-                    yield rows(found)
+        if found:
+            yield rows(found)
 
     return files.select("source_file", F.col("content").cast("binary").alias("content")).mapInPandas(read, CELL_SCHEMA)
