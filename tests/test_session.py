@@ -1,8 +1,9 @@
-"""Where outputs go. The sessions are stand-ins that only hold settings."""
+"""Where outputs go. The sessions are stand-ins that only hold settings and the folder that Spark was started in."""
 
 from __future__ import annotations
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,14 @@ from panelmart.session import warehouse_dir
 DEFAULT = f"file:{os.getcwd()}/spark-warehouse"
 
 
+def session(master, warehouse, started_in):
+    settings = {"spark.sql.warehouse.dir": warehouse, "spark.checkpoint.dir": "hdfs://shared/kept/"}
+    conf = SimpleNamespace(get=lambda key, default=None: settings.get(key, default))
+    file = lambda name: SimpleNamespace(getCanonicalPath=lambda: str(Path(started_in, name)))
+    jvm = SimpleNamespace(java=SimpleNamespace(io=SimpleNamespace(File=file)))
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, _jvm=jvm))
+
+
 @pytest.mark.parametrize(
     ("master", "warehouse", "expected"),
     [
@@ -22,6 +31,11 @@ DEFAULT = f"file:{os.getcwd()}/spark-warehouse"
     ],
 )
 def test_outputs_go_to_a_folder_that_all_machines_share(master, warehouse, expected):
-    settings = {"spark.sql.warehouse.dir": warehouse, "spark.checkpoint.dir": "hdfs://shared/kept/"}
-    conf = SimpleNamespace(get=lambda key, default=None: settings.get(key, default))
-    assert warehouse_dir(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))) == expected
+    assert warehouse_dir(session(master, warehouse, os.getcwd())) == expected
+
+
+@pytest.mark.parametrize("started_in", ["/", "/srv/app"])
+def test_the_default_warehouse_is_known_wherever_spark_was_started(started_in):
+    default = "file:" + str(Path(started_in, "spark-warehouse"))
+    assert warehouse_dir(session("spark://host:7077", default, started_in)) == "hdfs://shared/kept/panelmart_warehouse"
+    assert warehouse_dir(session("spark://host:7077", "file:/mnt/all/spark-warehouse", started_in)) == "file:/mnt/all/spark-warehouse"
