@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from panelmart.llm.katz import discounts, score_texts
+from panelmart.llm.katz import _pack, _unpack, discounts, score_texts
 from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_texts
 
@@ -109,3 +109,11 @@ def test_empty_table(spark):
     df = documents(spark, {1: "a b"})
     assert score_texts(df.filter("false"), F.lit(True)).count() == 0
     assert math.isfinite(score_texts(df, F.lit(False)).first()["score"])
+
+
+def test_packed_numbers_are_read_back_and_take_little_room():
+    for kind in (np.int64, np.uint32, np.float64):
+        values = np.random.default_rng(1).integers(0, 1 << 16, 10_000).astype(kind)
+        assert np.array_equal(_unpack(_pack(values), kind), values)
+        assert np.array_equal(_unpack(_pack(values[:0]), kind), values[:0])
+    assert len(_pack(np.arange(10_000) % 200)) < 20_000
