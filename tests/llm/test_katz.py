@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from panelmart.llm import katz
 from panelmart.llm.katz import _pack, _unpack, discounts, score_texts
 from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_texts
@@ -96,6 +97,23 @@ def test_broadcast_bound_does_not_change_scores(spark):
         assert tuple(row)[1:] == pytest.approx(expected[row["doc_id"]])
 
 
+def test_weights_are_sent_in_bounded_portions(spark, monkeypatch):
+    df = documents(spark, {i: chain(i) for i in range(20)})
+    expected = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("doc_id") < 15).collect()}
+    sizes, collect = [], katz._collect
+
+    def watched(frame):
+        found = collect(frame)
+        sizes.extend(len(found[0]) for _ in found[2:])  # words and their counts are no weights
+        return found
+
+    monkeypatch.setattr(katz, "_collect", watched)
+    monkeypatch.setattr(katz, "WORDS_SENT", 7, raising=False)
+    found = score_texts(df, F.col("doc_id") < 15).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(expected)
+    assert 0 < max(sizes) <= 7
+
+
 def test_order_of_rare_words_counts(spark):
     filler = {i: " ".join(["common"] * 3000) for i in range(3)}
     pairs = {i: f"left{i % 9} right{i % 9}" for i in range(10, 55)}

@@ -1,4 +1,6 @@
-"""Where outputs go. The sessions are stand-ins that only hold settings and the folder that Spark was started in."""
+"""Where outputs go and how large rows are kept.
+
+The sessions for folders are stand-ins that only hold settings and the folder that Spark was started in."""
 
 from __future__ import annotations
 
@@ -6,9 +8,10 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from panelmart.session import warehouse_dir
+from panelmart.session import cut_lineage, warehouse_dir
 
 DEFAULT = f"file:{os.getcwd()}/spark-warehouse"
 
@@ -39,3 +42,11 @@ def test_the_default_warehouse_is_known_wherever_spark_was_started(started_in):
     default = "file:" + str(Path(started_in, "spark-warehouse"))
     assert warehouse_dir(session("spark://host:7077", default, started_in)) == "hdfs://shared/kept/panelmart_warehouse"
     assert warehouse_dir(session("spark://host:7077", "file:/mnt/all/spark-warehouse", started_in)) == "file:/mnt/all/spark-warehouse"
+
+
+def test_large_rows_of_one_file_can_be_read_by_several_tasks(spark):
+    rows = [(i, os.urandom(200_000)) for i in range(6)]
+    kept = cut_lineage(spark.createDataFrame(rows, "id int, data binary").coalesce(1), row_group_bytes=100_000)
+    (file,) = kept.inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups == 6
+    assert sorted((r["id"], bytes(r["data"])) for r in kept.collect()) == rows
