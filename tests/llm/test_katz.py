@@ -114,6 +114,16 @@ def test_weights_are_sent_in_bounded_portions(spark, monkeypatch):
     assert 0 < max(sizes) <= 7
 
 
+def test_parts_pass_on_a_row_for_a_batch_of_texts_and_not_for_each_text(spark, monkeypatch):
+    df = documents(spark, {i: chain(i) for i in range(100)}).coalesce(1)
+    expected = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("doc_id") < 80).collect()}
+    frames, each_part = [], katz._each_part
+    monkeypatch.setattr(katz, "_each_part", lambda *args: frames.append(each_part(*args)) or frames[-1])
+    found = score_texts(df, F.col("doc_id") < 80, max_pairs=1000).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(expected)
+    assert 1 < frames[-1].count() < 20
+
+
 def test_order_of_rare_words_counts(spark):
     filler = {i: " ".join(["common"] * 3000) for i in range(3)}
     pairs = {i: f"left{i % 9} right{i % 9}" for i in range(10, 55)}
